@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.plans import cadence, census, loyalty, trips as trip_plans
+from cartwise.plans import approx, cadence, census, income, loyalty, monthly, prices, private_label, profiles, quality
+from cartwise.plans import trips as trip_plans
 from cartwise.sources.panel import read_table
 
 
@@ -183,3 +184,227 @@ def loyalists_by_state(spark: SparkSession, panel_dir: str) -> DataFrame:
     """Cohort members per state."""
     households = read_table(spark, panel_dir, "households")
     return loyalty.loyalists_by_state(households, loyalty.cohorts(_shares(spark, panel_dir)))
+
+
+# Monthly behaviour ------------------------------------------------------------
+
+def _dated(spark: SparkSession, panel_dir: str) -> tuple[DataFrame, DataFrame]:
+    current = _current(spark, panel_dir)
+    return monthly.dated_purchases(read_table(spark, panel_dir, "purchases"), current), current
+
+
+def dated_purchases(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Purchase lines with their trip's household and date."""
+    return _dated(spark, panel_dir)[0]
+
+
+def monthly_avg_items(spark: SparkSession, panel_dir: str, grain: str = "month") -> DataFrame:
+    """Mean items per household and period."""
+    return monthly.monthly_avg_items(_dated(spark, panel_dir)[0], grain)
+
+
+def monthly_avg_lines(spark: SparkSession, panel_dir: str, grain: str = "month") -> DataFrame:
+    """Mean dated lines per household and period."""
+    return monthly.monthly_avg_lines(_dated(spark, panel_dir)[0], grain)
+
+
+def monthly_avg_trips(spark: SparkSession, panel_dir: str, grain: str = "month") -> DataFrame:
+    """Mean trips per household and period."""
+    return monthly.monthly_avg_trips(_current(spark, panel_dir), grain)
+
+
+def monthly_avg_gap(spark: SparkSession, panel_dir: str, grain: str = "month") -> DataFrame:
+    """Mean days between paid trips per period."""
+    return monthly.monthly_avg_gap(_current(spark, panel_dir), grain)
+
+
+def monthly_items_vs_trips(spark: SparkSession, panel_dir: str, grain: str = "month") -> DataFrame:
+    """Items, lines and trips per household by period."""
+    dated, current = _dated(spark, panel_dir)
+    return monthly.monthly_items_vs_trips(dated, current, grain)
+
+
+def items_trips_correlation(spark: SparkSession, panel_dir: str, grain: str = "month") -> DataFrame:
+    """Correlation of monthly items with monthly trips per household."""
+    dated, current = _dated(spark, panel_dir)
+    return monthly.items_trips_correlation(monthly.monthly_items_vs_trips(dated, current, grain))
+
+
+# Prices -------------------------------------------------------------------------
+
+def basket_unit_price(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Price per item and items of each basket."""
+    return prices.basket_unit_price(read_table(spark, panel_dir, "purchases"))
+
+
+def product_unit_price(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Price per item, units and baskets of each product."""
+    return prices.product_unit_price(read_table(spark, panel_dir, "purchases"))
+
+
+def price_quantity_correlation(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Correlation of basket price per item with basket size."""
+    return prices.price_quantity_correlation(prices.basket_unit_price(read_table(spark, panel_dir, "purchases")))
+
+
+def basket_price_literal(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Basket listing with the price per item as text."""
+    return prices.basket_price_literal(read_table(spark, panel_dir, "purchases"))
+
+
+# Private label ----------------------------------------------------------------
+
+def private_label_products(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Store-brand products."""
+    return private_label.private_label_products(read_table(spark, panel_dir, "products"))
+
+
+def private_label_per_category(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Private-label products per category."""
+    return private_label.private_label_per_category(read_table(spark, panel_dir, "products"))
+
+
+def private_label_penetration(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Private-label share of each category's catalogue."""
+    return private_label.private_label_penetration(read_table(spark, panel_dir, "products"))
+
+
+def private_label_purchase_count(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Private-label lines with a known price."""
+    return private_label.private_label_purchase_count(
+        read_table(spark, panel_dir, "purchases"), read_table(spark, panel_dir, "products")
+    )
+
+
+def private_label_dated_purchases(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Private-label lines with product detail and trip date."""
+    return private_label.private_label_dated_purchases(
+        read_table(spark, panel_dir, "purchases"), read_table(spark, panel_dir, "products"), _current(spark, panel_dir)
+    )
+
+
+def private_label_monthly_share(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Private-label share of line spend per month."""
+    return private_label.private_label_monthly_share(
+        read_table(spark, panel_dir, "purchases"), read_table(spark, panel_dir, "products"), _current(spark, panel_dir)
+    )
+
+
+def private_label_share_by_department(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Private-label share of line spend per department and month."""
+    return private_label.private_label_share_by_department(
+        read_table(spark, panel_dir, "purchases"), read_table(spark, panel_dir, "products"), _current(spark, panel_dir)
+    )
+
+
+def private_label_line_sample(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """First ten private-label lines in a fixed order."""
+    return private_label.private_label_line_sample(
+        read_table(spark, panel_dir, "purchases"), read_table(spark, panel_dir, "products")
+    )
+
+
+# Income -------------------------------------------------------------------------
+
+def adjusted_income(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Size-adjusted income with a rank across all households."""
+    return income.adjusted_income(read_table(spark, panel_dir, "households"))
+
+
+def median_adjusted_income(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Lower median of adjusted income."""
+    return income.median_adjusted_income(read_table(spark, panel_dir, "households"))
+
+
+def median_income_range(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Two thirds of the median to twice the median."""
+    return income.median_income_range(income.median_adjusted_income(read_table(spark, panel_dir, "households")))
+
+
+def income_band_counts(spark: SparkSession, panel_dir: str, low: float = income.LOW_CUTOFF,
+                       high: float = income.HIGH_CUTOFF) -> DataFrame:
+    """Households per income band."""
+    return income.income_band_counts(read_table(spark, panel_dir, "households"), low, high)
+
+
+def income_band_trips(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Current trips of each band's households."""
+    return income.income_band_trips(read_table(spark, panel_dir, "households"), _current(spark, panel_dir))
+
+
+def income_band_monthly_spend(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Distribution of household monthly spend per band and month."""
+    return income.income_band_monthly_spend(read_table(spark, panel_dir, "households"), _current(spark, panel_dir))
+
+
+def income_band_profile(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Shopping profile of each income band."""
+    current = _current(spark, panel_dir)
+    shares = loyalty.wallet_shares(cadence.regular_shopper_trips(current))
+    return income.income_band_profile(
+        read_table(spark, panel_dir, "households"), current, loyalty.single_retailer_loyalists(shares)
+    )
+
+
+# Quality and profiles -------------------------------------------------------------
+
+def trip_quality_report(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Counts of trip delivery defects."""
+    trips = read_table(spark, panel_dir, "trips")
+    return quality.trip_quality_report(trips, read_table(spark, panel_dir, "households"),
+                                       trip_plans.current_trips(trips))
+
+
+def purchase_quality_report(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Counts of purchase line defects."""
+    return quality.purchase_quality_report(
+        read_table(spark, panel_dir, "purchases"), read_table(spark, panel_dir, "trips"),
+        read_table(spark, panel_dir, "products"),
+    )
+
+
+def household_shopping_profile(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """One profile row per shopping household."""
+    return profiles.household_shopping_profile(read_table(spark, panel_dir, "purchases"), _current(spark, panel_dir))
+
+
+def retailer_scorecard(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Per-retailer trips, households, spend, stores and loyalists."""
+    current = _current(spark, panel_dir)
+    shares = loyalty.wallet_shares(cadence.regular_shopper_trips(current))
+    per_retailer = loyalty.single_loyalists_per_retailer(read_table(spark, panel_dir, "households"), shares)
+    return profiles.retailer_scorecard(current, per_retailer)
+
+
+def promotion_rate_by_month(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Share of lines and spend under promotion per month."""
+    return profiles.promotion_rate_by_month(read_table(spark, panel_dir, "purchases"), _current(spark, panel_dir))
+
+
+def department_monthly_spend(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Line spend, items and households per department and month."""
+    return profiles.department_monthly_spend(
+        read_table(spark, panel_dir, "purchases"), read_table(spark, panel_dir, "products"), _current(spark, panel_dir)
+    )
+
+
+def load_delay_profile(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """How late trip rows arrive, per trip month."""
+    return profiles.load_delay_profile(read_table(spark, panel_dir, "trips"))
+
+
+# Approximate ----------------------------------------------------------------------
+
+def approx_households_per_retailer_month(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Estimated distinct households per retailer and month."""
+    return approx.approx_households_per_retailer_month(_current(spark, panel_dir))
+
+
+def approx_median_adjusted_income(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Approximate quartiles of adjusted income."""
+    return approx.approx_median_adjusted_income(read_table(spark, panel_dir, "households"))
+
+
+def approx_band_spend_quantiles(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Approximate quartiles of monthly spend per band and month."""
+    return approx.approx_band_spend_quantiles(read_table(spark, panel_dir, "households"), _current(spark, panel_dir))

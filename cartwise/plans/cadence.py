@@ -156,7 +156,7 @@ SELECT hh_id, tc_id, trip_date, prev_tc_id, CAST(trip_date - prev_date AS INT) A
 FROM g WHERE prev_tc_id IS NOT NULL
 """
 
-_GAPS_CTE = CURRENT_TRIPS_CTE + """,
+GAPS_CTE = CURRENT_TRIPS_CTE + """,
 g0 AS (
   SELECT hh_id, tc_id, trip_date, lag(tc_id) OVER w AS prev_tc_id, lag(trip_date) OVER w AS prev_date
   FROM pt WINDOW w AS (PARTITION BY hh_id ORDER BY trip_date, tc_id)),
@@ -164,11 +164,11 @@ gaps AS (SELECT hh_id, tc_id, trip_date, CAST(trip_date - prev_date AS INT) AS g
          FROM g0 WHERE prev_tc_id IS NOT NULL)
 """
 
-LAPSED_HOUSEHOLD_COUNT_SQL = _GAPS_CTE + """
+LAPSED_HOUSEHOLD_COUNT_SQL = GAPS_CTE + """
 SELECT CAST(count(DISTINCT hh_id) AS BIGINT) AS n_households FROM gaps WHERE gap_days > 90
 """
 
-LAPSED_HOUSEHOLDS_SQL = _GAPS_CTE + """,
+LAPSED_HOUSEHOLDS_SQL = GAPS_CTE + """,
 m AS (SELECT hh_id, max(gap_days) AS max_gap_days, count(*) FILTER (WHERE gap_days > 90) AS n_lapses
       FROM gaps GROUP BY hh_id)
 SELECT m.hh_id, CAST(m.max_gap_days AS INT) AS max_gap_days,

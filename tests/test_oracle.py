@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from cartwise import jobs
-from cartwise.plans import cadence, census, loyalty, trips
+from cartwise.plans import cadence, census, income, loyalty, monthly, prices, private_label, profiles, quality, trips
 from tests.oracle import assert_same
 
 CASES = {
@@ -43,6 +43,42 @@ CASES = {
     "single_loyalists_per_retailer": (jobs.single_loyalists_per_retailer, loyalty.SINGLE_LOYALISTS_PER_RETAILER_SQL),
     "two_loyalists_per_retailer": (jobs.two_loyalists_per_retailer, loyalty.TWO_LOYALISTS_PER_RETAILER_SQL),
     "loyalists_by_state": (jobs.loyalists_by_state, loyalty.LOYALISTS_BY_STATE_SQL),
+    "dated_purchases": (jobs.dated_purchases, monthly.DATED_PURCHASES_SQL),
+    "monthly_avg_items": (jobs.monthly_avg_items, monthly.MONTHLY_AVG_ITEMS_SQL),
+    "monthly_avg_lines": (jobs.monthly_avg_lines, monthly.MONTHLY_AVG_LINES_SQL),
+    "monthly_avg_trips": (jobs.monthly_avg_trips, monthly.MONTHLY_AVG_TRIPS_SQL),
+    "monthly_avg_gap": (jobs.monthly_avg_gap, monthly.MONTHLY_AVG_GAP_SQL),
+    "monthly_items_vs_trips": (jobs.monthly_items_vs_trips, monthly.MONTHLY_ITEMS_VS_TRIPS_SQL),
+    "items_trips_correlation": (jobs.items_trips_correlation, monthly.ITEMS_TRIPS_CORRELATION_SQL),
+    "basket_unit_price": (jobs.basket_unit_price, prices.BASKET_UNIT_PRICE_SQL),
+    "product_unit_price": (jobs.product_unit_price, prices.PRODUCT_UNIT_PRICE_SQL),
+    "price_quantity_correlation": (jobs.price_quantity_correlation, prices.PRICE_QUANTITY_CORRELATION_SQL),
+    "basket_price_literal": (jobs.basket_price_literal, prices.BASKET_PRICE_LITERAL_SQL),
+    "private_label_products": (jobs.private_label_products, private_label.PRIVATE_LABEL_PRODUCTS_SQL),
+    "private_label_per_category": (jobs.private_label_per_category, private_label.PRIVATE_LABEL_PER_CATEGORY_SQL),
+    "private_label_penetration": (jobs.private_label_penetration, private_label.PRIVATE_LABEL_PENETRATION_SQL),
+    "private_label_purchase_count": (
+        jobs.private_label_purchase_count, private_label.PRIVATE_LABEL_PURCHASE_COUNT_SQL),
+    "private_label_dated_purchases": (
+        jobs.private_label_dated_purchases, private_label.PRIVATE_LABEL_DATED_PURCHASES_SQL),
+    "private_label_monthly_share": (jobs.private_label_monthly_share, private_label.PRIVATE_LABEL_MONTHLY_SHARE_SQL),
+    "private_label_share_by_department": (
+        jobs.private_label_share_by_department, private_label.PRIVATE_LABEL_SHARE_BY_DEPARTMENT_SQL),
+    "private_label_line_sample": (jobs.private_label_line_sample, private_label.PRIVATE_LABEL_LINE_SAMPLE_SQL),
+    "adjusted_income": (jobs.adjusted_income, income.ADJUSTED_INCOME_SQL),
+    "median_adjusted_income": (jobs.median_adjusted_income, income.MEDIAN_ADJUSTED_INCOME_SQL),
+    "median_income_range": (jobs.median_income_range, income.MEDIAN_INCOME_RANGE_SQL),
+    "income_band_counts": (jobs.income_band_counts, income.INCOME_BAND_COUNTS_SQL),
+    "income_band_trips": (jobs.income_band_trips, income.INCOME_BAND_TRIPS_SQL),
+    "income_band_monthly_spend": (jobs.income_band_monthly_spend, income.INCOME_BAND_MONTHLY_SPEND_SQL),
+    "income_band_profile": (jobs.income_band_profile, income.INCOME_BAND_PROFILE_SQL),
+    "trip_quality_report": (jobs.trip_quality_report, quality.TRIP_QUALITY_REPORT_SQL),
+    "purchase_quality_report": (jobs.purchase_quality_report, quality.PURCHASE_QUALITY_REPORT_SQL),
+    "household_shopping_profile": (jobs.household_shopping_profile, profiles.HOUSEHOLD_SHOPPING_PROFILE_SQL),
+    "retailer_scorecard": (jobs.retailer_scorecard, profiles.RETAILER_SCORECARD_SQL),
+    "promotion_rate_by_month": (jobs.promotion_rate_by_month, profiles.PROMOTION_RATE_BY_MONTH_SQL),
+    "department_monthly_spend": (jobs.department_monthly_spend, profiles.DEPARTMENT_MONTHLY_SPEND_SQL),
+    "load_delay_profile": (jobs.load_delay_profile, profiles.LOAD_DELAY_PROFILE_SQL),
 }
 
 
