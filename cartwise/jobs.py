@@ -12,7 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.plans import approx, cadence, census, income, loyalty, monthly, prices, private_label, profiles, quality
+from cartwise.plans import reports
 from cartwise.plans import trips as trip_plans
+from cartwise.session import job_output_dir
+from cartwise.sources.load import load_panel as _load_panel
+from cartwise.streaming import trip_streams
+from cartwise.streaming.current_table import CURRENT_COLUMNS, apply_trip_batch
 from cartwise.sources.panel import read_table
 
 
@@ -408,3 +413,73 @@ def approx_median_adjusted_income(spark: SparkSession, panel_dir: str) -> DataFr
 def approx_band_spend_quantiles(spark: SparkSession, panel_dir: str) -> DataFrame:
     """Approximate quartiles of monthly spend per band and month."""
     return approx.approx_band_spend_quantiles(read_table(spark, panel_dir, "households"), _current(spark, panel_dir))
+
+
+# Jobs that write tables ---------------------------------------------------------
+
+def load_panel(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Typed tables and a quarantine of rejected rows; per-table counts."""
+    return _load_panel(spark, panel_dir, job_output_dir(spark, "load_panel", panel_dir))
+
+
+def current_trips(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """The panel's trips merged, as one batch of deliveries, into the current trips table."""
+    table_dir = job_output_dir(spark, "current_trips", panel_dir)
+    result = apply_trip_batch(spark, table_dir, read_table(spark, panel_dir, "trips"), 0)
+    return result.current.select(*CURRENT_COLUMNS)
+
+
+def panel_census_report(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Census written as CSV, with product counts beside it."""
+    return reports.panel_census_report(spark, panel_dir, job_output_dir(spark, "panel_census_report", panel_dir))
+
+
+def enriched_purchase_lines(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Wide purchase lines written by month."""
+    return reports.enriched_purchase_lines(
+        spark, panel_dir, job_output_dir(spark, "enriched_purchase_lines", panel_dir)
+    )
+
+
+def loyalty_report(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """The loyalty study, written for reporting."""
+    return reports.loyalty_report(spark, panel_dir, job_output_dir(spark, "loyalty_report", panel_dir))
+
+
+def cadence_report(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Shopping regularity summary, with gap tables written."""
+    return reports.cadence_report(spark, panel_dir, job_output_dir(spark, "cadence_report", panel_dir))
+
+
+def monthly_behaviour_report(spark: SparkSession, panel_dir: str, grain: str = "month") -> DataFrame:
+    """The monthly behaviour study, written as report files."""
+    return reports.monthly_behaviour_report(
+        spark, panel_dir, job_output_dir(spark, f"monthly_behaviour_report_{grain}", panel_dir), grain
+    )
+
+
+def private_label_report(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """The private-label study, written as report files."""
+    return reports.private_label_report(spark, panel_dir, job_output_dir(spark, "private_label_report", panel_dir))
+
+
+def income_report(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """The income study, written per band."""
+    return reports.income_report(spark, panel_dir, job_output_dir(spark, "income_report", panel_dir))
+
+
+# Streams ----------------------------------------------------------------------------
+
+def current_trips_stream(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Current trips kept from trips read as a stream."""
+    return trip_streams.current_trips_stream(spark, panel_dir)
+
+
+def retailer_month_trips_stream(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Running retailer-month totals from trips read as a stream."""
+    return trip_streams.retailer_month_trips_stream(spark, panel_dir)
+
+
+def lapse_alerts_stream(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Lapse alerts from trips read as a stream."""
+    return trip_streams.lapse_alerts_stream(spark, panel_dir)

@@ -147,7 +147,7 @@ SELECT period, CAST(avg(g) AS DOUBLE) AS avg_gap_days FROM hg GROUP BY period
 """
 
 
-def _items_vs_trips_sql(grain: str) -> str:
+def items_vs_trips_sql(grain: str) -> str:
     return _items_lines_sql(grain) + _trips_sql(grain) + """,
 il AS (SELECT period, CAST(avg(items) AS DOUBLE) AS avg_items, CAST(avg(n_lines) AS DOUBLE) AS avg_lines
        FROM hp GROUP BY period),
@@ -156,11 +156,11 @@ mv AS (SELECT il.period, il.avg_items, il.avg_lines, atr.avg_trips FROM il JOIN
 """
 
 
-MONTHLY_ITEMS_VS_TRIPS_SQL = _items_vs_trips_sql("month") + """
+MONTHLY_ITEMS_VS_TRIPS_SQL = items_vs_trips_sql("month") + """
 SELECT period, avg_items, avg_lines, avg_trips FROM mv
 """
 
-ITEMS_TRIPS_CORRELATION_SQL = _items_vs_trips_sql("month") + """
+ITEMS_TRIPS_CORRELATION_SQL = items_vs_trips_sql("month") + """
 SELECT CAST(count(*) AS BIGINT) AS n,
        CASE WHEN count(*) >= 2 AND stddev_samp(avg_items) > 0 AND stddev_samp(avg_trips) > 0
             THEN covar_samp(avg_items, avg_trips) / (stddev_samp(avg_items) * stddev_samp(avg_trips)) END AS pearson_r

@@ -103,3 +103,14 @@ SELECT tc_id, hh_id, trip_date, CAST(year(trip_date) AS INT) AS year,
        tc_retailer_code, tc_total_spent
 FROM ct
 """
+
+CURRENT_STREAM_SQL = CURRENT_TRIPS_CTE + """
+SELECT tc_id, hh_id, tc_date, tc_retailer_code, tc_retailer_code_store_code, tc_total_spent, loaded_at FROM ct
+"""
+
+RETAILER_MONTH_TRIPS_SQL = CURRENT_TRIPS_CTE + """
+SELECT tc_retailer_code, CAST(year(trip_date) * 100 + month(trip_date) AS INT) AS year_month,
+       CAST(count(*) AS BIGINT) AS n_trips, CAST(count(DISTINCT hh_id) AS BIGINT) AS n_households,
+       CAST(sum(tc_total_spent) AS DECIMAL(22,2)) AS spend
+FROM ct WHERE trip_date IS NOT NULL GROUP BY ALL
+"""

@@ -10,6 +10,7 @@ is an error rather than a silent write to one machine's disk.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -84,3 +85,10 @@ def output_root(spark: SparkSession) -> str:
     root = tempfile.mkdtemp(prefix="cartwise-output-")
     spark.conf.set(OUTPUT_DIR_KEY, root)
     return root
+
+
+def job_output_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """Folder for one job's tables under the output root, specific to its input folder."""
+    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
+    name = os.path.basename(os.path.normpath(source_dir)) or "source"
+    return os.path.join(output_root(spark), job, f"{name}-{digest}")

@@ -9,7 +9,8 @@ from __future__ import annotations
 import pytest
 
 from cartwise import jobs
-from cartwise.plans import cadence, census, income, loyalty, monthly, prices, private_label, profiles, quality, trips
+from cartwise.plans import cadence, census, income, loyalty, monthly, prices, private_label, profiles, quality, reports, trips
+from cartwise.sources.load import LOAD_PANEL_SQL
 from tests.oracle import assert_same
 
 CASES = {
@@ -79,6 +80,18 @@ CASES = {
     "promotion_rate_by_month": (jobs.promotion_rate_by_month, profiles.PROMOTION_RATE_BY_MONTH_SQL),
     "department_monthly_spend": (jobs.department_monthly_spend, profiles.DEPARTMENT_MONTHLY_SPEND_SQL),
     "load_delay_profile": (jobs.load_delay_profile, profiles.LOAD_DELAY_PROFILE_SQL),
+    "load_panel": (jobs.load_panel, LOAD_PANEL_SQL),
+    "current_trips_upsert": (jobs.current_trips, trips.CURRENT_TRIPS_SQL),
+    "panel_census_report": (jobs.panel_census_report, census.PANEL_CENSUS_REPORT_SQL),
+    "enriched_purchase_lines": (jobs.enriched_purchase_lines, profiles.ENRICHED_PURCHASE_LINES_SQL),
+    "loyalty_report": (jobs.loyalty_report, reports.LOYALTY_REPORT_SQL),
+    "cadence_report": (jobs.cadence_report, reports.CADENCE_REPORT_SQL),
+    "monthly_behaviour_report": (jobs.monthly_behaviour_report, reports.MONTHLY_BEHAVIOUR_REPORT_SQL),
+    "private_label_report": (jobs.private_label_report, private_label.PRIVATE_LABEL_REPORT_SQL),
+    "income_report": (jobs.income_report, income.INCOME_REPORT_SQL),
+    "current_trips_stream": (jobs.current_trips_stream, trips.CURRENT_STREAM_SQL),
+    "retailer_month_trips_stream": (jobs.retailer_month_trips_stream, trips.RETAILER_MONTH_TRIPS_SQL),
+    "lapse_alerts_stream": (jobs.lapse_alerts_stream, cadence.LAPSED_HOUSEHOLDS_SQL),
 }
 
 
