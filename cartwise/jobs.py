@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.plans import approx, cadence, census, income, loyalty, monthly, prices, private_label, profiles, quality
-from cartwise.plans import reports
+from cartwise.plans import lapse_risk, reports, segments
 from cartwise.plans import trips as trip_plans
 from cartwise.session import job_output_dir
 from cartwise.sources.load import load_panel as _load_panel
@@ -483,3 +483,15 @@ def retailer_month_trips_stream(spark: SparkSession, panel_dir: str) -> DataFram
 def lapse_alerts_stream(spark: SparkSession, panel_dir: str) -> DataFrame:
     """Lapse alerts from trips read as a stream."""
     return trip_streams.lapse_alerts_stream(spark, panel_dir)
+
+
+# Learned models ---------------------------------------------------------------------
+
+def household_loyalty_segments(spark: SparkSession, panel_dir: str, k: int = 4) -> DataFrame:
+    """Households clustered by cadence, spend and retailer concentration."""
+    return segments.household_loyalty_segments(_current(spark, panel_dir), read_table(spark, panel_dir, "purchases"), k)
+
+
+def lapse_risk_scores(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Each regular shopper's learned risk of a lapse in the next quarter."""
+    return lapse_risk.lapse_risk_scores(_current(spark, panel_dir))
