@@ -103,14 +103,15 @@ def income_band_trips(households: DataFrame, current: DataFrame) -> DataFrame:
     return trips.join(bands, "hh_id").select("band", "hh_id", "tc_id", "year_month")
 
 
-def _band_monthly(households: DataFrame, current: DataFrame) -> DataFrame:
+def band_monthly_spends(households: DataFrame, current: DataFrame) -> DataFrame:
+    """``band, year_month, hh_id, spend`` for banded households' non-NULL monthly spends."""
     monthly = household_monthly_spend(current).where(F.col("spend").isNotNull())
     return monthly.join(banded_households(households), "hh_id").select("band", "year_month", "hh_id", "spend")
 
 
 def income_band_monthly_spend(households: DataFrame, current: DataFrame) -> DataFrame:
     """Distribution of household monthly spend per band and month, with exact lower quartiles."""
-    spends = _band_monthly(households, current)
+    spends = band_monthly_spends(households, current)
     sums = spends.groupBy("band", "year_month").agg(
         F.count(F.lit(1)).cast("long").alias("n_households"),
         F.sum("spend").cast("decimal(22,2)").alias("total_spend"),
