@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cartwise.plans.cadence import regular_shoppers, trip_gaps
 from cartwise.plans.trips import paid_trips
+from cartwise.sources.sinks import reliable_checkpoint
 
 FEATURES = ["days_since_last_trip", "trips_in_quarter", "log_spend_in_quarter", "mean_gap_to_date",
             "max_gap_to_date", "n_retailers_in_quarter"]
@@ -95,7 +96,8 @@ def score(model, rows: DataFrame) -> DataFrame:
 
 def lapse_risk_scores(current: DataFrame, days: int = 90) -> DataFrame:
     """Each regular shopper's risk of a lapse in the quarter after its latest active quarter."""
-    feats = quarter_features(current, days)
+    # Training and scoring both read the quarter features; compute them once.
+    feats = reliable_checkpoint(quarter_features(current, days))
     model = fit_lapse_model(feats)
     latest = feats.groupBy("hh_id").agg(F.max("q").alias("q"))
     regular = regular_shoppers(current).select("hh_id")

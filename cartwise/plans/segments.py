@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cartwise.functions import year_month
 from cartwise.plans.cadence import trip_gaps
 from cartwise.plans.trips import dated_trips
+from cartwise.sources.sinks import reliable_checkpoint
 
 FEATURES = [
     "log_trips_per_month",
@@ -96,7 +97,8 @@ def household_loyalty_segments(current: DataFrame, purchases: DataFrame, k: int
     ``segment_top_share`` is the segment's mean top-retailer share, to read
     which segments are the loyal ones.
     """
-    feats = household_features(current, purchases).na.fill(0.0, subset=["log_avg_gap_days"])
+    # The features feed several passes (scaling, k-means iterations, assignment); compute them once.
+    feats = reliable_checkpoint(household_features(current, purchases).na.fill(0.0, subset=["log_avg_gap_days"]))
     clustered = cluster_households(feats, ["top_share"] + [c for c in FEATURES if c != "top_share"], k, seed)
     seg_share = clustered.groupBy("segment").agg(F.avg("top_share").alias("segment_top_share"))
     return clustered.join(F.broadcast(seg_share), "segment").select(
