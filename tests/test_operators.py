@@ -12,7 +12,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cartwise.functions import pearson_r, rounded_money_ratio, share_thousandths
-from cartwise.operators import global_row_number, latest_per_key, lower_percentiles, top_k_per_group
+from cartwise.operators import (
+    global_row_number,
+    latest_per_key,
+    lower_percentiles,
+    top_k_per_group,
+    with_previous,
+    with_previous_split,
+)
 from cartwise.plans.trips import TRIP_COLUMNS
 from cartwise.sources.schemas import TRIPS
 from cartwise.streaming.current_table import merge_deliveries
@@ -132,3 +139,17 @@ def test_top_k_per_group_keeps_k_in_order(spark):
     got = sorted((r.g, r.rank, r.id) for r in top_k_per_group(
         df, "g", [F.col("v").desc(), F.col("id").asc()], 2).collect())
     assert got == [(1, 1, 12), (1, 2, 10), (2, 1, 13)]
+
+
+def test_split_previous_equals_plain_previous(spark):
+    rng = random.Random(17)
+    # Made-up trips: one household holds most rows, with several trips on some days.
+    rows = []
+    for tc in range(600):
+        hh = 1 if rng.random() < 0.6 else rng.randint(2, 30)
+        rows.append((hh, tc, dt.date(2004, 1, 1) + dt.timedelta(days=rng.randint(0, 60)), rng.randint(1, 5)))
+    df = spark.createDataFrame(rows, "hh_id long, tc_id long, trip_date date, r long")
+    cols = ["tc_id", "trip_date", "r"]
+    split = with_previous_split(df, "hh_id", "trip_date", "tc_id", cols)
+    plain = with_previous(df, "hh_id", ["trip_date", "tc_id"], cols)
+    assert sorted(split.select(*plain.columns).collect()) == sorted(plain.collect())
