@@ -373,6 +373,11 @@ def household_shopping_profile(spark: SparkSession, panel_dir: str) -> DataFrame
     return profiles.household_shopping_profile(read_table(spark, panel_dir, "purchases"), _current(spark, panel_dir))
 
 
+def household_retailer_tenure(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """How long each household stays with each retailer."""
+    return profiles.household_retailer_tenure(_current(spark, panel_dir))
+
+
 def retailer_scorecard(spark: SparkSession, panel_dir: str) -> DataFrame:
     """Per-retailer trips, households, spend, stores and loyalists."""
     current = _current(spark, panel_dir)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.functions import is_private_label, parse_trip_date, pct, utc_date, year_month
+from cartwise.functions import is_private_label, parse_trip_date, pct, utc_date, year_month, year_month_index
 from cartwise.plans.cadence import lapsed_households
 from cartwise.plans.loyalty import WALLET_CTE
 from cartwise.plans.trips import CURRENT_TRIPS_CTE, dated_trips
@@ -97,6 +97,35 @@ def retailer_scorecard(current: DataFrame, single_per_retailer: DataFrame) -> Da
     )
 
 
+def household_retailer_tenure(current: DataFrame) -> DataFrame:
+    """How long each household stays with each retailer.
+
+    Over dated current trips of known households: first and last month at
+    the retailer, the span in months between them, the months with a trip
+    there, trips and receipt spend.  A long span with few active months is
+    an occasional shopper; a long span fully covered is a loyal one.
+    """
+    trips = dated_trips(current).withColumn("year_month", year_month("trip_date"))
+    per = trips.groupBy("hh_id", "tc_retailer_code").agg(
+        F.min("year_month").alias("first_year_month"),
+        F.max("year_month").alias("last_year_month"),
+        F.count_distinct("year_month").cast("long").alias("n_months"),
+        F.count(F.lit(1)).cast("long").alias("n_trips"),
+        F.sum("tc_total_spent").cast("decimal(22,2)").alias("spend"),
+    )
+    span = year_month_index("last_year_month") - year_month_index("first_year_month") + 1
+    return per.select(
+        "hh_id",
+        "tc_retailer_code",
+        F.col("first_year_month").cast("int"),
+        F.col("last_year_month").cast("int"),
+        span.cast("int").alias("span_months"),
+        "n_months",
+        "n_trips",
+        "spend",
+    )
+
+
 def _dated_lines(purchases: DataFrame, current: DataFrame) -> DataFrame:
     trips = current.where(F.col("trip_date").isNotNull()).select(
         "tc_id", "hh_id", year_month("trip_date").alias("year_month")
@@ -230,3 +259,13 @@ SELECT c.tc_retailer_code, CAST(count(*) AS BIGINT) AS n_trips, CAST(count(DISTI
 FROM ct c LEFT JOIN spr ON spr.tc_retailer_code = c.tc_retailer_code
 GROUP BY c.tc_retailer_code, spr.n
 """
+
+HOUSEHOLD_RETAILER_TENURE_SQL = CURRENT_TRIPS_CTE + """,
+t AS (SELECT hh_id, tc_retailer_code, CAST(year(trip_date) * 100 + month(trip_date) AS INT) AS ym, tc_total_spent
+      FROM dt)
+SELECT hh_id, tc_retailer_code, min(ym) AS first_year_month, max(ym) AS last_year_month,
+       CAST((max(ym) // 100 * 12 + max(ym) % 100) - (min(ym) // 100 * 12 + min(ym) % 100) + 1 AS INT) AS span_months,
+       CAST(count(DISTINCT ym) AS BIGINT) AS n_months, CAST(count(*) AS BIGINT) AS n_trips,
+       CAST(sum(tc_total_spent) AS DECIMAL(22,2)) AS spend
+FROM t GROUP BY hh_id, tc_retailer_code
+"""

@@ -77,6 +77,7 @@ CASES = {
     "purchase_quality_report": (jobs.purchase_quality_report, quality.PURCHASE_QUALITY_REPORT_SQL),
     "household_shopping_profile": (jobs.household_shopping_profile, profiles.HOUSEHOLD_SHOPPING_PROFILE_SQL),
     "retailer_scorecard": (jobs.retailer_scorecard, profiles.RETAILER_SCORECARD_SQL),
+    "household_retailer_tenure": (jobs.household_retailer_tenure, profiles.HOUSEHOLD_RETAILER_TENURE_SQL),
     "promotion_rate_by_month": (jobs.promotion_rate_by_month, profiles.PROMOTION_RATE_BY_MONTH_SQL),
     "department_monthly_spend": (jobs.department_monthly_spend, profiles.DEPARTMENT_MONTHLY_SPEND_SQL),
     "load_delay_profile": (jobs.load_delay_profile, profiles.LOAD_DELAY_PROFILE_SQL),
