@@ -3,7 +3,7 @@
 from cartwise.operators.latest import latest_per_key
 from cartwise.operators.quantiles import lower_percentiles
 from cartwise.operators.ranking import global_row_number, top_k_per_group
-from cartwise.operators.sequence import with_previous, with_previous_split
+from cartwise.operators.sequence import with_previous, with_previous_skew_safe, with_previous_split
 
 __all__ = [
     "global_row_number",
@@ -11,5 +11,6 @@ __all__ = [
     "lower_percentiles",
     "top_k_per_group",
     "with_previous",
+    "with_previous_skew_safe",
     "with_previous_split",
 ]

@@ -1,9 +1,10 @@
 """Shopping cadence: gaps between trips, lapses, active and skipped months.
 
 All functions take current trips (see :func:`cartwise.plans.trips.current_trips`).
-Trip-level sequences pair each trip with its predecessor day by day
-(:func:`cartwise.operators.with_previous_split`), so a household with very
-many trips is never gathered into one task; month-level sequences, at most
+Trip-level sequences pair each trip with its predecessor in a window by
+household, except for households with very many trips, which are paired day
+by day (:func:`cartwise.operators.with_previous_skew_safe`) so that no
+household is gathered into one task; month-level sequences, at most
 one row per household and month, use a plain window by household.  Month
 coverage is decided with one grouped aggregate (a household never skips a
 month exactly when its distinct active months fill the span from its first
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions import year_month, year_month_index
-from cartwise.operators import with_previous, with_previous_split
+from cartwise.operators import with_previous, with_previous_skew_safe
 from cartwise.plans.trips import CURRENT_TRIPS_CTE, dated_trips, paid_trips
 
 
@@ -26,7 +27,7 @@ def trip_gaps(current: DataFrame) -> DataFrame:
     Paid trips are ordered by date, then ``tc_id``; same-day trips give 0.
     """
     paid = paid_trips(current).select("hh_id", "tc_id", "trip_date")
-    paired = with_previous_split(paid, "hh_id", "trip_date", "tc_id", ["tc_id", "trip_date"])
+    paired = with_previous_skew_safe(paid, "hh_id", "trip_date", "tc_id", ["tc_id", "trip_date"])
     return paired.where(F.col("prev_tc_id").isNotNull()).select(
         "hh_id",
         "tc_id",
@@ -138,7 +139,7 @@ def household_monthly_spend(current: DataFrame) -> DataFrame:
 def retailer_switch_counts(current: DataFrame) -> DataFrame:
     """Transitions between the retailers of successive dated trips of a household."""
     trips = dated_trips(current).select("hh_id", "tc_id", "trip_date", "tc_retailer_code")
-    paired = with_previous_split(trips, "hh_id", "trip_date", "tc_id", ["tc_retailer_code"])
+    paired = with_previous_skew_safe(trips, "hh_id", "trip_date", "tc_id", ["tc_retailer_code"])
     # Retailer codes are never NULL, so only a household's first trip lacks a predecessor.
     pairs = paired.where(F.col("prev_tc_retailer_code").isNotNull())
     return pairs.groupBy(

@@ -18,6 +18,7 @@ from cartwise.operators import (
     lower_percentiles,
     top_k_per_group,
     with_previous,
+    with_previous_skew_safe,
     with_previous_split,
 )
 from cartwise.plans.trips import TRIP_COLUMNS
@@ -152,4 +153,8 @@ def test_split_previous_equals_plain_previous(spark):
     cols = ["tc_id", "trip_date", "r"]
     split = with_previous_split(df, "hh_id", "trip_date", "tc_id", cols)
     plain = with_previous(df, "hh_id", ["trip_date", "tc_id"], cols)
-    assert sorted(split.select(*plain.columns).collect()) == sorted(plain.collect())
+    expected = sorted(plain.collect())
+    assert sorted(split.select(*plain.columns).collect()) == expected
+    # A low threshold sends the large household through the split path, the rest through the window.
+    mixed = with_previous_skew_safe(df, "hh_id", "trip_date", "tc_id", cols, hot_rows=100)
+    assert sorted(mixed.select(*plain.columns).collect()) == expected
