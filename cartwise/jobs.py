@@ -205,12 +205,12 @@ def dated_purchases(spark: SparkSession, panel_dir: str) -> DataFrame:
 
 def monthly_avg_items(spark: SparkSession, panel_dir: str, grain: str = "month") -> DataFrame:
     """Mean items per household and period."""
-    return monthly.monthly_avg_items(_dated(spark, panel_dir)[0], grain)
+    return monthly.monthly_avg_items(read_table(spark, panel_dir, "purchases"), _current(spark, panel_dir), grain)
 
 
 def monthly_avg_lines(spark: SparkSession, panel_dir: str, grain: str = "month") -> DataFrame:
     """Mean dated lines per household and period."""
-    return monthly.monthly_avg_lines(_dated(spark, panel_dir)[0], grain)
+    return monthly.monthly_avg_lines(read_table(spark, panel_dir, "purchases"), _current(spark, panel_dir), grain)
 
 
 def monthly_avg_trips(spark: SparkSession, panel_dir: str, grain: str = "month") -> DataFrame:
@@ -225,14 +225,15 @@ def monthly_avg_gap(spark: SparkSession, panel_dir: str, grain: str = "month") -
 
 def monthly_items_vs_trips(spark: SparkSession, panel_dir: str, grain: str = "month") -> DataFrame:
     """Items, lines and trips per household by period."""
-    dated, current = _dated(spark, panel_dir)
-    return monthly.monthly_items_vs_trips(dated, current, grain)
+    return monthly.monthly_items_vs_trips(
+        read_table(spark, panel_dir, "purchases"), _current(spark, panel_dir), grain
+    )
 
 
 def items_trips_correlation(spark: SparkSession, panel_dir: str, grain: str = "month") -> DataFrame:
     """Correlation of monthly items with monthly trips per household."""
-    dated, current = _dated(spark, panel_dir)
-    return monthly.items_trips_correlation(monthly.monthly_items_vs_trips(dated, current, grain))
+    series = monthly.monthly_items_vs_trips(read_table(spark, panel_dir, "purchases"), _current(spark, panel_dir), grain)
+    return monthly.items_trips_correlation(series)
 
 
 # Prices -------------------------------------------------------------------------

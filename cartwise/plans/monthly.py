@@ -3,8 +3,9 @@
 Means are taken over households present in a period; absent households are
 not counted as zero.  ``grain="month"`` groups by month of the year (merging
 years), ``grain="year_month"`` by calendar month.  Lines are attached to
-their trip's household and date with one left join on ``tc_id``; the
-monthly results themselves are tiny (one row per period).
+their trip's household and date with one left join on ``tc_id``, after
+being summed per trip where only totals are needed; the monthly results
+themselves are tiny (one row per period).
 """
 
 from __future__ import annotations
@@ -33,22 +34,37 @@ def dated_purchases(purchases: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def _household_periods(dated: DataFrame, grain: str) -> DataFrame:
-    return dated.groupBy(period("trip_date", grain).alias("period"), "hh_id").agg(
-        F.sum("quantity_at_tc_prod_id").alias("items"),
-        F.count("trip_date").alias("n_lines"),
+def basket_totals(purchases: DataFrame) -> DataFrame:
+    """Items and lines per trip id found in purchases (combined on the map side)."""
+    return purchases.groupBy("tc_id").agg(
+        F.sum("quantity_at_tc_prod_id").alias("_items"), F.count(F.lit(1)).alias("_lines")
     )
 
 
-def monthly_avg_items(dated: DataFrame, grain: str = "month") -> DataFrame:
+def _household_periods(purchases: DataFrame, current: DataFrame, grain: str) -> DataFrame:
+    """Items and dated lines per (period, household), from per-trip totals.
+
+    Lines are summed per trip before meeting the trips, so the join moves
+    one row per trip rather than one per line.  Lines of unknown trips keep a
+    NULL household and period, as in :func:`dated_purchases`.
+    """
+    trips = current.select("tc_id", "hh_id", "trip_date")
+    joined = basket_totals(purchases).join(trips, "tc_id", "left")
+    return joined.groupBy(period("trip_date", grain).alias("period"), "hh_id").agg(
+        F.sum("_items").alias("items"),
+        F.sum(F.when(F.col("trip_date").isNotNull(), F.col("_lines")).otherwise(F.lit(0))).alias("n_lines"),
+    )
+
+
+def monthly_avg_items(purchases: DataFrame, current: DataFrame, grain: str = "month") -> DataFrame:
     """Mean items per household and period; undated lines form a NULL period."""
-    per = _household_periods(dated, grain)
+    per = _household_periods(purchases, current, grain)
     return per.groupBy("period").agg(F.avg("items").cast("double").alias("avg_items"))
 
 
-def monthly_avg_lines(dated: DataFrame, grain: str = "month") -> DataFrame:
+def monthly_avg_lines(purchases: DataFrame, current: DataFrame, grain: str = "month") -> DataFrame:
     """Mean dated lines per household and period (the NULL period has 0)."""
-    per = _household_periods(dated, grain)
+    per = _household_periods(purchases, current, grain)
     return per.groupBy("period").agg(F.avg("n_lines").cast("double").alias("avg_lines"))
 
 
@@ -68,9 +84,9 @@ def monthly_avg_gap(current: DataFrame, grain: str = "month") -> DataFrame:
     return per.groupBy("period").agg(F.avg("g").cast("double").alias("avg_gap_days"))
 
 
-def monthly_items_vs_trips(dated: DataFrame, current: DataFrame, grain: str = "month") -> DataFrame:
+def monthly_items_vs_trips(purchases: DataFrame, current: DataFrame, grain: str = "month") -> DataFrame:
     """Items, lines and trips per household side by side, for periods present in all three."""
-    per = _household_periods(dated, grain)
+    per = _household_periods(purchases, current, grain)
     items_lines = per.groupBy("period").agg(
         F.avg("items").cast("double").alias("avg_items"), F.avg("n_lines").cast("double").alias("avg_lines")
     )
@@ -89,9 +105,9 @@ def items_trips_correlation(monthly: DataFrame) -> DataFrame:
     )
 
 
-def monthly_behaviour(dated: DataFrame, current: DataFrame, grain: str = "month") -> DataFrame:
+def monthly_behaviour(purchases: DataFrame, current: DataFrame, grain: str = "month") -> DataFrame:
     """The monthly series with the mean gap of the same period (NULL without gaps)."""
-    series = monthly_items_vs_trips(dated, current, grain)
+    series = monthly_items_vs_trips(purchases, current, grain)
     gaps = monthly_avg_gap(current, grain)
     return series.join(gaps, "period", "left").select(
         "period", "avg_items", "avg_lines", "avg_trips", "avg_gap_days"

@@ -1,11 +1,11 @@
 """Private label: the store's own brand in the catalogue and in spending.
 
 A product is private label when its trimmed brand equals ``CTL BR``
-ignoring case.  Catalogue figures come from the product table alone; spend
-figures join purchase lines to current trips (for the month) and to the
-private-label flag of their product.  Only the flag and join key of the
-catalogue travel with the lines, and the join lets Spark decide between a
-broadcast (when its measured size allows) and a shuffle join.
+ignoring case.  Catalogue figures come from the product table alone.  Spend
+figures attach each line's private-label flag (only the flag and join key
+of the catalogue travel, and Spark broadcasts that side when its measured
+size allows), sum the lines per trip, and only then join current trips for
+the month, so the trip join moves one row per trip.
 """
 
 from __future__ import annotations
@@ -79,27 +79,38 @@ def private_label_dated_purchases(purchases: DataFrame, products: DataFrame, cur
     )
 
 
-def _flagged_dated_lines(purchases: DataFrame, products: DataFrame, current: DataFrame, known_only: bool):
-    trips = current.where(F.col("trip_date").isNotNull()).select(
-        "tc_id", year_month("trip_date").alias("year_month")
-    )
+def _trip_spend(purchases: DataFrame, products: DataFrame, by_department: bool) -> DataFrame:
+    """Private and total line spend per trip (and department), summed before meeting trips.
+
+    The catalogue's flag is attached first (the catalogue side is small
+    enough for Spark to broadcast when its measured size allows), then lines
+    are summed per trip on the map side, so the join with trips moves one
+    row per trip and department instead of one per line.
+    """
     flags = products.select("prod_id", "department_at_prod_id", is_private_label().alias("is_private"))
-    lines = purchases.select("tc_id", "prod_id", PRICE).join(trips, "tc_id")
-    return lines.join(flags, "prod_id", "inner" if known_only else "left")
+    lines = purchases.select("tc_id", "prod_id", PRICE).join(flags, "prod_id", "inner" if by_department else "left")
+    keys = ["tc_id", "department_at_prod_id"] if by_department else ["tc_id"]
+    return lines.groupBy(*keys).agg(
+        F.sum(F.when(F.col("is_private"), F.col(PRICE))).alias("_private"),
+        F.sum(PRICE).alias("_total"),
+    )
+
+
+def _dated_trip_months(current: DataFrame) -> DataFrame:
+    return current.where(F.col("trip_date").isNotNull()).select("tc_id", year_month("trip_date").alias("year_month"))
 
 
 def _share_aggs():
-    private_price = F.when(F.col("is_private"), F.col(PRICE))
     return [
-        F.sum(private_price).cast("decimal(22,2)").alias("private_spend"),
-        F.sum(PRICE).cast("decimal(22,2)").alias("total_spend"),
+        F.sum("_private").cast("decimal(22,2)").alias("private_spend"),
+        F.sum("_total").cast("decimal(22,2)").alias("total_spend"),
     ]
 
 
 def private_label_monthly_share(purchases: DataFrame, products: DataFrame, current: DataFrame) -> DataFrame:
     """Private-label share of line spend per month; unknown products count in the total."""
-    lines = _flagged_dated_lines(purchases, products, current, known_only=False)
-    per_month = lines.groupBy("year_month").agg(*_share_aggs())
+    spend = _trip_spend(purchases, products, by_department=False).join(_dated_trip_months(current), "tc_id")
+    per_month = spend.groupBy("year_month").agg(*_share_aggs())
     return per_month.select(
         "year_month",
         "private_spend",
@@ -110,8 +121,8 @@ def private_label_monthly_share(purchases: DataFrame, products: DataFrame, curre
 
 def private_label_share_by_department(purchases: DataFrame, products: DataFrame, current: DataFrame) -> DataFrame:
     """Private-label share of line spend per department and month (known products)."""
-    lines = _flagged_dated_lines(purchases, products, current, known_only=True)
-    per = lines.groupBy("department_at_prod_id", "year_month").agg(*_share_aggs())
+    spend = _trip_spend(purchases, products, by_department=True).join(_dated_trip_months(current), "tc_id")
+    per = spend.groupBy("department_at_prod_id", "year_month").agg(*_share_aggs())
     return per.select(
         "department_at_prod_id",
         "year_month",

@@ -126,21 +126,29 @@ def household_retailer_tenure(current: DataFrame) -> DataFrame:
     )
 
 
-def _dated_lines(purchases: DataFrame, current: DataFrame) -> DataFrame:
-    trips = current.where(F.col("trip_date").isNotNull()).select(
+def _dated_trip_keys(current: DataFrame) -> DataFrame:
+    return current.where(F.col("trip_date").isNotNull()).select(
         "tc_id", "hh_id", year_month("trip_date").alias("year_month")
     )
-    return purchases.join(trips, "tc_id")
 
 
 def promotion_rate_by_month(purchases: DataFrame, current: DataFrame) -> DataFrame:
-    """Lines and spend bought with a coupon or on a deal, per month."""
-    lines = _dated_lines(purchases, current)
-    per = lines.groupBy("year_month").agg(
-        F.count(F.lit(1)).cast("long").alias("n_lines"),
-        F.count_if(F.col("coupon_value_at_tc_prod_id") != 0).cast("long").alias("n_coupon"),
-        F.count_if(F.col("deal_flag_at_tc_prod_id") == 1).cast("long").alias("n_deal"),
-        F.sum("coupon_value_at_tc_prod_id").cast("decimal(22,2)").alias("coupon_value"),
+    """Lines and spend bought with a coupon or on a deal, per month.
+
+    Lines are counted per trip first (map-side combined), so the join with
+    trips moves one row per trip.
+    """
+    per_trip = purchases.groupBy("tc_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count_if(F.col("coupon_value_at_tc_prod_id") != 0).alias("_coupon"),
+        F.count_if(F.col("deal_flag_at_tc_prod_id") == 1).alias("_deal"),
+        F.sum("coupon_value_at_tc_prod_id").alias("_value"),
+    )
+    per = per_trip.join(_dated_trip_keys(current), "tc_id").groupBy("year_month").agg(
+        F.sum("_lines").cast("long").alias("n_lines"),
+        F.sum("_coupon").cast("long").alias("n_coupon"),
+        F.sum("_deal").cast("long").alias("n_deal"),
+        F.sum("_value").cast("decimal(22,2)").alias("coupon_value"),
     )
     return per.select(
         "year_month",
@@ -154,11 +162,19 @@ def promotion_rate_by_month(purchases: DataFrame, current: DataFrame) -> DataFra
 
 
 def department_monthly_spend(purchases: DataFrame, products: DataFrame, current: DataFrame) -> DataFrame:
-    """Line spend, items and buying households per department and month (known products)."""
-    lines = _dated_lines(purchases, current).join(products.select("prod_id", "department_at_prod_id"), "prod_id")
-    return lines.groupBy("department_at_prod_id", "year_month").agg(
-        F.sum(PRICE).cast("decimal(22,2)").alias("spend"),
-        F.sum(QTY).cast("long").alias("n_items"),
+    """Line spend, items and buying households per department and month (known products).
+
+    Lines meet the catalogue first and are summed per trip and department
+    before the join with trips.
+    """
+    lines = purchases.join(products.select("prod_id", "department_at_prod_id"), "prod_id")
+    per_trip = lines.groupBy("tc_id", "department_at_prod_id").agg(
+        F.sum(PRICE).alias("_spend"), F.sum(QTY).alias("_items")
+    )
+    joined = per_trip.join(_dated_trip_keys(current), "tc_id")
+    return joined.groupBy("department_at_prod_id", "year_month").agg(
+        F.sum("_spend").cast("decimal(22,2)").alias("spend"),
+        F.sum("_items").cast("long").alias("n_items"),
         F.count_distinct("hh_id").cast("long").alias("n_households"),
     )
 

@@ -4,7 +4,8 @@ Each report counts every kind of defect in one pass over its table (a
 single aggregate of conditional counts) and always returns every issue,
 with 0 where none occurs, so loads can be compared over time.  Checks that
 need another table (unknown households, orphan lines, unknown products)
-use left joins against the distinct keys of that table.
+first count rows per key and anti-join those counts with the other table's
+keys, so no join moves individual rows.
 """
 
 from __future__ import annotations
@@ -42,6 +43,17 @@ def _stack(one_row: DataFrame, names: list[str]) -> DataFrame:
     return one_row.select(F.explode(F.array(*pairs)).alias("r")).select("r.issue", "r.n_rows")
 
 
+def _count_absent(df: DataFrame, key: str, known: DataFrame, name: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is absent from ``known`` (NULL keys excluded).
+
+    Rows are first counted per key (combined on the map side), so the
+    anti-join moves one row per key instead of every row.
+    """
+    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    absent = per_key.join(known.select(key).distinct(), key, "left_anti")
+    return absent.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias(name))
+
+
 def trip_quality_report(trips: DataFrame, households: DataFrame, current: DataFrame) -> DataFrame:
     """Counts of the nine trip defects (two over stored rows, seven over current trips)."""
     stored = trips.agg(
@@ -49,18 +61,16 @@ def trip_quality_report(trips: DataFrame, households: DataFrame, current: DataFr
         F.count_distinct("tc_id").alias("_ids"),
     )
     distinct_rows = trips.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    known = households.select("hh_id").distinct().withColumn("_known", F.lit(True))
-    cur = current.join(known, "hh_id", "left")
-    c = cur.agg(
+    c = current.agg(
         F.count_if(F.col("tc_date").isNotNull() & F.col("trip_date").isNull()).alias("bad_date"),
         F.count_if(F.col("tc_date").isNull()).alias("null_date"),
         F.count_if(F.col("hh_id").isNull()).alias("null_household"),
-        F.count_if(F.col("hh_id").isNotNull() & F.col("_known").isNull()).alias("unknown_household"),
         F.count_if(F.col("tc_total_spent").isNull()).alias("null_total"),
         F.count_if(F.col("tc_total_spent") == 0).alias("zero_total"),
         F.count_if(F.col("tc_retailer_code_store_code") == 0).alias("unknown_store"),
     )
-    one = stored.crossJoin(distinct_rows).crossJoin(c).select(
+    unknown = _count_absent(current, "hh_id", households, "unknown_household")
+    one = stored.crossJoin(distinct_rows).crossJoin(c).crossJoin(unknown).select(
         (F.col("_rows") - F.col("_ids")).alias("repeated_delivery"),
         (F.col("_rows") - F.col("_distinct")).alias("exact_copy"),
         *TRIP_ISSUES[2:],
@@ -70,20 +80,20 @@ def trip_quality_report(trips: DataFrame, households: DataFrame, current: DataFr
 
 def purchase_quality_report(purchases: DataFrame, trips: DataFrame, products: DataFrame) -> DataFrame:
     """Counts of the six purchase-line defects over stored lines."""
-    trip_ids = trips.select("tc_id").distinct().withColumn("_trip", F.lit(True))
-    prod_ids = products.select("prod_id").distinct().withColumn("_prod", F.lit(True))
-    lines = purchases.join(trip_ids, "tc_id", "left").join(prod_ids, "prod_id", "left")
     price = F.col("total_price_paid_at_tc_prod_id")
-    c = lines.agg(
+    c = purchases.agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.count_if(F.col("_trip").isNull()).alias("orphan_line"),
-        F.count_if(F.col("_prod").isNull()).alias("unknown_product"),
         F.count_if(price.isNull()).alias("null_price"),
         F.count_if(F.col("quantity_at_tc_prod_id") <= 0).alias("nonpositive_quantity"),
         F.count_if(price.isNotNull() & (F.col("coupon_value_at_tc_prod_id") > price)).alias("coupon_over_price"),
     )
+    orphan = _count_absent(purchases, "tc_id", trips, "orphan_line")
+    unknown = _count_absent(purchases, "prod_id", products, "unknown_product")
     distinct_rows = purchases.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    one = c.crossJoin(distinct_rows).withColumn("repeated_line", F.col("_rows") - F.col("_distinct"))
+    one = (
+        c.crossJoin(orphan).crossJoin(unknown).crossJoin(distinct_rows)
+        .withColumn("repeated_line", F.col("_rows") - F.col("_distinct"))
+    )
     return _stack(one, PURCHASE_ISSUES)
 
 

@@ -150,14 +150,13 @@ def monthly_behaviour_report(spark: SparkSession, panel_dir: str, out_dir: str,
     """Monthly series with gaps; series, correlations and basket prices written as CSV."""
     purchases = read_table(spark, panel_dir, "purchases")
     current = merged_current_trips(spark, read_table(spark, panel_dir, "trips"), out_dir)
-    dated = monthly.dated_purchases(purchases, current)
-    behaviour = monthly.monthly_behaviour(dated, current, grain)
-    _csv(monthly.monthly_avg_items(dated, grain), out_dir, "monthly_avg_items")
-    _csv(monthly.monthly_avg_lines(dated, grain), out_dir, "monthly_avg_lines")
+    behaviour = monthly.monthly_behaviour(purchases, current, grain)
+    _csv(monthly.monthly_avg_items(purchases, current, grain), out_dir, "monthly_avg_items")
+    _csv(monthly.monthly_avg_lines(purchases, current, grain), out_dir, "monthly_avg_lines")
     _csv(monthly.monthly_avg_trips(current, grain), out_dir, "monthly_avg_trips")
     _csv(monthly.monthly_avg_gap(current, grain), out_dir, "monthly_avg_gap")
     _csv(behaviour, out_dir, "monthly_behaviour")
-    _csv(monthly.items_trips_correlation(monthly.monthly_items_vs_trips(dated, current, grain)), out_dir,
+    _csv(monthly.items_trips_correlation(monthly.monthly_items_vs_trips(purchases, current, grain)), out_dir,
          "items_trips_correlation")
     baskets = write_table(prices.basket_unit_price(purchases), os.path.join(out_dir, "basket_unit_price"))
     _csv(prices.price_quantity_correlation(baskets), out_dir, "price_quantity_correlation")
