@@ -55,3 +55,14 @@ def global_row_number(df: DataFrame, order: list[str], rank_col: str = "row_numb
         rank_col, (F.col("_offset") + F.row_number().over(within)).cast("long")
     )
     return numbered.drop("_part", "_offset")
+
+
+def row_at_rank(df: DataFrame, order: list[str], n: int | Column, rank_col: str = "row_number") -> DataFrame:
+    """The row at position ``n`` (1-based) of ``df`` in ``order``, or no row.
+
+    ``n`` may be a column (for example ``ceil(count / 2)`` joined in from a
+    one-row total), which gives the lower median row of a table.
+    """
+    numbered = global_row_number(df, order, rank_col)
+    target = F.lit(n) if isinstance(n, int) else n
+    return numbered.where(F.col(rank_col) == target)

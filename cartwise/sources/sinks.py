@@ -57,6 +57,16 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.option("header", True).schema(schema).csv(path)
 
 
+def register_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a result for reuse in SQL within the session (replacing an earlier one).
+
+    A view is only a name for the plan; persist or checkpoint the DataFrame
+    first when the view is read many times.
+    """
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Cut lineage by writing ``df`` to the session's shared checkpoint folder.
 

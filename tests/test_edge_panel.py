@@ -179,3 +179,13 @@ def test_census_counts(spark, edge_panel):
     }
     assert jobs.promoted_purchase_count(spark, edge_panel).collect()[0][0] == 2
     assert jobs.promoted_purchase_count(spark, edge_panel, include_deals=True).collect()[0][0] == 3
+
+
+def test_written_reports_replace_earlier_output(spark, edge_panel):
+    first = sorted(jobs.panel_census_report(spark, edge_panel).collect())
+    again = sorted(jobs.panel_census_report(spark, edge_panel).collect())
+    assert first == again and len(first) == 7
+    counts = {r.table_name: (r.n_read, r.n_written, r.n_rejected) for r in jobs.load_panel(spark, edge_panel).collect()}
+    assert counts["trips"] == (13, 12, 1)
+    assert counts["purchases"] == (6, 5, 1)
+    assert counts["households"] == (6, 6, 0) and counts["products"] == (4, 4, 0)

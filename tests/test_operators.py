@@ -16,6 +16,7 @@ from cartwise.operators import (
     global_row_number,
     latest_per_key,
     lower_percentiles,
+    row_at_rank,
     top_k_per_group,
     with_previous,
     with_previous_skew_safe,
@@ -158,3 +159,10 @@ def test_split_previous_equals_plain_previous(spark):
     # A low threshold sends the large household through the split path, the rest through the window.
     mixed = with_previous_skew_safe(df, "hh_id", "trip_date", "tc_id", cols, hot_rows=100)
     assert sorted(mixed.select(*plain.columns).collect()) == expected
+
+
+def test_row_at_rank_returns_lower_median_row(spark):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate([5.0, 1.0, 3.0, 3.0, 9.0, 2.0])], "id long, v double")
+    row = row_at_rank(df, ["v", "id"], 3).collect()
+    assert [(r.id, r.v, r.row_number) for r in row] == [(2, 3.0, 3)]
+    assert row_at_rank(df, ["v", "id"], 7).count() == 0
