@@ -193,14 +193,9 @@ def loyalists_by_state(spark: SparkSession, panel_dir: str) -> DataFrame:
 
 # Monthly behaviour ------------------------------------------------------------
 
-def _dated(spark: SparkSession, panel_dir: str) -> tuple[DataFrame, DataFrame]:
-    current = _current(spark, panel_dir)
-    return monthly.dated_purchases(read_table(spark, panel_dir, "purchases"), current), current
-
-
 def dated_purchases(spark: SparkSession, panel_dir: str) -> DataFrame:
     """Purchase lines with their trip's household and date."""
-    return _dated(spark, panel_dir)[0]
+    return monthly.dated_purchases(read_table(spark, panel_dir, "purchases"), _current(spark, panel_dir))
 
 
 def monthly_avg_items(spark: SparkSession, panel_dir: str, grain: str = "month") -> DataFrame:

@@ -8,8 +8,6 @@ the written data read back, so what a caller sees is what is stored.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.session import checkpoint_dir
@@ -76,7 +74,3 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-def job_folder(root: str, job: str, table: str) -> str:
-    """Folder of one table written by a job under an output root."""
-    return os.path.join(root, job, table)
