@@ -298,6 +298,14 @@ def private_label_share_by_department(spark: SparkSession, panel_dir: str) -> Da
     )
 
 
+def private_label_household_share(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Each household's private-label share of line spend, with its income band."""
+    return private_label.private_label_household_share(
+        read_table(spark, panel_dir, "purchases"), read_table(spark, panel_dir, "products"),
+        _current(spark, panel_dir), read_table(spark, panel_dir, "households"),
+    )
+
+
 def private_label_line_sample(spark: SparkSession, panel_dir: str) -> DataFrame:
     """First ten private-label lines in a fixed order."""
     return private_label.private_label_line_sample(
@@ -394,6 +402,11 @@ def department_monthly_spend(spark: SparkSession, panel_dir: str) -> DataFrame:
     )
 
 
+def basket_size_by_retailer(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Basket size and price per item per retailer and month."""
+    return profiles.basket_size_by_retailer(read_table(spark, panel_dir, "purchases"), _current(spark, panel_dir))
+
+
 def load_delay_profile(spark: SparkSession, panel_dir: str) -> DataFrame:
     """How late trip rows arrive, per trip month."""
     return profiles.load_delay_profile(read_table(spark, panel_dir, "trips"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions import is_private_label, pct, share_thousandths, thousandths_to_pct, year_month
+from cartwise.plans.income import banded_households
 from cartwise.plans.trips import CURRENT_TRIPS_CTE
 
 PRICE = "total_price_paid_at_tc_prod_id"
@@ -132,6 +133,27 @@ def private_label_share_by_department(purchases: DataFrame, products: DataFrame,
     )
 
 
+def private_label_household_share(
+    purchases: DataFrame, products: DataFrame, current: DataFrame, households: DataFrame
+) -> DataFrame:
+    """Each shopping household's private-label share of its line spend, with its income band.
+
+    Over lines of dated current trips of known households; unknown products
+    count in the total only.  ``band`` is the size-adjusted income band
+    (NULL when the household has none or is not in the household table).
+    """
+    trips = current.where(F.col("trip_date").isNotNull() & F.col("hh_id").isNotNull()).select("tc_id", "hh_id")
+    spend = _trip_spend(purchases, products, by_department=False).join(trips, "tc_id")
+    per = spend.groupBy("hh_id").agg(*_share_aggs())
+    return per.join(banded_households(households), "hh_id", "left").select(
+        "hh_id",
+        "band",
+        "private_spend",
+        "total_spend",
+        pct("private_spend", "total_spend").alias("share_pct"),
+    )
+
+
 def with_stability(monthly_share: DataFrame, tolerance_pct: float = 2.0) -> DataFrame:
     """Mark every month stable when all non-NULL shares lie within ``tolerance_pct`` points."""
     spread = monthly_share.agg((F.max("share_pct") - F.min("share_pct")).alias("_spread"))
@@ -195,7 +217,7 @@ WHERE {_PRIVATE.replace('brand_at_prod_id', 'r.brand_at_prod_id')}
 
 _FLAGGED_CTE = CURRENT_TRIPS_CTE + f""",
 fl AS (SELECT p.total_price_paid_at_tc_prod_id AS price, CAST(year(c.trip_date) * 100 + month(c.trip_date) AS INT)
-              AS year_month, r.prod_id AS known, r.department_at_prod_id,
+              AS year_month, c.hh_id, r.prod_id AS known, r.department_at_prod_id,
               coalesce(upper(trim(r.brand_at_prod_id)) = 'CTL BR', false) AS is_private
        FROM purchases p JOIN ct c ON c.tc_id = p.tc_id LEFT JOIN products r ON r.prod_id = p.prod_id
        WHERE c.trip_date IS NOT NULL)
@@ -233,3 +255,14 @@ ORDER BY p.tc_id, p.prod_id, p.quantity_at_tc_prod_id, p.total_price_paid_at_tc_
          p.coupon_value_at_tc_prod_id, p.deal_flag_at_tc_prod_id
 LIMIT 10
 """
+
+PRIVATE_LABEL_HOUSEHOLD_SHARE_SQL = _FLAGGED_CTE + """,
+bands AS (SELECT hh_id, CASE WHEN adj < 10 THEN 'low' WHEN adj <= 18 THEN 'medium' WHEN adj > 18 THEN 'high' END AS band
+          FROM (SELECT hh_id, CASE WHEN hh_size > 0 AND hh_income IS NOT NULL
+                                   THEN round(CAST(hh_income AS DOUBLE) / sqrt(hh_size), 3) END AS adj FROM households)),
+m AS (SELECT hh_id, CAST(sum(price) FILTER (WHERE is_private) AS DECIMAL(22,2)) AS private_spend,
+             CAST(sum(price) AS DECIMAL(22,2)) AS total_spend FROM fl WHERE hh_id IS NOT NULL GROUP BY hh_id)
+SELECT m.hh_id, b.band, m.private_spend, m.total_spend,
+       100.0 * CAST(m.private_spend AS DOUBLE) / nullif(CAST(m.total_spend AS DOUBLE), 0) AS share_pct
+FROM m LEFT JOIN bands b ON b.hh_id = m.hh_id AND b.band IS NOT NULL
+"""

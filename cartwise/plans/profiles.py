@@ -12,7 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.functions import is_private_label, parse_trip_date, pct, utc_date, year_month, year_month_index
+from cartwise.functions import (
+    is_private_label,
+    parse_trip_date,
+    pct,
+    rounded_money_ratio,
+    utc_date,
+    year_month,
+    year_month_index,
+)
 from cartwise.plans.cadence import lapsed_households
 from cartwise.plans.loyalty import WALLET_CTE
 from cartwise.plans.trips import CURRENT_TRIPS_CTE, dated_trips
@@ -179,6 +187,33 @@ def department_monthly_spend(purchases: DataFrame, products: DataFrame, current:
     )
 
 
+def basket_size_by_retailer(purchases: DataFrame, current: DataFrame) -> DataFrame:
+    """Basket size and price per item per retailer and month.
+
+    Over dated current trips that have purchase lines: baskets, mean items
+    and lines per basket, and the quantity-weighted price per item (rounded
+    to cents half away from zero; NULL when the items sum to 0).  Lines are
+    summed per trip before meeting the trips.
+    """
+    per_trip = purchases.groupBy("tc_id").agg(
+        F.sum(QTY).alias("_items"), F.count(F.lit(1)).alias("_lines"), F.sum(PRICE).alias("_paid")
+    )
+    trips = current.where(F.col("trip_date").isNotNull()).select(
+        "tc_id", "tc_retailer_code", year_month("trip_date").alias("year_month")
+    )
+    per = per_trip.join(trips, "tc_id").groupBy("tc_retailer_code", "year_month").agg(
+        F.count(F.lit(1)).cast("long").alias("n_baskets"),
+        F.avg("_items").cast("double").alias("avg_items"),
+        F.avg("_lines").cast("double").alias("avg_lines"),
+        F.sum("_items").cast("long").alias("n_items"),
+        F.sum("_paid").cast("decimal(22,2)").alias("_paid"),
+    )
+    return per.select(
+        "tc_retailer_code", "year_month", "n_baskets", "avg_items", "avg_lines", "n_items",
+        rounded_money_ratio("_paid", "n_items").alias("unit_price"),
+    )
+
+
 def load_delay_profile(trips: DataFrame) -> DataFrame:
     """Days from trip to delivery per trip month, with late and re-sent rows.
 
@@ -285,3 +320,19 @@ SELECT hh_id, tc_retailer_code, min(ym) AS first_year_month, max(ym) AS last_yea
        CAST(sum(tc_total_spent) AS DECIMAL(22,2)) AS spend
 FROM t GROUP BY hh_id, tc_retailer_code
 """
+
+BASKET_SIZE_BY_RETAILER_SQL = CURRENT_TRIPS_CTE + """,
+b AS (SELECT tc_id, sum(quantity_at_tc_prod_id) AS items, count(*) AS lines,
+             sum(total_price_paid_at_tc_prod_id) AS paid FROM purchases GROUP BY tc_id),
+j AS (SELECT c.tc_retailer_code, CAST(year(c.trip_date) * 100 + month(c.trip_date) AS INT) AS year_month, b.*
+      FROM b JOIN ct c ON c.tc_id = b.tc_id WHERE c.trip_date IS NOT NULL),
+g AS (SELECT tc_retailer_code, year_month, count(*) AS n_baskets, avg(items) AS avg_items, avg(lines) AS avg_lines,
+             sum(items) AS n_items, sum(paid) AS paid FROM j GROUP BY ALL)
+SELECT tc_retailer_code, year_month, CAST(n_baskets AS BIGINT) AS n_baskets, CAST(avg_items AS DOUBLE) AS avg_items,
+       CAST(avg_lines AS DOUBLE) AS avg_lines, CAST(n_items AS BIGINT) AS n_items,
+       CAST(CASE WHEN paid IS NULL OR n_items IS NULL OR n_items = 0 THEN NULL
+            ELSE CAST((CASE WHEN (paid < 0) <> (n_items < 0) THEN -1 ELSE 1 END)
+                 * ((CAST(abs(paid) * 100 AS HUGEINT) * 2 + abs(n_items)) // (abs(n_items) * 2)) AS DECIMAL(24,0)) / 100
+            END AS DECIMAL(22,2)) AS unit_price
+FROM g
+"""

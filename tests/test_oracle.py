@@ -78,6 +78,9 @@ CASES = {
     "household_shopping_profile": (jobs.household_shopping_profile, profiles.HOUSEHOLD_SHOPPING_PROFILE_SQL),
     "retailer_scorecard": (jobs.retailer_scorecard, profiles.RETAILER_SCORECARD_SQL),
     "household_retailer_tenure": (jobs.household_retailer_tenure, profiles.HOUSEHOLD_RETAILER_TENURE_SQL),
+    "basket_size_by_retailer": (jobs.basket_size_by_retailer, profiles.BASKET_SIZE_BY_RETAILER_SQL),
+    "private_label_household_share": (
+        jobs.private_label_household_share, private_label.PRIVATE_LABEL_HOUSEHOLD_SHARE_SQL),
     "promotion_rate_by_month": (jobs.promotion_rate_by_month, profiles.PROMOTION_RATE_BY_MONTH_SQL),
     "department_monthly_spend": (jobs.department_monthly_spend, profiles.DEPARTMENT_MONTHLY_SPEND_SQL),
     "load_delay_profile": (jobs.load_delay_profile, profiles.LOAD_DELAY_PROFILE_SQL),
