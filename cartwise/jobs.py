@@ -191,6 +191,11 @@ def loyalists_by_state(spark: SparkSession, panel_dir: str) -> DataFrame:
     return loyalty.loyalists_by_state(households, loyalty.cohorts(_shares(spark, panel_dir)))
 
 
+def retailer_churn_by_month(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Households joining and leaving each retailer per month."""
+    return loyalty.retailer_churn_by_month(_current(spark, panel_dir))
+
+
 # Monthly behaviour ------------------------------------------------------------
 
 def dated_purchases(spark: SparkSession, panel_dir: str) -> DataFrame:

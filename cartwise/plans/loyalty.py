@@ -17,9 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.functions import normalized_state, pct, share_thousandths, thousandths_to_pct
+from cartwise.functions import month_index, normalized_state, pct, share_thousandths, thousandths_to_pct, year_month
 from cartwise.operators import top_k_per_group
 from cartwise.plans.cadence import REGULAR_TRIPS_CTE
+from cartwise.plans.trips import CURRENT_TRIPS_CTE, dated_trips
 
 
 def household_spend(regular_trips: DataFrame) -> DataFrame:
@@ -162,6 +163,43 @@ def loyalists_by_state(households: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def retailer_churn_by_month(current: DataFrame, quiet_months: int = 3) -> DataFrame:
+    """Households joining and leaving each retailer per month.
+
+    Over dated current trips of known households, reduced to distinct
+    (household, retailer, month) activity.  A household *joins* a retailer in
+    month m when it shops there in m and not in the ``quiet_months`` months
+    before (or never before); it *leaves* after m when it shops there in m
+    and not in the ``quiet_months`` months after, counted only when those
+    months lie within the panel's last dated month.  ``net`` is joined minus
+    left.  The window per (household, retailer) sees at most one row per
+    month.
+    """
+    trips = dated_trips(current)
+    activity = trips.select(
+        "hh_id", "tc_retailer_code", month_index("trip_date").alias("m"), year_month("trip_date").alias("year_month")
+    ).distinct()
+    last = trips.agg(F.max(month_index("trip_date")).alias("_last"))
+    seq = Window.partitionBy("hh_id", "tc_retailer_code").orderBy("m")
+    marked = activity.withColumns({"_prev": F.lag("m").over(seq), "_next": F.lead("m").over(seq)})
+    flags = marked.crossJoin(F.broadcast(last)).select(
+        "tc_retailer_code",
+        "year_month",
+        "hh_id",
+        (F.col("_prev").isNull() | (F.col("m") - F.col("_prev") > quiet_months)).alias("_joined"),
+        (
+            (F.col("_next").isNotNull() & (F.col("_next") - F.col("m") > quiet_months))
+            | (F.col("_next").isNull() & (F.col("m") + quiet_months <= F.col("_last")))
+        ).alias("_left"),
+    )
+    per = flags.groupBy("tc_retailer_code", "year_month").agg(
+        F.count(F.lit(1)).cast("long").alias("n_active"),
+        F.count_if("_joined").cast("long").alias("n_joined"),
+        F.count_if("_left").cast("long").alias("n_left"),
+    )
+    return per.withColumn("net", (F.col("n_joined") - F.col("n_left")).cast("long"))
+
+
 # DuckDB: wallet shares of regular shoppers (``ws``) with exact thousandths (``share_k``).
 WALLET_CTE = REGULAR_TRIPS_CTE + """,
 pr AS (SELECT hh_id, tc_retailer_code, CAST(sum(tc_total_spent) AS DECIMAL(22,2)) AS spend FROM rt GROUP BY ALL),
@@ -249,3 +287,20 @@ SELECT m.cohort, hs.hh_state, CAST(count(DISTINCT m.hh_id) AS BIGINT) AS n_loyal
 FROM members m JOIN hs ON hs.hh_id = m.hh_id JOIN ss ON ss.hh_state IS NOT DISTINCT FROM hs.hh_state
 GROUP BY m.cohort, hs.hh_state, ss.n_households
 """
+
+RETAILER_CHURN_BY_MONTH_SQL = CURRENT_TRIPS_CTE + """,
+act AS (SELECT DISTINCT hh_id, tc_retailer_code, year(trip_date) * 12 + month(trip_date) AS m,
+               CAST(year(trip_date) * 100 + month(trip_date) AS INT) AS year_month FROM dt),
+seq AS (SELECT *, lag(m) OVER w AS prev_m, lead(m) OVER w AS next_m
+        FROM act WINDOW w AS (PARTITION BY hh_id, tc_retailer_code ORDER BY m)),
+fl AS (SELECT tc_retailer_code, year_month,
+              (prev_m IS NULL OR m - prev_m > 3) AS joined,
+              ((next_m IS NOT NULL AND next_m - m > 3)
+               OR (next_m IS NULL AND m + 3 <= (SELECT max(year(trip_date) * 12 + month(trip_date)) FROM dt))) AS left_
+       FROM seq)
+SELECT tc_retailer_code, year_month, CAST(count(*) AS BIGINT) AS n_active,
+       CAST(count(*) FILTER (WHERE joined) AS BIGINT) AS n_joined,
+       CAST(count(*) FILTER (WHERE left_) AS BIGINT) AS n_left,
+       CAST(count(*) FILTER (WHERE joined) - count(*) FILTER (WHERE left_) AS BIGINT) AS net
+FROM fl GROUP BY tc_retailer_code, year_month
+"""

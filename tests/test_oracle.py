@@ -79,6 +79,7 @@ CASES = {
     "retailer_scorecard": (jobs.retailer_scorecard, profiles.RETAILER_SCORECARD_SQL),
     "household_retailer_tenure": (jobs.household_retailer_tenure, profiles.HOUSEHOLD_RETAILER_TENURE_SQL),
     "basket_size_by_retailer": (jobs.basket_size_by_retailer, profiles.BASKET_SIZE_BY_RETAILER_SQL),
+    "retailer_churn_by_month": (jobs.retailer_churn_by_month, loyalty.RETAILER_CHURN_BY_MONTH_SQL),
     "private_label_household_share": (
         jobs.private_label_household_share, private_label.PRIVATE_LABEL_HOUSEHOLD_SHARE_SQL),
     "promotion_rate_by_month": (jobs.promotion_rate_by_month, profiles.PROMOTION_RATE_BY_MONTH_SQL),
