@@ -514,3 +514,8 @@ def household_loyalty_segments(spark: SparkSession, panel_dir: str, k: int = 4)
 def lapse_risk_scores(spark: SparkSession, panel_dir: str) -> DataFrame:
     """Each regular shopper's learned risk of a lapse in the next quarter."""
     return lapse_risk.lapse_risk_scores(_current(spark, panel_dir))
+
+
+def lapse_risk_evaluation(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Held-out accuracy and calibration of the lapse-risk model."""
+    return lapse_risk.lapse_risk_evaluation(_current(spark, panel_dir))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -81,11 +82,36 @@ def fit_lapse_model(labelled: DataFrame, seed: int = 11):
     """Fit the standardised logistic regression on rows with a label."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="_raw", handleInvalid="keep")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
-    model = LogisticRegression(featuresCol="_features", labelCol="label", maxIter=50, regParam=0.01)
-    train = labelled.where(F.col("label").isNotNull())
+    model = LogisticRegression(
+        featuresCol="_features", labelCol="label", maxIter=50, regParam=0.01, family="binomial"
+    )
+    # Declare the label binary, so a training set without any lapse still gives a two-class model.
+    binary = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label"}}
+    train = labelled.where(F.col("label").isNotNull()).withColumn(
+        "label", F.col("label").alias("label", metadata=binary)
+    )
     return Pipeline(stages=[assembler, scaler, model]).fit(train)
 
 
+def training_outcomes(labelled: DataFrame) -> list[float]:
+    """Distinct labels among labelled rows (at most two values, fetched with one small aggregate)."""
+    return sorted(r.label for r in labelled.where(F.col("label").isNotNull()).select("label").distinct().collect())
+
+
+def score_with(labelled: DataFrame, rows: DataFrame) -> DataFrame:
+    """Score ``rows`` with a model fitted on ``labelled``.
+
+    When the training rows hold a single outcome there is nothing to learn:
+    every row gets that outcome's rate (0 when nobody lapsed), instead of a
+    degenerate fit.
+    """
+    outcomes = training_outcomes(labelled)
+    if len(outcomes) == 2:
+        return score(fit_lapse_model(labelled), rows)
+    constant = outcomes[0] if outcomes else 0.0
+    return rows.withColumn("lapse_risk", F.lit(float(constant)).cast("double"))
+
+
 def score(model, rows: DataFrame) -> DataFrame:
     """Probability of a lapse in the next quarter for each row."""
     scored = model.transform(rows)
@@ -98,11 +124,10 @@ def lapse_risk_scores(current: DataFrame, days: int = 90) -> DataFrame:
     """Each regular shopper's risk of a lapse in the quarter after its latest active quarter."""
     # Training and scoring both read the quarter features; compute them once.
     feats = reliable_checkpoint(quarter_features(current, days))
-    model = fit_lapse_model(feats)
     latest = feats.groupBy("hh_id").agg(F.max("q").alias("q"))
     regular = regular_shoppers(current).select("hh_id")
     rows = feats.join(latest, ["hh_id", "q"], "left_semi").join(regular, "hh_id", "left_semi")
-    scored = score(model, rows)
+    scored = score_with(feats, rows)
     return scored.select(
         "hh_id",
         ((F.col("q") / 4).cast("int") * 10 + F.col("q") % 4 + 1).cast("int").alias("feature_quarter"),
@@ -111,3 +136,39 @@ def lapse_risk_scores(current: DataFrame, days: int = 90) -> DataFrame:
         "max_gap_to_date",
         F.col("lapse_risk").cast("double"),
     )
+
+
+def lapse_risk_evaluation(current: DataFrame, days: int = 90) -> DataFrame:
+    """Held-out quality of the lapse model, trained on earlier quarters only.
+
+    The model is fitted on labelled rows of all quarters before the last
+    labelled one and scored on that last quarter, as it would be used.  One
+    row per risk decile of the held-out rows: rows, observed lapse rate and
+    mean predicted risk, with the held-out area under the ROC curve (the
+    same on every row) and the train and test sizes.
+    """
+    feats = reliable_checkpoint(quarter_features(current, days).where(F.col("label").isNotNull()))
+    last = feats.agg(F.max("q").alias("_last"))
+    marked = feats.crossJoin(F.broadcast(last))
+    train = marked.where(F.col("q") < F.col("_last")).drop("_last")
+    test = marked.where(F.col("q") == F.col("_last")).drop("_last")
+    risk = score_with(train, test)
+    # The area under the curve needs both outcomes among the held-out rows (one small aggregate).
+    classes = test.agg(F.count_distinct("label").alias("k")).collect()[0].k
+    auc = None
+    if classes == 2:
+        auc = float(BinaryClassificationEvaluator(
+            rawPredictionCol="lapse_risk", labelCol="label", metricName="areaUnderROC"
+        ).evaluate(risk))
+    deciles = risk.withColumn("decile", F.least(F.floor(F.col("lapse_risk") * 10).cast("int"), F.lit(9)))
+    sizes = train.agg(F.count(F.lit(1)).alias("n_train")).crossJoin(test.agg(F.count(F.lit(1)).alias("n_test")))
+    per = deciles.groupBy("decile").agg(
+        F.count(F.lit(1)).cast("long").alias("n_rows"),
+        F.avg("label").cast("double").alias("lapse_rate"),
+        F.avg("lapse_risk").cast("double").alias("mean_risk"),
+    )
+    return per.crossJoin(F.broadcast(sizes)).select(
+        "decile", "n_rows", "lapse_rate", "mean_risk",
+        F.lit(auc).cast("double").alias("auc"),
+        F.col("n_train").cast("long"), F.col("n_test").cast("long"),
+    )

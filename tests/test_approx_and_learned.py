@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from cartwise import jobs
 from cartwise.plans.income import band_monthly_spends
-from cartwise.plans.trips import current_trips
-from cartwise.sources.panel import read_table
 from cartwise.plans.lapse_risk import FEATURES as LAPSE_FEATURES
 from cartwise.plans.lapse_risk import fit_lapse_model, score
 from cartwise.plans.segments import cluster_households
+from cartwise.plans.trips import current_trips
+from cartwise.sources.panel import read_table
+from tests.conftest import panel
 
 
 def test_approx_households_within_five_percent(spark, medium_panel):
@@ -115,3 +116,12 @@ def test_learned_jobs_run_on_panel(spark, small_panel):
     regular = jobs.regular_shoppers(spark, small_panel).count()
     assert 0 < len(risks) <= regular
     assert all(0.0 <= r.lapse_risk <= 1.0 for r in risks)
+    # This panel has no lapse at all, so there is nothing to learn and no risk.
+    if jobs.lapsed_household_count(spark, small_panel).collect()[0][0] == 0:
+        assert all(r.lapse_risk == 0.0 for r in risks)
+
+
+def test_lapse_model_evaluation_on_larger_panel(spark):
+    rows = jobs.lapse_risk_evaluation(spark, panel("sf0.1")).collect()
+    assert rows and rows[0].auc is not None and rows[0].auc > 0.7
+    assert sum(r.n_rows for r in rows) == rows[0].n_test
