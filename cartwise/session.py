@@ -20,12 +20,18 @@ OUTPUT_DIR_KEY = "spark.cartwise.outputDir"
 
 # Settings the analyses are designed around.  Adaptive execution re-plans
 # joins from runtime sizes (broadcasting small sides it has measured, and
-# splitting skewed partitions of sort-merge joins); UTC keeps date
-# arithmetic independent of the machine's zone.
+# splitting skewed partitions of sort-merge joins) and coalesces small
+# shuffle partitions towards the advisory size, so a generous
+# spark.sql.shuffle.partitions on a large cluster costs little on small
+# inputs.  Scan splits and shuffle partitions of about 256 MB keep the
+# per-task sorts of the dedup and window stages within executor memory;
+# UTC keeps date arithmetic independent of the machine's zone.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass": (
