@@ -11,14 +11,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.plans import approx, cadence, census, income, loyalty, monthly, prices, private_label, profiles, quality
-from cartwise.plans import lapse_risk, reports, segments
+from cartwise.plans import (
+    approx,
+    cadence,
+    census,
+    income,
+    lapse_risk,
+    loyalty,
+    monthly,
+    prices,
+    private_label,
+    profiles,
+    quality,
+    reports,
+    segments,
+)
 from cartwise.plans import trips as trip_plans
 from cartwise.session import job_output_dir
 from cartwise.sources.load import load_panel as _load_panel
+from cartwise.sources.panel import read_table
 from cartwise.streaming import trip_streams
 from cartwise.streaming.current_table import CURRENT_COLUMNS, apply_trip_batch
-from cartwise.sources.panel import read_table
 
 
 def _current(spark: SparkSession, panel_dir: str) -> DataFrame:
