@@ -115,9 +115,9 @@ def regular_shoppers(current: DataFrame, coverage: str = "contiguous") -> DataFr
                           "n_months")
 
 
-def regular_shopper_trips(current: DataFrame) -> DataFrame:
-    """All current trips of contiguous regular shoppers, dated or not, paid or not."""
-    regular = regular_shoppers(current).select("hh_id")
+def regular_shopper_trips(current: DataFrame, coverage: str = "contiguous") -> DataFrame:
+    """All current trips of regular shoppers (see :func:`regular_shoppers`), dated or not, paid or not."""
+    regular = regular_shoppers(current, coverage).select("hh_id")
     return current.join(regular, "hh_id", "left_semi").select(
         "tc_id", "hh_id", "tc_date", "tc_retailer_code", "tc_retailer_code_store_code", "tc_total_spent"
     )

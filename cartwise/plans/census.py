@@ -152,3 +152,8 @@ UNION ALL SELECT 'n_modules', count(*) FROM (SELECT DISTINCT module_at_prod_id F
 UNION ALL SELECT 'n_lines', count(*) FROM purchases
 UNION ALL SELECT 'n_promoted_lines', count(*) FROM purchases WHERE coupon_value_at_tc_prod_id <> 0
 """
+
+PROMOTED_OR_DEAL_PURCHASE_COUNT_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS n_lines FROM purchases
+WHERE coupon_value_at_tc_prod_id <> 0 OR deal_flag_at_tc_prod_id = 1
+"""

@@ -182,3 +182,20 @@ SELECT CAST(count(*) AS BIGINT) AS n,
             THEN covar_samp(avg_items, avg_trips) / (stddev_samp(avg_items) * stddev_samp(avg_trips)) END AS pearson_r
 FROM mv
 """
+
+# The same statements at calendar-month grain.
+MONTHLY_AVG_ITEMS_BY_YEAR_MONTH_SQL = _items_lines_sql("year_month") + """
+SELECT period, CAST(avg(items) AS DOUBLE) AS avg_items FROM hp GROUP BY period
+"""
+
+MONTHLY_AVG_LINES_BY_YEAR_MONTH_SQL = _items_lines_sql("year_month") + """
+SELECT period, CAST(avg(n_lines) AS DOUBLE) AS avg_lines FROM hp GROUP BY period
+"""
+
+MONTHLY_AVG_TRIPS_BY_YEAR_MONTH_SQL = CURRENT_TRIPS_CTE + _trips_sql("year_month") + """
+SELECT period, avg_trips FROM atr
+"""
+
+MONTHLY_ITEMS_VS_TRIPS_BY_YEAR_MONTH_SQL = items_vs_trips_sql("year_month") + """
+SELECT period, avg_items, avg_lines, avg_trips FROM mv
+"""

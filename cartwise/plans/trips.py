@@ -114,3 +114,11 @@ SELECT tc_retailer_code, CAST(year(trip_date) * 100 + month(trip_date) AS INT) A
        CAST(sum(tc_total_spent) AS DECIMAL(22,2)) AS spend
 FROM ct WHERE trip_date IS NOT NULL GROUP BY ALL
 """
+
+PAID_TRIP_CALENDAR_SQL = CURRENT_TRIPS_CTE + """
+SELECT tc_id, hh_id, trip_date, CAST(year(trip_date) AS INT) AS year,
+       CAST(month(trip_date) AS INT) AS month,
+       CAST(year(trip_date) * 100 + month(trip_date) AS INT) AS year_month,
+       tc_retailer_code, tc_total_spent
+FROM ct WHERE tc_total_spent IS NOT NULL AND tc_total_spent <> 0
+"""

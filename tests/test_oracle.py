@@ -100,6 +100,30 @@ CASES = {
 }
 
 
+def _with(job, **params):
+    def run(spark, panel_dir):
+        return job(spark, panel_dir, **params)
+
+    return run
+
+
+# Non-default parameters.
+CASES.update({
+    "trip_calendar_paid_only": (_with(jobs.trip_calendar, paid_only=True), trips.PAID_TRIP_CALENDAR_SQL),
+    "promoted_purchase_count_with_deals": (
+        _with(jobs.promoted_purchase_count, include_deals=True), census.PROMOTED_OR_DEAL_PURCHASE_COUNT_SQL),
+    "regular_shoppers_full": (_with(jobs.regular_shoppers, coverage="full"), cadence.REGULAR_SHOPPERS_FULL_SQL),
+    "monthly_avg_items_by_year_month": (
+        _with(jobs.monthly_avg_items, grain="year_month"), monthly.MONTHLY_AVG_ITEMS_BY_YEAR_MONTH_SQL),
+    "monthly_avg_lines_by_year_month": (
+        _with(jobs.monthly_avg_lines, grain="year_month"), monthly.MONTHLY_AVG_LINES_BY_YEAR_MONTH_SQL),
+    "monthly_avg_trips_by_year_month": (
+        _with(jobs.monthly_avg_trips, grain="year_month"), monthly.MONTHLY_AVG_TRIPS_BY_YEAR_MONTH_SQL),
+    "monthly_items_vs_trips_by_year_month": (
+        _with(jobs.monthly_items_vs_trips, grain="year_month"), monthly.MONTHLY_ITEMS_VS_TRIPS_BY_YEAR_MONTH_SQL),
+})
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql_medium(spark, medium_panel, name):
     job, sql = CASES[name]
