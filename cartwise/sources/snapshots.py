@@ -79,3 +79,9 @@ def write_snapshot(df: DataFrame, table_dir: str, batch_id: int, cluster_by: str
     path = snapshot_path(table_dir, batch_id)
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def snapshot_file_count(spark: SparkSession, table_dir: str, batch_id: int) -> int:
+    """Number of data files in a snapshot (used to decide when to re-cluster)."""
+    fs, root = _fs_path(spark, snapshot_path(table_dir, batch_id))
+    return sum(1 for st in fs.listStatus(root) if st.getPath().getName().endswith(".parquet"))

@@ -24,7 +24,7 @@ from cartwise.functions import parse_trip_date
 from cartwise.operators import latest_per_key
 from cartwise.plans.trips import CURRENT_ORDER, TRIP_COLUMNS
 from cartwise.sources.snapshots import committed_batches as _committed
-from cartwise.sources.snapshots import latest_batch, read_snapshot, write_snapshot
+from cartwise.sources.snapshots import latest_batch, read_snapshot, snapshot_file_count, write_snapshot
 
 CURRENT_COLUMNS = [
     "tc_id",
@@ -70,12 +70,29 @@ def merge_deliveries(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
     )
 
 
+# Touched trip ids are broadcast (to filter the stored table without a
+# shuffle) only up to this many; larger batches re-cluster the whole table.
+MAX_BROADCAST_IDS = 5_000_000
+# Changed rows per output file of an incremental merge.
+ROWS_PER_CHANGED_FILE = 500_000
+
+
+def _clustered(df: DataFrame, n: int) -> DataFrame:
+    return df.repartition(n, "hh_id").sortWithinPartitions("hh_id", "trip_date", "tc_id")
+
+
 def apply_trip_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int) -> BatchResult:
     """Merge one batch of deliveries into the table at ``table_dir`` as snapshot ``batch_id``.
 
     Only the trips named in the batch can change, so the merge reads the
     stored rows of those trips (a semi-join on ``tc_id``) and carries the
-    other rows over unchanged.
+    other rows over unchanged.  When the batch's trip ids are few enough to
+    broadcast (checked by counting them), the unchanged rows are filtered
+    straight from the stored files, keeping their household clustering, and
+    only the changed rows are shuffled; the two parts are written by one job,
+    so the snapshot is committed whole or not at all.  Large batches, and
+    tables whose file count has grown past twice the shuffle partitions,
+    are re-clustered in full.
     """
     touched = batch.select("tc_id").distinct()
     prev_id = latest_batch(spark, table_dir, before=batch_id)
@@ -85,13 +102,25 @@ def apply_trip_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batc
         # Already committed (a rerun after a stop): report it without applying it again.
         current = read_snapshot(spark, table_dir, batch_id if batch_id in _committed(spark, table_dir) else done)
         return BatchResult(batch_id, False, previous, current, touched)
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if previous is None:
-        merged = merge_deliveries(None, batch)
+        out = _clustered(merge_deliveries(None, batch), n_partitions)
     else:
-        affected = previous.join(touched, "tc_id", "left_semi")
-        untouched = previous.join(touched, "tc_id", "left_anti")
-        merged = untouched.select(*CURRENT_COLUMNS).unionByName(merge_deliveries(affected, batch))
-    current = write_snapshot(merged, table_dir, batch_id, cluster_by="hh_id", sort_by=["trip_date", "tc_id"])
+        n_touched = touched.count()
+        incremental = (
+            n_touched <= MAX_BROADCAST_IDS
+            and snapshot_file_count(spark, table_dir, prev_id) <= 2 * n_partitions
+        )
+        ids = F.broadcast(touched) if incremental else touched
+        affected = previous.join(ids, "tc_id", "left_semi")
+        untouched = previous.join(ids, "tc_id", "left_anti").select(*CURRENT_COLUMNS)
+        changed = merge_deliveries(affected, batch)
+        if incremental:
+            n_changed = max(1, min(n_partitions, -(-n_touched // ROWS_PER_CHANGED_FILE)))
+            out = untouched.unionByName(_clustered(changed, n_changed))
+        else:
+            out = _clustered(untouched.unionByName(changed), n_partitions)
+    current = write_snapshot(out, table_dir, batch_id)
     return BatchResult(batch_id, True, previous, current, touched)
 
 
