@@ -87,14 +87,16 @@ def test_merging_deliveries_in_batches_equals_one_pass(spark):
     assert set(TRIP_COLUMNS) <= set(one_pass.columns)
 
 
-def test_lower_percentiles_match_brute_force(spark):
+@pytest.mark.parametrize("n_partitions", [1, 4, 16])
+def test_lower_percentiles_match_brute_force(spark, n_partitions):
     rng = random.Random(9)
-    data = [(rng.choice("ab"), rng.randint(0, 30)) for _ in range(257)] + [("c", 5)]
+    # Group "a" is large and spread over many partitions; "c" has a single value.
+    data = [(rng.choice("aaab"), rng.randint(0, 300)) for _ in range(2000)] + [("c", 5), ("b", None)]
     df = spark.createDataFrame(data, "g string, v long")
     got = {r.g: (r.p25, r.p50, r.p75) for r in lower_percentiles(df, ["g"], "v", {
-        "p25": 0.25, "p50": 0.5, "p75": 0.75}).collect()}
+        "p25": 0.25, "p50": 0.5, "p75": 0.75}, n_partitions=n_partitions).collect()}
     for g in "abc":
-        values = sorted(v for k, v in data if k == g)
+        values = sorted(v for k, v in data if k == g and v is not None)
         n = len(values)
         expect = tuple(values[math.ceil(p * n) - 1] for p in (0.25, 0.5, 0.75))
         assert got[g] == expect
