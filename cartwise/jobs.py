@@ -377,9 +377,7 @@ def income_band_profile(spark: SparkSession, panel_dir: str) -> DataFrame:
 
 def trip_quality_report(spark: SparkSession, panel_dir: str) -> DataFrame:
     """Counts of trip delivery defects."""
-    trips = read_table(spark, panel_dir, "trips")
-    return quality.trip_quality_report(trips, read_table(spark, panel_dir, "households"),
-                                       trip_plans.current_trips(trips))
+    return quality.trip_quality_report(read_table(spark, panel_dir, "trips"), read_table(spark, panel_dir, "households"))
 
 
 def purchase_quality_report(spark: SparkSession, panel_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Data-quality reports on delivered trips and purchase lines.
 
-Each report counts every kind of defect in one pass over its table (a
-single aggregate of conditional counts) and always returns every issue,
-with 0 where none occurs, so loads can be compared over time.  Checks that
-need another table (unknown households, orphan lines, unknown products)
-first count rows per key and anti-join those counts with the other table's
-keys, so no join moves individual rows.
+Each report always returns every issue, with 0 where none occurs, so loads
+can be compared over time.  The table is collapsed once to its distinct
+rows, each with the number of copies delivered (combined on the map side,
+so a row sent very many times shrinks before the shuffle), and the row
+counts, exact copies and per-row defects are all sums of copies over that
+one result.  Checks that need another table (unknown households, orphan
+lines, unknown products) count rows per key from a scan of the key column
+alone and anti-join those counts with the other table's keys, so no join
+moves individual rows.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.plans.trips import CURRENT_TRIPS_CTE
+from cartwise.plans.trips import CURRENT_TRIPS_CTE, current_trips
 
 TRIP_ISSUES = [
     "repeated_delivery",
@@ -43,6 +46,11 @@ def _stack(one_row: DataFrame, names: list[str]) -> DataFrame:
     return one_row.select(F.explode(F.array(*pairs)).alias("r")).select("r.issue", "r.n_rows")
 
 
+def _with_copies(df: DataFrame) -> DataFrame:
+    """Distinct rows of ``df`` with ``_copies``, how many times each occurs."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
 def _count_absent(df: DataFrame, key: str, known: DataFrame, name: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is absent from ``known`` (NULL keys excluded).
 
@@ -54,14 +62,16 @@ def _count_absent(df: DataFrame, key: str, known: DataFrame, name: str) -> DataF
     return absent.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias(name))
 
 
-def trip_quality_report(trips: DataFrame, households: DataFrame, current: DataFrame) -> DataFrame:
+def trip_quality_report(trips: DataFrame, households: DataFrame) -> DataFrame:
     """Counts of the nine trip defects (two over stored rows, seven over current trips)."""
-    stored = trips.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct("tc_id").alias("_ids"),
+    copies = _with_copies(trips)
+    stored = copies.agg(
+        F.sum("_copies").alias("_rows"),
+        F.count(F.lit(1)).alias("_distinct"),
     )
-    distinct_rows = trips.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
+    current = current_trips(copies, copies="_copies")
     c = current.agg(
+        F.count(F.lit(1)).alias("_ids"),
         F.count_if(F.col("tc_date").isNotNull() & F.col("trip_date").isNull()).alias("bad_date"),
         F.count_if(F.col("tc_date").isNull()).alias("null_date"),
         F.count_if(F.col("hh_id").isNull()).alias("null_household"),
@@ -70,7 +80,7 @@ def trip_quality_report(trips: DataFrame, households: DataFrame, current: DataFr
         F.count_if(F.col("tc_retailer_code_store_code") == 0).alias("unknown_store"),
     )
     unknown = _count_absent(current, "hh_id", households, "unknown_household")
-    one = stored.crossJoin(distinct_rows).crossJoin(c).crossJoin(unknown).select(
+    one = stored.crossJoin(c).crossJoin(unknown).select(
         (F.col("_rows") - F.col("_ids")).alias("repeated_delivery"),
         (F.col("_rows") - F.col("_distinct")).alias("exact_copy"),
         *TRIP_ISSUES[2:],
@@ -80,18 +90,23 @@ def trip_quality_report(trips: DataFrame, households: DataFrame, current: DataFr
 
 def purchase_quality_report(purchases: DataFrame, trips: DataFrame, products: DataFrame) -> DataFrame:
     """Counts of the six purchase-line defects over stored lines."""
+    copies = _with_copies(purchases)
     price = F.col("total_price_paid_at_tc_prod_id")
-    c = purchases.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_if(price.isNull()).alias("null_price"),
-        F.count_if(F.col("quantity_at_tc_prod_id") <= 0).alias("nonpositive_quantity"),
-        F.count_if(price.isNotNull() & (F.col("coupon_value_at_tc_prod_id") > price)).alias("coupon_over_price"),
+
+    def lines_where(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("_copies"))), F.lit(0))
+
+    c = copies.agg(
+        F.sum("_copies").alias("_rows"),
+        F.count(F.lit(1)).alias("_distinct"),
+        lines_where(price.isNull()).alias("null_price"),
+        lines_where(F.col("quantity_at_tc_prod_id") <= 0).alias("nonpositive_quantity"),
+        lines_where(price.isNotNull() & (F.col("coupon_value_at_tc_prod_id") > price)).alias("coupon_over_price"),
     )
     orphan = _count_absent(purchases, "tc_id", trips, "orphan_line")
     unknown = _count_absent(purchases, "prod_id", products, "unknown_product")
-    distinct_rows = purchases.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
     one = (
-        c.crossJoin(orphan).crossJoin(unknown).crossJoin(distinct_rows)
+        c.crossJoin(orphan).crossJoin(unknown)
         .withColumn("repeated_line", F.col("_rows") - F.col("_distinct"))
     )
     return _stack(one, PURCHASE_ISSUES)

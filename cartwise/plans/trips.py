@@ -28,9 +28,15 @@ TRIP_COLUMNS = [
 ]
 
 
-def current_trips(trips: DataFrame) -> DataFrame:
-    """One row per distinct ``tc_id``: its current delivery plus ``trip_date`` and ``n_versions``."""
-    latest = latest_per_key(trips.select(*TRIP_COLUMNS), "tc_id", CURRENT_ORDER, count_as="n_versions")
+def current_trips(trips: DataFrame, copies: str | None = None) -> DataFrame:
+    """One row per distinct ``tc_id``: its current delivery plus ``trip_date`` and ``n_versions``.
+
+    With ``copies``, ``trips`` holds already de-duplicated rows and that
+    column says how often each was delivered, so ``n_versions`` still counts
+    every delivery.
+    """
+    columns = TRIP_COLUMNS + ([copies] if copies else [])
+    latest = latest_per_key(trips.select(*columns), "tc_id", CURRENT_ORDER, count_as="n_versions", weight=copies)
     return latest.select(
         "tc_id",
         "hh_id",

@@ -22,7 +22,7 @@ from cartwise.operators import (
     with_previous_skew_safe,
     with_previous_split,
 )
-from cartwise.plans.trips import TRIP_COLUMNS
+from cartwise.plans.trips import TRIP_COLUMNS, current_trips
 from cartwise.sources.schemas import TRIPS
 from cartwise.streaming.current_table import merge_deliveries
 
@@ -87,6 +87,30 @@ def test_merging_deliveries_in_batches_equals_one_pass(spark):
     assert set(TRIP_COLUMNS) <= set(one_pass.columns)
 
 
+def test_current_trips_from_counted_copies_equal_current_trips_from_rows(spark):
+    rng = random.Random(11)
+    rows = []
+    for _ in range(300):
+        row = (
+            rng.randint(1, 60),
+            rng.choice([1, 2, None]),
+            rng.choice(["2004-3-7", "2004-13-40", None]),
+            rng.randint(1, 4),
+            rng.choice([0, 7]),
+            rng.choice([None, D("0.00"), D("12.50")]),
+            dt.datetime(2004, 1, 1) + dt.timedelta(days=rng.randint(0, 2)),
+        )
+        # Exact copies of a row, some delivered many times.
+        rows.extend([row] * rng.choice([1, 1, 2, 5]))
+    trips = spark.createDataFrame(rows, TRIPS)
+    counted = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies"))
+    assert counted.count() < trips.count()
+    from_rows = current_trips(trips)
+    from_copies = current_trips(counted, copies="copies")
+    assert from_copies.columns == from_rows.columns
+    assert sorted(from_copies.collect()) == sorted(from_rows.collect())
+
+
 @pytest.mark.parametrize("n_partitions", [1, 4, 16])
 def test_lower_percentiles_match_brute_force(spark, n_partitions):
     rng = random.Random(9)
