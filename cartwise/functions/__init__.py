@@ -5,9 +5,11 @@ from cartwise.functions.dates import (
     month_index,
     parse_trip_date,
     period,
+    quarter_index,
     utc_date,
     year_month,
     year_month_index,
+    year_quarter,
 )
 from cartwise.functions.numeric import (
     pct,
@@ -35,6 +37,7 @@ __all__ = [
     "pct",
     "pearson_r",
     "period",
+    "quarter_index",
     "rounded_money_ratio",
     "rounded_ratio_units",
     "share_thousandths",
@@ -42,4 +45,5 @@ __all__ = [
     "utc_date",
     "year_month",
     "year_month_index",
+    "year_quarter",
 ]

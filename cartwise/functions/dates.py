@@ -39,6 +39,18 @@ def month_index(date: str | Column) -> Column:
     return F.year(d) * 12 + F.month(d)
 
 
+def quarter_index(date: str | Column) -> Column:
+    """Calendar quarters since year 0 (``year * 4 + quarter - 1``), so quarter distances are differences."""
+    d = _col(date)
+    return (F.year(d) * 4 + F.quarter(d) - 1).cast("int")
+
+
+def year_quarter(index: str | Column) -> Column:
+    """``YYYYQ`` integer key of a quarter index (20043 is the third quarter of 2004)."""
+    i = _col(index)
+    return (F.floor(i / 4) * 10 + i % 4 + 1).cast("int")
+
+
 def year_month_index(ym: str | Column) -> Column:
     """Month index of a ``YYYYMM`` key."""
     k = _col(ym)

@@ -393,6 +393,11 @@ def household_shopping_profile(spark: SparkSession, panel_dir: str) -> DataFrame
     return profiles.household_shopping_profile(read_table(spark, panel_dir, "purchases"), _current(spark, panel_dir))
 
 
+def loyalist_retention_by_quarter(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Single-retailer loyalists per retailer and quarter: retained, new and lost."""
+    return loyalty.loyalist_retention_by_quarter(_current(spark, panel_dir))
+
+
 def household_retailer_tenure(spark: SparkSession, panel_dir: str) -> DataFrame:
     """How long each household stays with each retailer."""
     return profiles.household_retailer_tenure(_current(spark, panel_dir))

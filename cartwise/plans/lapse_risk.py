@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.functions import quarter_index
 from cartwise.plans.cadence import regular_shoppers, trip_gaps
 from cartwise.plans.trips import paid_trips
 from cartwise.sources.sinks import reliable_checkpoint
@@ -28,20 +29,16 @@ FEATURES = ["days_since_last_trip", "trips_in_quarter", "log_spend_in_quarter",
             "max_gap_to_date", "n_retailers_in_quarter"]
 
 
-def _quarter(date_col: str):
-    return (F.year(date_col) * 4 + F.quarter(date_col) - 1).cast("int")
-
-
 def quarter_features(current: DataFrame, days: int = 90) -> DataFrame:
     """One row per household and quarter with a paid trip: features and the next-quarter label."""
-    paid = paid_trips(current).withColumn("q", _quarter("trip_date"))
+    paid = paid_trips(current).withColumn("q", quarter_index("trip_date"))
     per_q = paid.groupBy("hh_id", "q").agg(
         F.count(F.lit(1)).alias("trips_in_quarter"),
         F.log1p(F.greatest(F.sum("tc_total_spent").cast("double"), F.lit(0.0))).alias("log_spend_in_quarter"),
         F.max("trip_date").alias("_last"),
         F.count_distinct("tc_retailer_code").alias("n_retailers_in_quarter"),
     )
-    gaps = trip_gaps(current).withColumn("q", _quarter("trip_date"))
+    gaps = trip_gaps(current).withColumn("q", quarter_index("trip_date"))
     gap_q = gaps.groupBy("hh_id", "q").agg(
         F.sum("gap_days").alias("_gsum"), F.count(F.lit(1)).alias("_gn"), F.max("gap_days").alias("_gmax"),
         F.count_if(F.col("gap_days") > days).alias("_lapses"),

@@ -17,7 +17,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.functions import month_index, normalized_state, pct, share_thousandths, thousandths_to_pct, year_month
+from cartwise.functions import (
+    month_index,
+    normalized_state,
+    pct,
+    quarter_index,
+    share_thousandths,
+    thousandths_to_pct,
+    year_month,
+    year_quarter,
+)
 from cartwise.operators import top_k_per_group
 from cartwise.plans.cadence import REGULAR_TRIPS_CTE
 from cartwise.plans.trips import CURRENT_TRIPS_CTE, dated_trips
@@ -200,6 +209,74 @@ def retailer_churn_by_month(current: DataFrame, quiet_months: int = 3) -> DataFr
     return per.withColumn("net", (F.col("n_joined") - F.col("n_left")).cast("long"))
 
 
+def quarterly_loyalists(current: DataFrame, min_trips: int = 3, threshold: float = 80) -> DataFrame:
+    """(household, retailer, quarter) where one retailer held the household's spend that quarter.
+
+    Over dated current trips of known households: the retailer's share of the
+    household's receipt spend in the calendar quarter, rounded to three
+    decimals like the wallet shares, is at least ``threshold`` percent, and
+    the household made at least ``min_trips`` trips that quarter (one or two
+    trips are trivially concentrated).  Spend is summed per (household,
+    quarter, retailer) before the shuffle; the quarter total is a window per
+    (household, quarter), which sees one row per retailer.  ``q`` is the
+    quarter index (see :func:`cartwise.functions.quarter_index`).
+    """
+    per = dated_trips(current).groupBy("hh_id", quarter_index("trip_date").alias("q"), "tc_retailer_code").agg(
+        F.sum("tc_total_spent").cast("decimal(22,2)").alias("spend"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    household_quarter = Window.partitionBy("hh_id", "q")
+    totals = per.withColumns({"_total": F.sum("spend").over(household_quarter),
+                              "_trips": F.sum("_n").over(household_quarter)})
+    loyal = (share_thousandths("spend", "_total") >= F.lit(threshold * 10)) & (F.col("_trips") >= min_trips)
+    return totals.where(loyal).select("hh_id", "tc_retailer_code", "q")
+
+
+def loyalist_retention_by_quarter(current: DataFrame, min_trips: int = 3, threshold: float = 80) -> DataFrame:
+    """Single-retailer loyalists per retailer and quarter, and how many stay loyal.
+
+    A loyalist is a household whose spend in the quarter went at least
+    ``threshold`` percent to one retailer (see :func:`quarterly_loyalists`).
+    Per retailer and quarter (``year_quarter`` as ``YYYYQ``): ``n_loyalists``;
+    ``n_retained``, those also loyal to it the quarter before; ``n_new``, the
+    rest; ``n_lost``, the previous quarter's loyalists of the retailer that are
+    not its loyalists now; ``retention_pct``, retained out of the previous
+    quarter's loyalists.  The panel's first quarter has no earlier quarter,
+    so all its loyalists are new.  Quarters after the last dated trip are not
+    reported.  Instead of a self-join, each loyalist row yields itself and a
+    copy shifted one quarter forward (one pass over the loyalists), and the
+    two flags are combined per (household, retailer, quarter): at most two
+    rows meet per key, so no key is skewed.
+    """
+    loyal = quarterly_loyalists(current, min_trips, threshold)
+    keys = ["hh_id", "tc_retailer_code", "q"]
+    as_is = F.struct(F.col("q").alias("q"), F.lit(1).alias("_now"), F.lit(0).alias("_before"))
+    shifted = F.struct((F.col("q") + 1).alias("q"), F.lit(0).alias("_now"), F.lit(1).alias("_before"))
+    flags = loyal.select("hh_id", "tc_retailer_code", F.explode(F.array(as_is, shifted)).alias("_f")).select(
+        "hh_id", "tc_retailer_code", "_f.*"
+    )
+    per_key = flags.groupBy(*keys).agg(F.max("_now").alias("_now"), F.max("_before").alias("_before"))
+    # A single row: the last quarter with a dated trip.
+    last = dated_trips(current).agg(F.max(quarter_index("trip_date")).alias("_last"))
+    within = per_key.crossJoin(F.broadcast(last)).where(F.col("q") <= F.col("_last"))
+    now, before = F.col("_now") == 1, F.col("_before") == 1
+    per = within.groupBy("tc_retailer_code", "q").agg(
+        F.count_if(now).cast("long").alias("n_loyalists"),
+        F.count_if(now & before).cast("long").alias("n_retained"),
+        F.count_if(now & ~before).cast("long").alias("n_new"),
+        F.count_if(before & ~now).cast("long").alias("n_lost"),
+    )
+    return per.select(
+        "tc_retailer_code",
+        year_quarter("q").alias("year_quarter"),
+        "n_loyalists",
+        "n_retained",
+        "n_new",
+        "n_lost",
+        pct("n_retained", F.col("n_retained") + F.col("n_lost")).alias("retention_pct"),
+    )
+
+
 # DuckDB: wallet shares of regular shoppers (``ws``) with exact thousandths (``share_k``).
 WALLET_CTE = REGULAR_TRIPS_CTE + """,
 pr AS (SELECT hh_id, tc_retailer_code, CAST(sum(tc_total_spent) AS DECIMAL(22,2)) AS spend FROM rt GROUP BY ALL),
@@ -304,3 +381,31 @@ SELECT tc_retailer_code, year_month, CAST(count(*) AS BIGINT) AS n_active,
        CAST(count(*) FILTER (WHERE joined) - count(*) FILTER (WHERE left_) AS BIGINT) AS net
 FROM fl GROUP BY tc_retailer_code, year_month
 """
+
+LOYALIST_RETENTION_BY_QUARTER_SQL = CURRENT_TRIPS_CTE + """,
+pq AS (SELECT hh_id, year(trip_date) * 4 + quarter(trip_date) - 1 AS q, tc_retailer_code,
+              CAST(sum(tc_total_spent) AS DECIMAL(22,2)) AS spend, count(*) AS n
+       FROM dt GROUP BY ALL),
+tot AS (SELECT *, sum(spend) OVER w AS total, sum(n) OVER w AS trips
+        FROM pq WINDOW w AS (PARTITION BY hh_id, q)),
+loyal AS (SELECT hh_id, tc_retailer_code, q FROM tot
+          WHERE trips >= 3 AND total IS NOT NULL AND total <> 0 AND spend IS NOT NULL
+            AND (CASE WHEN (spend < 0) <> (total < 0) THEN -1 ELSE 1 END)
+                * ((CAST(abs(spend) * 100 AS HUGEINT) * 2000 + CAST(abs(total) * 100 AS HUGEINT))
+                   // (CAST(abs(total) * 100 AS HUGEINT) * 2)) >= 800),
+pairs AS (SELECT coalesce(a.tc_retailer_code, b.tc_retailer_code) AS tc_retailer_code,
+                 coalesce(a.q, b.q + 1) AS q, a.hh_id IS NOT NULL AS now_, b.hh_id IS NOT NULL AS before_
+          FROM loyal a FULL OUTER JOIN loyal b
+            ON a.hh_id = b.hh_id AND a.tc_retailer_code = b.tc_retailer_code AND a.q = b.q + 1),
+kept AS (SELECT * FROM pairs WHERE q <= (SELECT max(year(trip_date) * 4 + quarter(trip_date) - 1) FROM dt)),
+agg AS (SELECT tc_retailer_code, q, count(*) FILTER (WHERE now_) AS n_loyalists,
+               count(*) FILTER (WHERE now_ AND before_) AS n_retained,
+               count(*) FILTER (WHERE now_ AND NOT before_) AS n_new,
+               count(*) FILTER (WHERE before_ AND NOT now_) AS n_lost
+        FROM kept GROUP BY ALL)
+SELECT tc_retailer_code, CAST(floor(q / 4) * 10 + q % 4 + 1 AS INT) AS year_quarter,
+       CAST(n_loyalists AS BIGINT) AS n_loyalists, CAST(n_retained AS BIGINT) AS n_retained,
+       CAST(n_new AS BIGINT) AS n_new, CAST(n_lost AS BIGINT) AS n_lost,
+       100.0 * n_retained / nullif(n_retained + n_lost, 0) AS retention_pct
+FROM agg
+"""

@@ -192,3 +192,31 @@ def test_row_at_rank_returns_lower_median_row(spark):
     row = row_at_rank(df, ["v", "id"], 3).collect()
     assert [(r.id, r.v, r.row_number) for r in row] == [(2, 3.0, 3)]
     assert row_at_rank(df, ["v", "id"], 7).count() == 0
+
+
+def test_loyalist_retention_counts_kept_switched_and_thin_quarters(spark):
+    from cartwise.plans.loyalty import loyalist_retention_by_quarter
+
+    # Made-up trips: (tc_id, hh_id, date, retailer, spend).
+    trips = [
+        # Household 1 keeps retailer 10 in the first two quarters of 2004.
+        (1, 1, "2004-01-05", 10, "30.00"), (2, 1, "2004-02-05", 10, "30.00"), (3, 1, "2004-03-05", 10, "30.00"),
+        (4, 1, "2004-04-05", 10, "30.00"), (5, 1, "2004-05-05", 10, "30.00"), (6, 1, "2004-06-05", 20, "5.00"),
+        # Household 2 is loyal to 10, then switches to 20.
+        (7, 2, "2004-01-07", 10, "50.00"), (8, 2, "2004-02-07", 10, "50.00"), (9, 2, "2004-03-07", 10, "50.00"),
+        (10, 2, "2004-04-07", 20, "50.00"), (11, 2, "2004-05-07", 20, "50.00"), (12, 2, "2004-06-07", 20, None),
+        # Household 3 has too few trips in a quarter to count; its undated trip is ignored.
+        (13, 3, "2004-01-09", 10, "99.00"), (14, 3, "2004-02-09", 10, "99.00"), (15, 3, "2004-13-01", 10, "1.00"),
+    ]
+    loaded = dt.datetime(2004, 7, 1)
+    rows = [(tc, hh, day, r, 1, None if s is None else D(s), loaded) for tc, hh, day, r, s in trips]
+    current = current_trips(spark.createDataFrame(rows, TRIPS))
+    got = {
+        (r.tc_retailer_code, r.year_quarter): (r.n_loyalists, r.n_retained, r.n_new, r.n_lost, r.retention_pct)
+        for r in loyalist_retention_by_quarter(current).collect()
+    }
+    assert got == {
+        (10, 20041): (2, 0, 2, 0, None),
+        (10, 20042): (1, 1, 0, 1, 50.0),
+        (20, 20042): (1, 0, 1, 0, None),
+    }
