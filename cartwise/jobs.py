@@ -398,6 +398,14 @@ def loyalist_retention_by_quarter(spark: SparkSession, panel_dir: str) -> DataFr
     return loyalty.loyalist_retention_by_quarter(_current(spark, panel_dir))
 
 
+def cohort_promotion_use(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Coupon and deal use of each loyalist cohort beside all regular shoppers."""
+    regular_trips = cadence.regular_shopper_trips(_current(spark, panel_dir))
+    return loyalty.cohort_promotion_use(
+        loyalty.wallet_shares(regular_trips), regular_trips, read_table(spark, panel_dir, "purchases")
+    )
+
+
 def household_retailer_tenure(spark: SparkSession, panel_dir: str) -> DataFrame:
     """How long each household stays with each retailer."""
     return profiles.household_retailer_tenure(_current(spark, panel_dir))

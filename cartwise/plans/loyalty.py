@@ -277,6 +277,60 @@ def loyalist_retention_by_quarter(current: DataFrame, min_trips: int = 3, thresh
     )
 
 
+def cohort_promotion_use(shares: DataFrame, regular_trips: DataFrame, purchases: DataFrame) -> DataFrame:
+    """How much of each cohort's buying is on promotion, beside all regular shoppers.
+
+    One row per cohort: ``single`` and ``two`` (the loyalist cohorts of
+    :func:`cohorts`) and ``regular`` (every regular shopper, the baseline),
+    always all three.  Over the purchase lines of the cohort's trips:
+    lines, lines with a non-zero coupon, lines on a deal, their percentages
+    of all lines, receipt spend, coupon value and the coupon value as a
+    percentage of spend.  Whether loyal households buy on promotion more or
+    less than the rest tells whether their loyalty is bought with discounts.
+    Lines are summed per trip before they meet the trips, and trips per
+    household before they meet the cohorts, so each join moves one row per
+    trip or household.
+    """
+    coupon = F.coalesce(F.col("coupon_value_at_tc_prod_id") != 0, F.lit(False))
+    deal = F.coalesce(F.col("deal_flag_at_tc_prod_id") == 1, F.lit(False))
+    per_trip = purchases.groupBy("tc_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(coupon).alias("n_coupon_lines"),
+        F.count_if(deal).alias("n_deal_lines"),
+        F.sum("total_price_paid_at_tc_prod_id").alias("spend"),
+        F.sum("coupon_value_at_tc_prod_id").alias("coupon_value"),
+    )
+    measures = ["n_lines", "n_coupon_lines", "n_deal_lines", "spend", "coupon_value"]
+    per_household = (
+        regular_trips.select("tc_id", "hh_id").join(per_trip, "tc_id")
+        .groupBy("hh_id").agg(*[F.sum(m).alias(m) for m in measures])
+    )
+    regular = regular_trips.select(F.lit("regular").alias("cohort"), "hh_id").distinct()
+    members = cohorts(shares).unionByName(regular)
+    labels = F.broadcast(
+        # Always three rows, one per cohort, even when a cohort is empty.
+        shares.sparkSession.createDataFrame([("single",), ("two",), ("regular",)], "cohort string")
+    )
+    per_cohort = members.join(per_household, "hh_id", "left").groupBy("cohort").agg(
+        F.count(F.lit(1)).alias("n_households"), *[F.sum(m).alias(m) for m in measures]
+    )
+    out = labels.join(per_cohort, "cohort", "left")
+    lines = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["n_households", *measures[:3]]]
+    return out.select("cohort", *lines, F.col("spend").cast("decimal(22,2)"),
+                      F.col("coupon_value").cast("decimal(22,2)")).select(
+        "cohort",
+        "n_households",
+        "n_lines",
+        "n_coupon_lines",
+        "n_deal_lines",
+        pct("n_coupon_lines", "n_lines").alias("pct_coupon_lines"),
+        pct("n_deal_lines", "n_lines").alias("pct_deal_lines"),
+        "spend",
+        "coupon_value",
+        pct("coupon_value", "spend").alias("pct_coupon_value"),
+    )
+
+
 # DuckDB: wallet shares of regular shoppers (``ws``) with exact thousandths (``share_k``).
 WALLET_CTE = REGULAR_TRIPS_CTE + """,
 pr AS (SELECT hh_id, tc_retailer_code, CAST(sum(tc_total_spent) AS DECIMAL(22,2)) AS spend FROM rt GROUP BY ALL),
@@ -409,3 +463,27 @@ SELECT tc_retailer_code, CAST(floor(q / 4) * 10 + q % 4 + 1 AS INT) AS year_quar
        100.0 * n_retained / nullif(n_retained + n_lost, 0) AS retention_pct
 FROM agg
 """
+
+COHORT_PROMOTION_USE_SQL = WALLET_CTE + """,
+pl AS (SELECT tc_id, count(*) AS n_lines,
+              count(*) FILTER (WHERE coupon_value_at_tc_prod_id <> 0) AS n_coupon_lines,
+              count(*) FILTER (WHERE deal_flag_at_tc_prod_id = 1) AS n_deal_lines,
+              sum(total_price_paid_at_tc_prod_id) AS spend, sum(coupon_value_at_tc_prod_id) AS coupon_value
+       FROM purchases GROUP BY tc_id),
+ph AS (SELECT rt.hh_id, sum(n_lines) AS n_lines, sum(n_coupon_lines) AS n_coupon_lines,
+              sum(n_deal_lines) AS n_deal_lines, sum(spend) AS spend, sum(coupon_value) AS coupon_value
+       FROM rt JOIN pl ON pl.tc_id = rt.tc_id GROUP BY rt.hh_id),
+mem AS (SELECT cohort, hh_id FROM members UNION ALL SELECT DISTINCT 'regular', hh_id FROM rt),
+agg AS (SELECT c.cohort, count(m.hh_id) AS n_households, coalesce(sum(ph.n_lines), 0) AS n_lines,
+               coalesce(sum(ph.n_coupon_lines), 0) AS n_coupon_lines, coalesce(sum(ph.n_deal_lines), 0) AS n_deal_lines,
+               CAST(sum(ph.spend) AS DECIMAL(22,2)) AS spend, CAST(sum(ph.coupon_value) AS DECIMAL(22,2)) AS coupon_value
+        FROM (VALUES ('single'), ('two'), ('regular')) c(cohort)
+        LEFT JOIN mem m ON m.cohort = c.cohort LEFT JOIN ph ON ph.hh_id = m.hh_id
+        GROUP BY c.cohort)
+SELECT cohort, CAST(n_households AS BIGINT) AS n_households, CAST(n_lines AS BIGINT) AS n_lines,
+       CAST(n_coupon_lines AS BIGINT) AS n_coupon_lines, CAST(n_deal_lines AS BIGINT) AS n_deal_lines,
+       100.0 * n_coupon_lines / nullif(n_lines, 0) AS pct_coupon_lines,
+       100.0 * n_deal_lines / nullif(n_lines, 0) AS pct_deal_lines,
+       spend, coupon_value, 100.0 * CAST(coupon_value AS DOUBLE) / nullif(CAST(spend AS DOUBLE), 0) AS pct_coupon_value
+FROM agg
+"""

@@ -81,6 +81,7 @@ CASES = {
     "basket_size_by_retailer": (jobs.basket_size_by_retailer, profiles.BASKET_SIZE_BY_RETAILER_SQL),
     "retailer_churn_by_month": (jobs.retailer_churn_by_month, loyalty.RETAILER_CHURN_BY_MONTH_SQL),
     "loyalist_retention_by_quarter": (jobs.loyalist_retention_by_quarter, loyalty.LOYALIST_RETENTION_BY_QUARTER_SQL),
+    "cohort_promotion_use": (jobs.cohort_promotion_use, loyalty.COHORT_PROMOTION_USE_SQL),
     "private_label_household_share": (
         jobs.private_label_household_share, private_label.PRIVATE_LABEL_HOUSEHOLD_SHARE_SQL),
     "promotion_rate_by_month": (jobs.promotion_rate_by_month, profiles.PROMOTION_RATE_BY_MONTH_SQL),
