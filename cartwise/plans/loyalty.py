@@ -302,7 +302,9 @@ def cohort_promotion_use(shares: DataFrame, regular_trips: DataFrame, purchases:
     )
     measures = ["n_lines", "n_coupon_lines", "n_deal_lines", "spend", "coupon_value"]
     per_household = (
-        regular_trips.select("tc_id", "hh_id").join(per_trip, "tc_id")
+        # A left join keeps the trips side free of inferred filters, so its dedup shuffle is
+        # shared with the other uses of the trips; trips without lines add nothing to the sums.
+        regular_trips.select("tc_id", "hh_id").join(per_trip, "tc_id", "left")
         .groupBy("hh_id").agg(*[F.sum(m).alias(m) for m in measures])
     )
     regular = regular_trips.select(F.lit("regular").alias("cohort"), "hh_id").distinct()

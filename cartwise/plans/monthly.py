@@ -86,11 +86,14 @@ def monthly_avg_gap(current: DataFrame, grain: str = "month") -> DataFrame:
 
 def monthly_items_vs_trips(purchases: DataFrame, current: DataFrame, grain: str = "month") -> DataFrame:
     """Items, lines and trips per household side by side, for periods present in all three."""
-    per = _household_periods(purchases, current, grain)
+    # Trip ids are always present; stating it on both uses of the trips (the join
+    # with the lines infers it anyway) lets them share one dedup shuffle.
+    keyed = current.where(F.col("tc_id").isNotNull())
+    per = _household_periods(purchases, keyed, grain)
     items_lines = per.groupBy("period").agg(
         F.avg("items").cast("double").alias("avg_items"), F.avg("n_lines").cast("double").alias("avg_lines")
     )
-    trips = monthly_avg_trips(current, grain)
+    trips = monthly_avg_trips(keyed, grain)
     return (
         items_lines.where(F.col("period").isNotNull())
         .join(trips, "period")
