@@ -35,28 +35,42 @@ FEATURES = [
 
 
 def household_features(current: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Behaviour features per shopping household (dated current trips)."""
+    """Behaviour features per shopping household (dated current trips).
+
+    Trips are first summed per (household, retailer); the household's trips,
+    spend, items, date span, retailer count and top-retailer share all come
+    from one aggregate over those rows, and its active months from a count of
+    (household, month) groups, so no distinct count expands the trip rows and
+    no window is needed.
+    """
     trips = dated_trips(current)
     items = purchases.groupBy("tc_id").agg(F.sum("quantity_at_tc_prod_id").alias("_items"))
     per_trip = trips.join(items, "tc_id", "left")
-    base = per_trip.groupBy("hh_id").agg(
-        F.count(F.lit(1)).alias("n_trips"),
-        F.count_distinct(year_month("trip_date")).alias("n_months"),
+    by_retailer = per_trip.groupBy("hh_id", "tc_retailer_code").agg(
+        F.count(F.lit(1)).alias("_n"),
         F.min("trip_date").alias("_first"),
         F.max("trip_date").alias("_last"),
-        F.sum("tc_total_spent").alias("_spend"),
-        F.count_distinct("tc_retailer_code").alias("n_retailers"),
+        F.sum("tc_total_spent").alias("_s"),
+        F.sum("_items").alias("_items"),
+    )
+    base = by_retailer.groupBy("hh_id").agg(
+        F.sum("_n").alias("n_trips"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+        F.sum("_s").alias("_spend"),
+        F.count("tc_retailer_code").alias("n_retailers"),
         F.coalesce(F.sum("_items"), F.lit(0)).alias("_items"),
+        F.coalesce(F.try_divide(F.max("_s"), F.sum("_s")).cast("double"), F.lit(1.0)).alias("top_share"),
     )
-    by_retailer = trips.groupBy("hh_id", "tc_retailer_code").agg(F.sum("tc_total_spent").alias("_s"))
-    top = by_retailer.withColumn("_t", F.sum("_s").over(Window.partitionBy("hh_id"))).groupBy("hh_id").agg(
-        F.coalesce(F.try_divide(F.max("_s"), F.max("_t")).cast("double"), F.lit(1.0)).alias("top_share")
+    months = (
+        trips.groupBy("hh_id", year_month("trip_date").alias("_ym")).agg(F.count(F.lit(1)).alias("_c"))
+        .groupBy("hh_id").agg(F.count(F.lit(1)).alias("n_months"))
     )
     gaps = trip_gaps(current).groupBy("hh_id").agg(F.avg("gap_days").alias("avg_gap_days"))
     span_months = (
         (F.year("_last") * 12 + F.month("_last")) - (F.year("_first") * 12 + F.month("_first")) + 1
     )
-    feats = base.join(top, "hh_id", "left").join(gaps, "hh_id", "left")
+    feats = base.join(months, "hh_id").join(gaps, "hh_id", "left")
     return feats.select(
         "hh_id",
         "n_trips",
