@@ -87,20 +87,32 @@ def household_shopping_profile(purchases: DataFrame, current: DataFrame, days: i
 
 
 def retailer_scorecard(current: DataFrame, single_per_retailer: DataFrame) -> DataFrame:
-    """Trips, households, spend, known stores and single-retailer loyalists per retailer."""
+    """Trips, households, spend, known stores and single-retailer loyalists per retailer.
+
+    Trips are summed per (retailer, household) and stores counted per
+    (retailer, store) before the per-retailer totals, so the distinct counts
+    need no expansion of the trip rows and a large retailer combines on the
+    map side.
+    """
     store = F.col("tc_retailer_code_store_code")
-    per = current.groupBy("tc_retailer_code").agg(
-        F.count(F.lit(1)).cast("long").alias("n_trips"),
-        F.count_distinct("hh_id").cast("long").alias("n_households"),
-        F.sum("tc_total_spent").cast("decimal(22,2)").alias("spend"),
-        F.count_distinct(F.when(store != 0, store)).cast("long").alias("n_stores"),
+    per_household = current.groupBy("tc_retailer_code", "hh_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("tc_total_spent").alias("_s")
+    )
+    per = per_household.groupBy("tc_retailer_code").agg(
+        F.sum("_n").cast("long").alias("n_trips"),
+        F.count("hh_id").cast("long").alias("n_households"),
+        F.sum("_s").cast("decimal(22,2)").alias("spend"),
+    )
+    stores = (
+        current.where(store != 0).groupBy("tc_retailer_code", store.alias("_store")).agg(F.count(F.lit(1)).alias("_c"))
+        .groupBy("tc_retailer_code").agg(F.count(F.lit(1)).alias("n_stores"))
     )
-    return per.join(single_per_retailer, "tc_retailer_code", "left").select(
+    return per.join(stores, "tc_retailer_code", "left").join(single_per_retailer, "tc_retailer_code", "left").select(
         "tc_retailer_code",
         "n_trips",
         "n_households",
         "spend",
-        "n_stores",
+        F.coalesce("n_stores", F.lit(0)).cast("long").alias("n_stores"),
         F.coalesce("n_loyalists", F.lit(0)).cast("long").alias("n_single_loyalists"),
     )
 
