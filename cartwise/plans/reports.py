@@ -1,9 +1,9 @@
 """End-to-end studies that write their tables and reports.
 
-Each study first merges the trip deliveries into a current trips table
-written clustered by household (see :mod:`cartwise.streaming.current_table`)
-and then reads that table back, so the deduplication runs once and its
-lineage is cut before the many analyses that share it.  Outputs go to
+Each study first reduces the trip deliveries to a current trips table
+written clustered by household and then reads that table back, so the
+deduplication runs once and its lineage is cut before the many analyses
+that share it.  Outputs go to
 ``<out_dir>/<table>``; rerunning a study replaces what it wrote.  Each
 function returns the study's summary DataFrame.
 """
@@ -16,15 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.plans import cadence, census, income, loyalty, monthly, prices, private_label, profiles
-from cartwise.plans.trips import CURRENT_TRIPS_CTE
+from cartwise.plans.trips import CURRENT_TRIPS_CTE, current_trips
 from cartwise.sources.panel import read_table
-from cartwise.sources.sinks import write_csv, write_table
-from cartwise.streaming.current_table import apply_trip_batch
+from cartwise.sources.sinks import write_csv, write_range_clustered, write_table
 
 
 def merged_current_trips(spark: SparkSession, trips: DataFrame, out_dir: str) -> DataFrame:
-    """Current trips written under ``out_dir/current_trips`` (clustered by household) and read back."""
-    return apply_trip_batch(spark, os.path.join(out_dir, "current_trips"), trips, 0).current
+    """Current trips written under ``out_dir/current_trips`` and read back.
+
+    Rebuilt from all deliveries on every run (the stored table is replaced),
+    so a rerun sees changed input.  Rows are range-clustered on (household,
+    date, trip), so per-household reads prune files and even a household
+    with a large share of the trips is written by several tasks.
+    """
+    return write_range_clustered(current_trips(trips), os.path.join(out_dir, "current_trips"),
+                                 ["hh_id", "trip_date", "tc_id"])
 
 
 def _csv(df: DataFrame, out_dir: str, name: str) -> None:

@@ -44,6 +44,23 @@ def write_clustered(df: DataFrame, path: str, key: str, order: list[str] | None
     return spark.read.parquet(path)
 
 
+def write_range_clustered(df: DataFrame, path: str, keys: list[str], n_files: int | None = None) -> DataFrame:
+    """Store ``df`` sorted on ``keys`` across files, replacing earlier output.
+
+    Rows are range-partitioned on all of ``keys`` (sampled bounds) into
+    ``n_files`` (default: the session's shuffle partition count) and sorted
+    within each file, so each file holds one contiguous slice of the key
+    order and Parquet min/max statistics on the first key prune well.  Unlike
+    :func:`write_clustered`, a first key holding a large share of the rows
+    is split over several files by the following keys instead of landing
+    whole in one task.
+    """
+    spark = df.sparkSession
+    n = n_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Store a small report as CSV with a header, replacing earlier output."""
     df.write.mode("overwrite").option("header", True).csv(path)
