@@ -7,8 +7,8 @@ compete on (``loaded_at``, ``tc_total_spent``, store code), and
 merge is a ``max`` and a sum, applying the deliveries in any batches gives
 the same table as one pass over all of them.
 
-The table is written clustered by ``hh_id`` (hash-partitioned and sorted),
-the key of every household analysis downstream.  Batches are applied
+The table is written clustered by ``hh_id`` (range-partitioned on household,
+date and trip, and sorted), the key of every household analysis downstream.  Batches are applied
 through :mod:`cartwise.sources.snapshots`, so a rerun batch replaces its
 partial output and a committed batch is skipped.
 """
@@ -78,7 +78,10 @@ ROWS_PER_CHANGED_FILE = 500_000
 
 
 def _clustered(df: DataFrame, n: int) -> DataFrame:
-    return df.repartition(n, "hh_id").sortWithinPartitions("hh_id", "trip_date", "tc_id")
+    """``n`` range partitions on (household, date, trip), each sorted: a household's rows are
+    contiguous, and one with a large share of the trips spans several files instead of one task."""
+    keys = ["hh_id", "trip_date", "tc_id"]
+    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
 
 def apply_trip_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int) -> BatchResult:
