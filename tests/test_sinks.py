@@ -1,12 +1,16 @@
-"""Writers: round trips, clustered layout, and partition-wise replacement."""
+"""Writers: round trips, clustered layouts, partition-wise replacement and rebuilt study tables."""
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from cartwise.plans.reports import merged_current_trips
+from cartwise.sources.schemas import TRIPS
 from cartwise.sources.sinks import register_view, write_clustered, write_csv, read_csv, write_range_clustered, write_table
 
 
@@ -61,12 +65,6 @@ def test_csv_round_trip_and_view(spark):
 
 
 def test_report_trips_table_is_rebuilt_when_deliveries_change(spark):
-    import datetime as dt
-    import decimal
-
-    from cartwise.plans.reports import merged_current_trips
-    from cartwise.sources.schemas import TRIPS
-
     out_dir = tempfile.mkdtemp(prefix="cartwise-report-")
     loaded = dt.datetime(2004, 2, 1)
     # Made-up deliveries; the second run adds a correction of trip 1 and a new trip 3.
