@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cartwise.functions import pearson_r, rounded_money_ratio, share_thousandths
+from cartwise.functions import pearson_r, quarter_index, rounded_money_ratio, share_thousandths, year_quarter
 from cartwise.operators import (
     global_row_number,
     latest_per_key,
@@ -219,3 +219,11 @@ def test_loyalist_retention_counts_kept_switched_and_thin_quarters(spark):
         (10, 20042): (1, 1, 0, 1, 50.0),
         (20, 20042): (1, 0, 1, 0, None),
     }
+
+
+def test_quarter_index_steps_by_one_across_year_ends(spark):
+    days = ["2003-12-31", "2004-01-01", "2004-03-31", "2004-04-01", "2004-12-31", "2005-01-01"]
+    df = spark.createDataFrame([(d,) for d in days], "d string").select(F.to_date("d").alias("d"))
+    rows = df.select(quarter_index("d").alias("q"), year_quarter(quarter_index("d")).alias("yq")).collect()
+    assert [r.yq for r in rows] == [20034, 20041, 20041, 20042, 20044, 20051]
+    assert [b.q - a.q for a, b in zip(rows, rows[1:])] == [1, 0, 1, 2, 1]
