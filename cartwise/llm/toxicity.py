@@ -138,18 +138,21 @@ def fit(texts: list[bytes], labels: np.ndarray, rounds: int = ROUNDS, seed: int
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_label: int = SAMPLE_PER_LABEL) -> tuple[list[bytes], np.ndarray]:
-    """At most ``per_label`` labelled texts of each label, of up to 20,000 characters each."""
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", F.col(label_col).alias("label")), "doc_id")
-    texts: list[bytes] = []
-    marks: list[int] = []
-    for label in (0, 1):
-        rows = (
-            labelled.where((F.col("label") == label) & (F.length("text") <= SAMPLE_CHARACTERS))
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label).select("text")
-        ).collect()
-        texts += [row.text.encode() for row in rows]
-        marks += [label] * len(rows)
-    return texts, np.array(marks)
+    """Texts of at most ``per_label`` labels of each kind; longer ones than 20,000 characters are left out.
+
+    The sample is taken from the labels alone, so only its few ids meet the texts.
+    """
+    chosen = [
+        labels.where(F.col(label_col) == label).select("doc_id", F.col(label_col).alias("label"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
+        for label in (0, 1)
+    ]
+    rows = (
+        docs.where(F.length("text") <= SAMPLE_CHARACTERS).select("doc_id", "text")
+        .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("doc_id", "text", "label").collect()
+    )
+    rows.sort(key=lambda row: (row.doc_id, row.text))
+    return [row.text.encode() for row in rows], np.array([row.label for row in rows])
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
