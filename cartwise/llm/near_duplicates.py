@@ -205,7 +205,8 @@ def near_duplicate_classes(
     )
     pairs = materialize(candidate_pairs(texts, threshold), "pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("row_id")).distinct()
-    wanted = materialize(rows.join(needed, "row_id", "left_semi"), "compared")
+    # the ids grow with the corpus, so they are merged with the texts at every size
+    wanted = materialize(rows.join(needed.hint("merge"), "row_id", "left_semi"), "compared")
     compared = (
         pairs.join(wanted.select(F.col("row_id").alias("b"), F.col("content").alias("text_b")), "b")
         .join(wanted.select(F.col("row_id").alias("a"), F.col("content").alias("text_a")), "a")
