@@ -172,6 +172,8 @@ def mix_sources(
 
 def take_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it.  Ids must be unique."""
-    taken = mix_sources(docs, weights, id_col, **options).where("copies > 0").select(F.col(id_col).alias("__taken_id"), "copies")
+    taken = mix_sources(docs, weights, id_col, **options).where("copies > 0").select(
+        F.col(id_col).alias("__taken_id"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("__copies")
+    )
     repeated = docs.join(taken, docs[id_col].eqNullSafe(taken["__taken_id"]))
-    return repeated.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*[docs[c] for c in docs.columns])
+    return repeated.withColumn("__copy", F.explode("__copies")).select(*[docs[c] for c in docs.columns])
