@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\n\r\f\v"
+
 # The brand text that marks the store's own (private label) products.
 PRIVATE_LABEL_BRAND = "CTL BR"
 
@@ -15,13 +17,13 @@ def is_private_label(brand: str | Column = "brand_at_prod_id") -> Column:
     NULL brands are not private label (the result is false, never NULL).
     """
     b = F.col(brand) if isinstance(brand, str) else brand
-    return F.coalesce(F.upper(F.trim(b)) == F.lit(PRIVATE_LABEL_BRAND), F.lit(False))
+    return F.coalesce(F.upper(F.trim(b, F.lit(WHITE_SPACE))) == F.lit(PRIVATE_LABEL_BRAND), F.lit(False))
 
 
 def normalized_state(state: str | Column = "hh_state") -> Column:
     """State code without surrounding blanks, upper-cased; NULL stays NULL."""
     s = F.col(state) if isinstance(state, str) else state
-    return F.upper(F.trim(s))
+    return F.upper(F.trim(s, F.lit(WHITE_SPACE)))
 
 
 def money_text(amount: str | Column) -> Column:

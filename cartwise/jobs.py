@@ -10,6 +10,7 @@ constants.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwise.plans import (
     approx,
@@ -30,8 +31,10 @@ from cartwise.plans import trips as trip_plans
 from cartwise.session import job_output_dir
 from cartwise.sources.load import load_panel as _load_panel
 from cartwise.sources.panel import read_table
+from cartwise.sources.sinks import write_table
 from cartwise.streaming import trip_streams
-from cartwise.streaming.current_table import CURRENT_COLUMNS, apply_trip_batch
+from cartwise.streaming.current_table import CURRENT_COLUMNS
+from cartwise.streaming.deliveries import merge_new_deliveries
 
 
 def _current(spark: SparkSession, panel_dir: str) -> DataFrame:
@@ -188,14 +191,16 @@ def cohort_income(spark: SparkSession, panel_dir: str) -> DataFrame:
 
 
 def single_loyalists_per_retailer(spark: SparkSession, panel_dir: str) -> DataFrame:
-    """Single-retailer loyalists per retailer."""
+    """Single-retailer loyalists per retailer, most first."""
     households = read_table(spark, panel_dir, "households")
-    return loyalty.single_loyalists_per_retailer(households, _shares(spark, panel_dir))
+    counts = loyalty.single_loyalists_per_retailer(households, _shares(spark, panel_dir))
+    return counts.orderBy(F.desc("n_loyalists"), "tc_retailer_code")
 
 
 def two_loyalists_per_retailer(spark: SparkSession, panel_dir: str) -> DataFrame:
-    """Two-retailer loyalists per top retailer."""
-    return loyalty.two_loyalists_per_retailer(_shares(spark, panel_dir))
+    """Two-retailer loyalists per top retailer, most first."""
+    counts = loyalty.two_loyalists_per_retailer(_shares(spark, panel_dir))
+    return counts.orderBy(F.desc("n_loyalists"), "tc_retailer_code")
 
 
 def loyalists_by_state(spark: SparkSession, panel_dir: str) -> DataFrame:
@@ -279,13 +284,15 @@ def private_label_products(spark: SparkSession, panel_dir: str) -> DataFrame:
 
 
 def private_label_per_category(spark: SparkSession, panel_dir: str) -> DataFrame:
-    """Private-label products per category."""
-    return private_label.private_label_per_category(read_table(spark, panel_dir, "products"))
+    """Private-label products per category, most first."""
+    counts = private_label.private_label_per_category(read_table(spark, panel_dir, "products"))
+    return counts.orderBy(F.desc("n_private"), "group_at_prod_id")
 
 
 def private_label_penetration(spark: SparkSession, panel_dir: str) -> DataFrame:
-    """Private-label share of each category's catalogue."""
-    return private_label.private_label_penetration(read_table(spark, panel_dir, "products"))
+    """Private-label share of each category's catalogue, largest first."""
+    shares = private_label.private_label_penetration(read_table(spark, panel_dir, "products"))
+    return shares.orderBy(F.desc("share_pct"), "group_at_prod_id")
 
 
 def private_label_purchase_count(spark: SparkSession, panel_dir: str) -> DataFrame:
@@ -355,8 +362,10 @@ def income_band_counts(spark: SparkSession, panel_dir: str, low: float = income.
 
 
 def income_band_trips(spark: SparkSession, panel_dir: str) -> DataFrame:
-    """Current trips of each band's households."""
-    return income.income_band_trips(read_table(spark, panel_dir, "households"), _current(spark, panel_dir))
+    """Current trips of each band's households, written to one folder for each band."""
+    trips = income.income_band_trips(read_table(spark, panel_dir, "households"), _current(spark, panel_dir))
+    path = job_output_dir(spark, "income_band_trips", panel_dir)
+    return write_table(trips.hint("rebalance", "band"), path, partition_by="band").select(*trips.columns)
 
 
 def income_band_monthly_spend(spark: SparkSession, panel_dir: str) -> DataFrame:
@@ -466,10 +475,9 @@ def load_panel(spark: SparkSession, panel_dir: str) -> DataFrame:
 
 
 def current_trips(spark: SparkSession, panel_dir: str) -> DataFrame:
-    """The panel's trips merged, as one batch of deliveries, into the current trips table."""
-    table_dir = job_output_dir(spark, "current_trips", panel_dir)
-    result = apply_trip_batch(spark, table_dir, read_table(spark, panel_dir, "trips"), 0)
-    return result.current.select(*CURRENT_COLUMNS)
+    """The current trips table, after merging the deliveries that are new since the last call."""
+    merged = merge_new_deliveries(spark, f"{panel_dir}/trips.parquet", job_output_dir(spark, "current_trips", panel_dir))
+    return merged.select(*CURRENT_COLUMNS)
 
 
 def panel_census_report(spark: SparkSession, panel_dir: str) -> DataFrame:

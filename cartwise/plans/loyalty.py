@@ -181,20 +181,22 @@ def retailer_churn_by_month(current: DataFrame, quiet_months: int = 3) -> DataFr
     before (or never before); it *leaves* after m when it shops there in m
     and not in the ``quiet_months`` months after, counted only when those
     months lie within the panel's last dated month.  ``net`` is joined minus
-    left.  The window per (household, retailer) sees at most one row per
+    left.  In the panel's first ``quiet_months`` months the months before are
+    unknown, so ``n_joined`` and ``net`` are null.  The window per (household, retailer) sees at most one row per
     month.
     """
     trips = dated_trips(current)
     activity = trips.select(
         "hh_id", "tc_retailer_code", month_index("trip_date").alias("m"), year_month("trip_date").alias("year_month")
     ).distinct()
-    last = trips.agg(F.max(month_index("trip_date")).alias("_last"))
+    ends = trips.agg(F.max(month_index("trip_date")).alias("_last"), F.min(month_index("trip_date")).alias("_start"))
     seq = Window.partitionBy("hh_id", "tc_retailer_code").orderBy("m")
     marked = activity.withColumns({"_prev": F.lag("m").over(seq), "_next": F.lead("m").over(seq)})
-    flags = marked.crossJoin(F.broadcast(last)).select(
+    flags = marked.crossJoin(F.broadcast(ends)).select(
         "tc_retailer_code",
         "year_month",
         "hh_id",
+        (F.col("m") - F.col("_start") >= quiet_months).alias("_known"),
         (F.col("_prev").isNull() | (F.col("m") - F.col("_prev") > quiet_months)).alias("_joined"),
         (
             (F.col("_next").isNotNull() & (F.col("_next") - F.col("m") > quiet_months))
@@ -203,7 +205,7 @@ def retailer_churn_by_month(current: DataFrame, quiet_months: int = 3) -> DataFr
     )
     per = flags.groupBy("tc_retailer_code", "year_month").agg(
         F.count(F.lit(1)).cast("long").alias("n_active"),
-        F.count_if("_joined").cast("long").alias("n_joined"),
+        F.when(F.first("_known"), F.count_if("_joined")).cast("long").alias("n_joined"),
         F.count_if("_left").cast("long").alias("n_left"),
     )
     return per.withColumn("net", (F.col("n_joined") - F.col("n_left")).cast("long"))
@@ -427,14 +429,16 @@ act AS (SELECT DISTINCT hh_id, tc_retailer_code, year(trip_date) * 12 + month(tr
 seq AS (SELECT *, lag(m) OVER w AS prev_m, lead(m) OVER w AS next_m
         FROM act WINDOW w AS (PARTITION BY hh_id, tc_retailer_code ORDER BY m)),
 fl AS (SELECT tc_retailer_code, year_month,
-              (prev_m IS NULL OR m - prev_m > 3) AS joined,
+              CASE WHEN m - (SELECT min(year(trip_date) * 12 + month(trip_date)) FROM dt) >= 3
+                   THEN prev_m IS NULL OR m - prev_m > 3 END AS joined,
               ((next_m IS NOT NULL AND next_m - m > 3)
                OR (next_m IS NULL AND m + 3 <= (SELECT max(year(trip_date) * 12 + month(trip_date)) FROM dt))) AS left_
        FROM seq)
 SELECT tc_retailer_code, year_month, CAST(count(*) AS BIGINT) AS n_active,
-       CAST(count(*) FILTER (WHERE joined) AS BIGINT) AS n_joined,
+       CAST(CASE WHEN count(joined) > 0 THEN count(*) FILTER (WHERE joined) END AS BIGINT) AS n_joined,
        CAST(count(*) FILTER (WHERE left_) AS BIGINT) AS n_left,
-       CAST(count(*) FILTER (WHERE joined) - count(*) FILTER (WHERE left_) AS BIGINT) AS net
+       CAST(CASE WHEN count(joined) > 0 THEN count(*) FILTER (WHERE joined) - count(*) FILTER (WHERE left_) END
+            AS BIGINT) AS net
 FROM fl GROUP BY tc_retailer_code, year_month
 """
 

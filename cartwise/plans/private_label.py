@@ -103,7 +103,7 @@ def _dated_trip_months(current: DataFrame) -> DataFrame:
 
 def _share_aggs():
     return [
-        F.sum("_private").cast("decimal(22,2)").alias("private_spend"),
+        F.coalesce(F.sum("_private"), F.lit(0)).cast("decimal(22,2)").alias("private_spend"),
         F.sum("_total").cast("decimal(22,2)").alias("total_spend"),
     ]
 
@@ -224,7 +224,7 @@ fl AS (SELECT p.total_price_paid_at_tc_prod_id AS price, CAST(year(c.trip_date)
 """
 
 PRIVATE_LABEL_MONTHLY_SHARE_SQL = _FLAGGED_CTE + """,
-m AS (SELECT year_month, CAST(sum(price) FILTER (WHERE is_private) AS DECIMAL(22,2)) AS private_spend,
+m AS (SELECT year_month, CAST(coalesce(sum(price) FILTER (WHERE is_private), 0) AS DECIMAL(22,2)) AS private_spend,
              CAST(sum(price) AS DECIMAL(22,2)) AS total_spend FROM fl GROUP BY year_month)
 SELECT year_month, private_spend, total_spend,
        100.0 * CAST(private_spend AS DOUBLE) / nullif(CAST(total_spend AS DOUBLE), 0) AS share_pct FROM m
@@ -232,14 +232,14 @@ SELECT year_month, private_spend, total_spend,
 
 PRIVATE_LABEL_SHARE_BY_DEPARTMENT_SQL = _FLAGGED_CTE + """,
 m AS (SELECT department_at_prod_id, year_month,
-             CAST(sum(price) FILTER (WHERE is_private) AS DECIMAL(22,2)) AS private_spend,
+             CAST(coalesce(sum(price) FILTER (WHERE is_private), 0) AS DECIMAL(22,2)) AS private_spend,
              CAST(sum(price) AS DECIMAL(22,2)) AS total_spend FROM fl WHERE known IS NOT NULL GROUP BY ALL)
 SELECT department_at_prod_id, year_month, private_spend, total_spend,
        100.0 * CAST(private_spend AS DOUBLE) / nullif(CAST(total_spend AS DOUBLE), 0) AS share_pct FROM m
 """
 
 PRIVATE_LABEL_REPORT_SQL = _FLAGGED_CTE + """,
-m AS (SELECT year_month, CAST(sum(price) FILTER (WHERE is_private) AS DECIMAL(22,2)) AS private_spend,
+m AS (SELECT year_month, CAST(coalesce(sum(price) FILTER (WHERE is_private), 0) AS DECIMAL(22,2)) AS private_spend,
              CAST(sum(price) AS DECIMAL(22,2)) AS total_spend FROM fl GROUP BY year_month),
 s AS (SELECT *, 100.0 * CAST(private_spend AS DOUBLE) / nullif(CAST(total_spend AS DOUBLE), 0) AS share_pct FROM m)
 SELECT year_month, private_spend, total_spend, share_pct,
@@ -260,7 +260,7 @@ PRIVATE_LABEL_HOUSEHOLD_SHARE_SQL = _FLAGGED_CTE + """,
 bands AS (SELECT hh_id, CASE WHEN adj < 10 THEN 'low' WHEN adj <= 18 THEN 'medium' WHEN adj > 18 THEN 'high' END AS band
           FROM (SELECT hh_id, CASE WHEN hh_size > 0 AND hh_income IS NOT NULL
                                    THEN round(CAST(hh_income AS DOUBLE) / sqrt(hh_size), 3) END AS adj FROM households)),
-m AS (SELECT hh_id, CAST(sum(price) FILTER (WHERE is_private) AS DECIMAL(22,2)) AS private_spend,
+m AS (SELECT hh_id, CAST(coalesce(sum(price) FILTER (WHERE is_private), 0) AS DECIMAL(22,2)) AS private_spend,
              CAST(sum(price) AS DECIMAL(22,2)) AS total_spend FROM fl WHERE hh_id IS NOT NULL GROUP BY hh_id)
 SELECT m.hh_id, b.band, m.private_spend, m.total_spend,
        100.0 * CAST(m.private_spend AS DOUBLE) / nullif(CAST(m.total_spend AS DOUBLE), 0) AS share_pct

@@ -95,6 +95,7 @@ def output_root(spark: SparkSession) -> str:
 
 def job_output_dir(spark: SparkSession, job: str, source_dir: str) -> str:
     """Folder for one job's tables under the output root, specific to its input folder."""
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
+    location = source_dir if ":/" in source_dir else os.path.abspath(source_dir)
+    digest = hashlib.sha1(location.encode()).hexdigest()[:10]
     name = os.path.basename(os.path.normpath(source_dir)) or "source"
     return os.path.join(output_root(spark), job, f"{name}-{digest}")

@@ -68,9 +68,10 @@ def load_panel(spark: SparkSession, panel_dir: str, out_dir: str) -> DataFrame:
             rows.where(F.col("_reason").isNull()).select(*data_cols).write.mode("overwrite").parquet(
                 os.path.join(out_dir, name)
             )
-            _quarantine_rows(name, rows, data_cols).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("table_name").parquet(quarantine_path)
+            # a folder for each table, replaced even if no row is rejected any more
+            _quarantine_rows(name, rows, data_cols).drop("table_name").write.mode("overwrite").parquet(
+                f"{quarantine_path}/table_name={name}"
+            )
         finally:
             rows.unpersist()
     for name in ("households", "products"):

@@ -13,17 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwise.session import checkpoint_dir
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | list[str] | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: str | list[str] | None = None,
+                keep_other_partitions: bool = False) -> DataFrame:
     """Store ``df`` as Parquet at ``path``, replacing earlier output.
 
-    With ``partition_by`` only the partitions present in ``df`` are replaced
-    (dynamic partition overwrite), so a rerun for some months leaves the
-    others in place.
+    With ``keep_other_partitions`` only the partitions present in ``df`` are
+    replaced, for reruns over some months.
     """
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*cols)
+        mode = "dynamic" if keep_other_partitions else "static"
+        writer = writer.option("partitionOverwriteMode", mode).partitionBy(*cols)
     writer.save(path)
     return df.sparkSession.read.parquet(path)
 

@@ -1,0 +1,56 @@
+"""Merging the delivery files that are new since the last call into the current trips table.
+
+A log beside the table lists every file applied, with its size and time, and
+the batch it belongs to.  The log entry is written before the batch is
+merged, so a run that stopped in between finishes that batch first.  If a
+file that was already applied has changed or is gone, the table is built
+anew beside the old one.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cartwise.sources.schemas import TRIPS
+from cartwise.sources.snapshots import _fs_path, latest_batch, read_snapshot, write_snapshot
+from cartwise.streaming.current_table import apply_trip_batch
+
+_LOG = "file string, stamp string, build int, batch int"
+
+
+def delivered_files(spark: SparkSession, source: str) -> dict[str, str]:
+    """Size and modification time of every Parquet file at ``source``, a file or a folder."""
+    fs, root = _fs_path(spark, source)
+    found, files = {}, fs.listFiles(root, True)
+    while files.hasNext():
+        status = files.next()
+        path = status.getPath().toString()
+        if path.endswith(".parquet"):
+            found[path] = f"{status.getLen()}-{status.getModificationTime()}"
+    return found
+
+
+def merge_new_deliveries(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
+    """The current trips table under ``state_dir``, brought up to the files now at ``source``."""
+    log_dir = f"{state_dir}/applied_files"
+
+    def merge(log: list[tuple]) -> DataFrame:
+        """Apply the last batch in the log; does nothing if that was done before."""
+        _, _, build, batch = log[-1]
+        paths = [file for file, _, _, number in log if number == batch]
+        return apply_trip_batch(spark, f"{state_dir}/build_{build}", spark.read.schema(TRIPS).parquet(*paths), batch).current
+
+    files = delivered_files(spark, source)
+    entry = latest_batch(spark, log_dir)
+    log = [] if entry is None else sorted(map(tuple, read_snapshot(spark, log_dir, entry).collect()), key=lambda row: (row[3], row[0]))
+    unchanged = bool(log) and all(files.get(file) == stamp for file, stamp, _, _ in log)
+    current = merge(log) if unchanged else None
+    known = {row[0] for row in log} if unchanged else set()
+    new = sorted(set(files) - known)
+    if new:
+        build = log[-1][2] + (not unchanged) if log else 0
+        batch = log[-1][3] + 1 if unchanged else 0
+        log = (log if unchanged else []) + [(file, files[file], build, batch) for file in new]
+        write_snapshot(spark.createDataFrame(log, _LOG).coalesce(1), log_dir, 0 if entry is None else entry + 1)
+        current = merge(log)
+    return current

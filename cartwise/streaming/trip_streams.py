@@ -83,8 +83,9 @@ def refresh_retailer_months(spark: SparkSession, agg_dir: str, result: BatchResu
 def refresh_lapse_alerts(spark: SparkSession, alerts_dir: str, result: BatchResult, days: int = 90) -> None:
     """Bring the lapse alerts to ``result.batch_id``, recomputing touched households only.
 
-    The alerts that changed in the batch are also written under
-    ``<alerts_dir>/_emitted`` as that batch's snapshot.
+    The alerts of the batch's households are also written under
+    ``<alerts_dir>/_emitted`` as that batch's snapshot; ``withdrawn`` marks
+    alerts that no longer hold, with their last values.
     """
     done = latest_batch(spark, alerts_dir)
     if done is not None and done >= result.batch_id:
@@ -92,6 +93,7 @@ def refresh_lapse_alerts(spark: SparkSession, alerts_dir: str, result: BatchResu
     prev_id = latest_batch(spark, alerts_dir, before=result.batch_id)
     if prev_id is None:
         alerts = lapsed_households(result.current, days)
+        write_snapshot(alerts.withColumn("withdrawn", F.lit(False)), os.path.join(alerts_dir, "_emitted"), result.batch_id)
         write_snapshot(alerts, alerts_dir, result.batch_id)
         return
     households = None
@@ -102,8 +104,11 @@ def refresh_lapse_alerts(spark: SparkSession, alerts_dir: str, result: BatchResu
         households = h if households is None else households.unionByName(h)
     households = households.distinct()
     recomputed = lapsed_households(result.current.join(households, "hh_id", "left_semi"), days)
-    write_snapshot(recomputed, os.path.join(alerts_dir, "_emitted"), result.batch_id)
-    kept = read_snapshot(spark, alerts_dir, prev_id).join(households, "hh_id", "left_anti")
+    before = read_snapshot(spark, alerts_dir, prev_id)
+    withdrawn = before.join(households, "hh_id", "left_semi").join(recomputed.select("hh_id"), "hh_id", "left_anti")
+    emitted = recomputed.withColumn("withdrawn", F.lit(False)).unionByName(withdrawn.withColumn("withdrawn", F.lit(True)))
+    write_snapshot(emitted, os.path.join(alerts_dir, "_emitted"), result.batch_id)
+    kept = before.join(households, "hh_id", "left_anti")
     write_snapshot(kept.unionByName(recomputed), alerts_dir, result.batch_id)
 
 
@@ -111,7 +116,6 @@ def run_trip_stream(
     spark: SparkSession,
     source_dir: str,
     state_dir: str,
-    path_glob: str | None = None,
     max_files_per_trigger: int = 1,
     retailer_months: bool = False,
     lapse_alerts: bool = False,
@@ -123,14 +127,12 @@ def run_trip_stream(
     ``lapse_alerts``.  Running it again resumes from the checkpoint.
     """
     # Deliveries often land in dated subfolders; read files at any depth.
-    reader = (
+    deliveries = (
         spark.readStream.schema(TRIPS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("recursiveFileLookup", "true")
+        .parquet(source_dir)
     )
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
-    deliveries = reader.parquet(source_dir)
     table_dir = os.path.join(state_dir, "current_trips")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -157,7 +159,8 @@ def run_trip_stream(
 
 def _stream_panel(spark: SparkSession, panel_dir: str, job: str, **tables: bool) -> str:
     state = job_output_dir(spark, job, panel_dir)
-    run_trip_stream(spark, panel_dir, state, path_glob="trips.parquet", **tables)
+    # A pattern, because a stream takes a plain path for a folder; it matches the table as one file or as many.
+    run_trip_stream(spark, f"{panel_dir}/trips.parque[t]", state, max_files_per_trigger=1000, **tables)
     return state
 
 

@@ -19,8 +19,10 @@ def test_partitioned_write_replaces_only_written_partitions(spark):
     first = spark.createDataFrame([(1, 200401), (2, 200402), (3, None)], "id long, year_month int")
     write_table(first, folder, partition_by="year_month")
     rerun = spark.createDataFrame([(20, 200402)], "id long, year_month int")
-    out = write_table(rerun, folder, partition_by="year_month")
+    out = write_table(rerun, folder, partition_by="year_month", keep_other_partitions=True)
     assert sorted((r.id, r.year_month) for r in out.collect()) == [(1, 200401), (3, None), (20, 200402)]
+    whole = write_table(rerun, folder, partition_by="year_month")
+    assert [(r.id, r.year_month) for r in whole.collect()] == [(20, 200402)]
 
 
 def test_clustered_write_keeps_rows_and_groups_keys(spark):
