@@ -13,6 +13,8 @@ parts:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -38,23 +40,38 @@ def fingerprint(text: Column) -> Column:
     Paragraphs are lines.  The last number counts the phrases.
     """
     text = F.coalesce(text, F.lit(""))
-    digests = F.transform(F.split(text, "\n"), lambda p: F.sha2(p, 512))
     phrases = F.filter(F.split(text, _PHRASES), lambda p: F.trim(p) != "")
+    hashed = F.struct(
+        F.transform(F.split(text, "\n"), lambda p: F.sha2(p, 512)).alias("paragraphs"),
+        *[_phrase_hashes(phrases, seed).alias(f"phrases{seed}") for seed in range(ROUNDS)],
+    )
 
-    def exact(place: int) -> Column:
+    def exact(digests: Column, place: int) -> Column:
         return _summed(F.transform(digests, lambda d: F.conv(F.substring(d, 15 * place + 1, 15), 16, 10).cast("bigint")), _EXACT_MASK)
 
-    def counters(seed: int) -> Column:
-        hashes = F.transform(phrases, lambda p: F.xxhash64(F.lit(seed), F.trim(p)))
-
+    def counters(hashes: Column) -> Column:
         def three(shift: Column) -> Column:
-            return _summed(F.transform(hashes, lambda h: F.call_function("shiftrightunsigned", h, shift).bitwiseAND(_ONES)), _MASK)
+            return F.aggregate(
+                hashes, F.lit(0).cast("bigint"),
+                lambda total, h: (total + F.call_function("shiftrightunsigned", h, shift).bitwiseAND(_ONES)).bitwiseAND(_MASK),
+            )
 
         return F.transform(F.sequence(F.lit(0), F.lit(SHIFTS - 1)), three)
 
-    return F.concat(
-        F.array(*map(exact, range(EXACT))), *map(counters, range(ROUNDS)), F.array(F.size(phrases).cast("bigint"))
-    )
+    return _once(hashed, lambda x: F.concat(
+        F.array(*[exact(x["paragraphs"], place) for place in range(EXACT)]),
+        *[counters(x[f"phrases{seed}"]) for seed in range(ROUNDS)],
+        F.array(F.size(x["phrases0"]).cast("bigint")),
+    ))
+
+
+def _phrase_hashes(phrases: Column, seed: int) -> Column:
+    return F.transform(phrases, lambda p: F.xxhash64(F.lit(seed), F.trim(p)))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _masks() -> Column:
@@ -89,7 +106,7 @@ def likeness(one: Column, other: Column) -> Column:
         pairs, F.struct(F.lit(0.0).alias("shared"), F.lit(0.0).alias("all")),
         lambda t, x: F.struct((t["shared"] + 2 * x["a"] * x["b"]).alias("shared"), (t["all"] + x["a"] * x["a"] + x["b"] * x["b"]).alias("all")),
     )
-    ratio = F.when(sums["all"] > 0, sums["shared"] / sums["all"]).otherwise(0.0)
+    ratio = _once(sums, lambda x: F.when(x["all"] > 0, x["shared"] / x["all"]).otherwise(0.0))
     return F.when(one == other, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), ratio)))
 
 
@@ -128,13 +145,15 @@ def with_next(rows: DataFrame, order_col: str, columns: list[str], derived: dict
     placed = (
         dealt.join(borders, at_border, "left")
         .withColumn("__to", F.explode(F.when(F.col("__at").isNull(), F.array(own)).otherwise(F.array(own, guest))))
-        .drop("__range", "__at", "__before", "__first")
+        .withColumns({"__range": F.col("__to.range"), "__guest": F.col("__to.guest")})
+        .drop("__to", "__at", "__before", "__first")
     )
-    window = W.partitionBy("__to.range").orderBy("__to.guest", order_col)
+    # plain columns, by which Spark sees that both steps below need the same partitions
+    window = W.partitionBy("__range").orderBy("__guest", order_col)
     placed = placed.withColumns({f"next_{name}": F.lead(name).over(window) for name in columns})
     placed = placed.withColumns(derived)
     placed = placed.withColumns({f"next_{name}": F.lead(name).over(window) for name in derived})
-    return placed.where(~F.col("__to.guest")).drop("__to")
+    return placed.where(~F.col("__guest")).drop("__range", "__guest")
 
 
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
