@@ -21,7 +21,7 @@ from cartwise.llm.storage import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_COPIES = 3
 STEPS = 40
-GROUP_ROWS = 5_000
+GROUP_ROWS = 500
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], most: int = MOST_COPIES) -> DataFrame:
