@@ -29,7 +29,7 @@ HASHES = 128  # also compared bit by bit to judge candidates before their texts
 LABEL_BYTES = 2
 RECALL = 0.995
 NEIGHBOURS = 4
-LOOK_BACK = 64
+LOOK_BACK = 64  # rows compared at first; the search widens until it has found enough
 
 _SEEDS = np.random.default_rng(20).integers(1, 1 << 32, (2, HASHES), dtype=np.uint32)
 _BITS = np.array([bin(i).count("1") for i in range(256)], np.uint8)
@@ -72,6 +72,19 @@ def _sign(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
         )
 
 
+def _look_alikes(ids: list[int], bits: bytearray, own: bytes, most_apart: float) -> list[int]:
+    """The nearest rows before this one that look alike, searched as far back as it takes to find enough."""
+    found: list[int] = []
+    end, width, size = len(ids), LOOK_BACK, len(own)
+    while end and len(found) < NEIGHBOURS:
+        start = max(0, end - width)
+        others = np.frombuffer(bytes(bits[start * size : end * size]), np.uint8).reshape(-1, size)
+        apart = _BITS[others ^ np.frombuffer(own, np.uint8)].sum(axis=1)
+        found += [ids[start + i] for i in np.flatnonzero(apart <= most_apart)[::-1]]
+        end, width = start, 2 * width
+    return found[:NEIGHBOURS]
+
+
 def _neighbours(batches: Iterable[pa.RecordBatch], prefix: int, least_alike: float) -> Iterator[pa.RecordBatch]:
     """Pairs of texts close in a tree, from rows sorted by tree and label.
 
@@ -81,28 +94,26 @@ def _neighbours(batches: Iterable[pa.RecordBatch], prefix: int, least_alike: flo
     that a partition border separates.
     """
     most_apart = HASHES * (1 - least_alike) / 2
-    recent: list[tuple] = []
-    edge_rows: list[tuple] = []
-    row = None
-    seen = 0
+    shared = None
+    run_ids: list[int] = []
+    run_bits = bytearray()
+    first_rows: list[tuple] = []
+    last_rows: list[tuple] = []
     for batch in batches:
         pairs = []
-        keys, ids, bits = (batch.column(i).to_pylist() for i in range(3))
-        for row in zip(keys, ids, bits, strict=True):
-            if seen < NEIGHBOURS:
-                edge_rows.append(row)
-            seen += 1
-            if recent and recent[-1][0][:prefix] != row[0][:prefix]:
-                recent = []
-            if recent:
-                others = np.frombuffer(b"".join(r[2] for r in recent), np.uint8).reshape(len(recent), -1)
-                apart = _BITS[others ^ np.frombuffer(row[2], np.uint8)].sum(axis=1)
-                pairs += [(recent[i][1], row[1]) for i in np.flatnonzero(apart <= most_apart)[-NEIGHBOURS:]]
-            recent = [*recent[-LOOK_BACK + 1 :], row]
+        for row in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
+            key, text_id, bits = row
+            if len(first_rows) < NEIGHBOURS:
+                first_rows.append(row)
+            if key[:prefix] != shared:
+                shared, run_ids, run_bits, last_rows = key[:prefix], [], bytearray(), []
+            pairs += [(other, text_id) for other in _look_alikes(run_ids, run_bits, bits, most_apart)]
+            run_ids.append(text_id)
+            run_bits += bits
+            last_rows = [*last_rows[1 - NEIGHBOURS :], row]
         yield _pair_batch(pairs)
-    if row:
-        edge_rows += recent[-NEIGHBOURS:]
-        keys, ids, bits = zip(*dict.fromkeys(edge_rows), strict=True)
+    if first_rows:
+        keys, ids, bits = zip(*dict.fromkeys(first_rows + last_rows), strict=True)
         none = pa.nulls(len(ids), pa.int64())
         yield pa.record_batch([none, none, pa.array(keys, pa.binary()), pa.array(ids, pa.int64()), pa.array(bits, pa.binary())],
                               ["a", "b", "key", "text_id", "bits"])
