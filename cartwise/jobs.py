@@ -540,14 +540,16 @@ def lapse_alerts_stream(spark: SparkSession, panel_dir: str) -> DataFrame:
 
 def household_loyalty_segments(spark: SparkSession, panel_dir: str, k: int = 4) -> DataFrame:
     """Households clustered by cadence, spend and retailer concentration."""
-    return segments.household_loyalty_segments(_current(spark, panel_dir), read_table(spark, panel_dir, "purchases"), k)
+    return segments.household_loyalty_segments(
+        _current(spark, panel_dir), read_table(spark, panel_dir, "purchases"), read_table(spark, panel_dir, "households"), k
+    )
 
 
 def lapse_risk_scores(spark: SparkSession, panel_dir: str) -> DataFrame:
     """Each regular shopper's learned risk of a lapse in the next quarter."""
-    return lapse_risk.lapse_risk_scores(_current(spark, panel_dir))
+    return lapse_risk.lapse_risk_scores(_current(spark, panel_dir), read_table(spark, panel_dir, "households"))
 
 
 def lapse_risk_evaluation(spark: SparkSession, panel_dir: str) -> DataFrame:
     """Held-out accuracy and calibration of the lapse-risk model."""
-    return lapse_risk.lapse_risk_evaluation(_current(spark, panel_dir))
+    return lapse_risk.lapse_risk_evaluation(_current(spark, panel_dir), read_table(spark, panel_dir, "households"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from cartwise import jobs
 from cartwise.plans.income import band_monthly_spends
 from cartwise.plans.lapse_risk import FEATURES as LAPSE_FEATURES
-from cartwise.plans.lapse_risk import fit_lapse_model, score
-from cartwise.plans.segments import cluster_households
+from cartwise.plans.lapse_risk import fit_lapse_model, lapse_risk_scores, quarter_features, score
+from cartwise.plans.segments import cluster_households, household_loyalty_segments
 from cartwise.plans.trips import current_trips
 from cartwise.sources.panel import read_table
+from cartwise.sources.schemas import HOUSEHOLDS, PURCHASES
 from tests.conftest import panel
 
 
@@ -94,7 +96,7 @@ def test_lapse_model_ranks_held_out_rows(spark):
         logit = -6 + 0.06 * silence + 0.03 * max_gap
         label = 1.0 if rng.random() < 1 / (1 + math.exp(-logit)) else 0.0
         rows.append((i, silence, rng.uniform(1, 20), rng.uniform(2, 6), rng.uniform(3, 30), max_gap,
-                     float(rng.randint(1, 5)), label))
+                     float(rng.randint(1, 5)), rng.uniform(8, 12), float(rng.randint(1, 5)), label))
     df = spark.createDataFrame(rows, ", ".join(
         ["hh_id long"] + [f"{c} double" for c in LAPSE_FEATURES] + ["label double"]))
     train = df.where(F.col("hh_id") < 1500)
@@ -108,20 +110,68 @@ def test_lapse_model_ranks_held_out_rows(spark):
     assert auc > 0.75
 
 
+def made_up_trips(spark, visits):
+    """Current trips from (household, date, retailer), each over 20.00."""
+    rows = [(i, hh, day, retailer, 20.0) for i, (hh, day, retailer) in enumerate(visits)]
+    return spark.createDataFrame(
+        rows, "tc_id long, hh_id long, trip_date date, tc_retailer_code int, spent double"
+    ).select("*", F.date_format("trip_date", "yyyy-MM-dd").alias("tc_date"), F.col("spent").cast("decimal(12,2)").alias("tc_total_spent"))
+
+
+def every(step, first, last):
+    return [first + dt.timedelta(i) for i in range(0, (last - first).days + 1, step)]
+
+
+def test_lapse_labels_of_stopping_pausing_and_steady_households(spark):
+    start, end = dt.date(2004, 1, 1), dt.date(2005, 12, 31)
+    steady = every(1, start, end)
+    stops = every(5, start, dt.date(2004, 5, 20))
+    pauses = every(5, start, dt.date(2004, 3, 30)) + every(5, dt.date(2004, 11, 1), end)
+    visits = [(hh, day, 1) for hh, days in ((1, steady), (2, stops), (3, pauses)) for day in days]
+    current = made_up_trips(spark, visits)
+    households = spark.createDataFrame([(1, None, 50, 2, None)], HOUSEHOLDS)
+    rows = quarter_features(current, households).collect()
+    # a household lapses on the 91st day after its last trip: in the third quarter of 2004 after 2004-05-19,
+    # in the second after 2004-03-30 (or a few days before)
+    assert {(r.hh_id, r.q - 2004 * 4) for r in rows if r.label} == {(2, 1), (3, 0)}
+    assert {r.q - 2004 * 4 for r in rows if r.label is None} == {7}
+    assert {(r.hh_id, r.q - 2004 * 4) for r in rows if r.has_lapsed} == {(2, q) for q in range(2, 8)} | {(3, 1), (3, 2)}
+    assert len(rows) == 24
+    risks = {r.hh_id: r for r in lapse_risk_scores(current, households).collect()}
+    assert risks.keys() == {1, 2} and risks[2].lapse_risk == 1 and risks[2].has_lapsed
+    assert risks[1].lapse_risk < 0.5 and risks[1].feature_quarter == 20054
+
+
+def test_one_off_shoppers_are_not_the_most_loyal_segment(spark):
+    rng = random.Random(4)
+    start, end = dt.date(2004, 1, 1), dt.date(2004, 12, 31)
+    visits = []
+    for hh in range(120):
+        if hh % 3 == 0:  # always the same retailer
+            visits += [(hh, day, 1) for day in every(6, start + dt.timedelta(hh % 6), end)]
+        elif hh % 3 == 1:  # any of five
+            visits += [(hh, day, rng.randint(1, 5)) for day in every(6, start, end)]
+        else:  # one trip
+            visits.append((hh, start + dt.timedelta(rng.randint(0, 300)), 2))
+    households = spark.createDataFrame([(hh, None, 50, 2, None) for hh in range(125)], HOUSEHOLDS)
+    found = household_loyalty_segments(made_up_trips(spark, visits), spark.createDataFrame([], PURCHASES), households, k=3).collect()
+    segments = {r.hh_id: r.segment for r in found}
+    assert len(found) == 125 and all(segments[hh] is None for hh in range(120, 125))
+    assert {hh for hh, segment in segments.items() if segment == 0} == set(range(0, 120, 3))
+
+
 def test_learned_jobs_run_on_panel(spark, small_panel):
     segments = jobs.household_loyalty_segments(spark, small_panel).collect()
     shoppers = jobs.household_shopping_profile(spark, small_panel).count()
-    assert len(segments) == shoppers
+    assert len([r for r in segments if r.segment is not None]) == shoppers
     risks = jobs.lapse_risk_scores(spark, small_panel).collect()
     regular = jobs.regular_shoppers(spark, small_panel).count()
-    assert 0 < len(risks) <= regular
+    assert 0 < len(risks) == regular
     assert all(0.0 <= r.lapse_risk <= 1.0 for r in risks)
-    # This panel has no lapse at all, so there is nothing to learn and no risk.
-    if jobs.lapsed_household_count(spark, small_panel).collect()[0][0] == 0:
-        assert all(r.lapse_risk == 0.0 for r in risks)
 
 
 def test_lapse_model_evaluation_on_larger_panel(spark):
     rows = jobs.lapse_risk_evaluation(spark, panel("sf0.1")).collect()
     assert rows and rows[0].auc is not None and rows[0].auc > 0.7
     assert sum(r.n_rows for r in rows) == rows[0].n_test
+    assert len(rows) == 10 and max(r.n_rows for r in rows) - min(r.n_rows for r in rows) <= 1
