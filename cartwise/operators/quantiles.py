@@ -21,11 +21,13 @@ from cartwise.sources.sinks import reliable_checkpoint
 
 
 def lower_percentiles(df: DataFrame, groups: list[str], value: str, probs: dict[str, float],
-                      n_partitions: int | None = None) -> DataFrame:
+                      n_partitions: int | None = None, count_as: str | None = None,
+                      sum_as: str | None = None) -> DataFrame:
     """One row per group with a column per ``probs`` entry (name -> p in (0, 1]).
 
     NULL values are ignored; group columns must not be NULL.  Values keep
-    their type.
+    their type.  ``count_as`` and ``sum_as`` name further columns with the
+    number and the sum of the group's values, taken from the same counts.
     """
     spark = df.sparkSession
     n = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -53,4 +55,8 @@ def lower_percentiles(df: DataFrame, groups: list[str], value: str, probs: dict[
         F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") * F.lit(p)), F.col(value))).alias(name)
         for name, p in probs.items()
     ]
+    if count_as:
+        aggs.append(F.sum("_c").alias(count_as))
+    if sum_as:
+        aggs.append(F.sum(F.col(value) * F.col("_c")).alias(sum_as))
     return ranked.groupBy(*groups).agg(*aggs)

@@ -12,11 +12,6 @@ and the first row of each day takes its predecessor from the last row of
 the key's previous day, found in a per-(key, day) table whose size per key
 is bounded by the number of calendar days.  Only that small table is
 windowed by key alone.
-
-:func:`with_previous_skew_safe` picks between the two per key: keys with
-more than ``hot_rows`` rows (found with a map-side combined count) take the
-split path, all others the plain window, so ordinary data pays only for the
-count.
 """
 
 from __future__ import annotations
@@ -41,7 +36,8 @@ def with_previous_split(
 ) -> DataFrame:
     """As :func:`with_previous` ordered by (``bucket``, ``tie``), without one task per key.
 
-    ``bucket`` (e.g. a date) and ``tie`` (a unique id) must be non-NULL.
+    ``bucket`` (e.g. a date) and ``tie`` (a unique id) must be non-NULL; rows
+    without a key form one sequence.
     The result equals ``with_previous(df, key, [bucket, tie], cols)``.
     """
     within = Window.partitionBy(key, bucket).orderBy(tie)
@@ -53,38 +49,14 @@ def with_previous_split(
         F.max(F.struct(F.col(tie).alias("_t"), *[F.col(c).alias(c) for c in cols])).alias("_last")
     )
     by_bucket = Window.partitionBy(key).orderBy(bucket)
-    carried = last.select(key, bucket, F.lag("_last").over(by_bucket).alias("_carry"))
-    joined = inner.join(carried, [key, bucket], "left")
+    carried = last.select(
+        F.col(key).alias("_key"), F.col(bucket).alias("_bucket"), F.lag("_last").over(by_bucket).alias("_carry")
+    )
+    joined = inner.join(carried, F.col(key).eqNullSafe(F.col("_key")) & (F.col(bucket) == F.col("_bucket")), "left")
     out = joined.withColumns(
         {
             f"{prefix}{c}": F.when(F.col("_first"), F.col(f"_carry.{c}")).otherwise(F.col(f"_p_{c}"))
             for c in cols
         }
     )
-    return out.drop("_first", "_carry", *[f"_p_{c}" for c in cols])
-
-
-# Rows of one key above which its sequence is split by day.
-HOT_KEY_ROWS = 2_000_000
-
-
-def with_previous_skew_safe(
-    df: DataFrame, key: str, bucket: str, tie: str, cols: list[str], prefix: str = "prev_",
-    hot_rows: int = HOT_KEY_ROWS,
-) -> DataFrame:
-    """As :func:`with_previous_split`, using the split path only for keys with many rows.
-
-    The hot keys are at most ``rows / hot_rows`` many, so broadcasting them
-    is bounded by the data size over the threshold.
-    """
-    hot = (
-        df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > hot_rows)
-        .select(key)
-    )
-    hot = F.broadcast(hot)
-    cold_rows = df.join(hot, key, "left_anti")
-    hot_rows_df = df.join(hot, key, "left_semi")
-    plain = with_previous(cold_rows, key, [bucket, tie], cols, prefix)
-    split = with_previous_split(hot_rows_df, key, bucket, tie, cols, prefix)
-    return plain.unionByName(split)
+    return out.drop("_first", "_key", "_bucket", "_carry", *[f"_p_{c}" for c in cols])

@@ -1,11 +1,10 @@
 """Shopping cadence: gaps between trips, lapses, active and skipped months.
 
 All functions take current trips (see :func:`cartwise.plans.trips.current_trips`).
-Trip-level sequences pair each trip with its predecessor in a window by
-household, except for households with very many trips, which are paired day
-by day (:func:`cartwise.operators.with_previous_skew_safe`) so that no
-household is gathered into one task; month-level sequences, at most
-one row per household and month, use a plain window by household.  Month
+Gaps are taken between shopping days, at most one row per household and day, in
+a plain window by household.  Only results that name the previous trip pair
+single trips, day by day (:func:`cartwise.operators.with_previous_split`), so
+that no household's trips are gathered into one task.  Month
 coverage is decided with one grouped aggregate (a household never skips a
 month exactly when its distinct active months fill the span from its first
 to its last active month), which needs no window at all.
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions import year_month, year_month_index
-from cartwise.operators import with_previous, with_previous_skew_safe
+from cartwise.operators import with_previous, with_previous_split
 from cartwise.plans.trips import CURRENT_TRIPS_CTE, dated_trips, paid_trips
 
 
@@ -27,7 +26,7 @@ def trip_gaps(current: DataFrame) -> DataFrame:
     Paid trips are ordered by date, then ``tc_id``; same-day trips give 0.
     """
     paid = paid_trips(current).select("hh_id", "tc_id", "trip_date")
-    paired = with_previous_skew_safe(paid, "hh_id", "trip_date", "tc_id", ["tc_id", "trip_date"])
+    paired = with_previous_split(paid, "hh_id", "trip_date", "tc_id", ["tc_id", "trip_date"])
     return paired.where(F.col("prev_tc_id").isNotNull()).select(
         "hh_id",
         "tc_id",
@@ -37,32 +36,32 @@ def trip_gaps(current: DataFrame) -> DataFrame:
     )
 
 
+def shopping_day_gaps(current: DataFrame) -> DataFrame:
+    """Each household's days with paid trips: ``n_trips`` and ``gap_days`` since the day before (NULL on the first)."""
+    days = paid_trips(current).groupBy("hh_id", "trip_date").agg(F.count(F.lit(1)).alias("n_trips"))
+    paired = with_previous(days, "hh_id", ["trip_date"], ["trip_date"])
+    return paired.select("hh_id", "trip_date", "n_trips", F.datediff("trip_date", "prev_trip_date").alias("gap_days"))
+
+
 def lapsed_households(current: DataFrame, days: int = 90) -> DataFrame:
     """Households whose longest gap between paid trips exceeds ``days``.
 
     ``gap_end_date`` is the later date of the longest gap (the earliest such
     date on ties); ``n_lapses`` counts gaps above ``days``.
     """
-    gaps = trip_gaps(current)
-    per_household = gaps.groupBy("hh_id").agg(
-        F.max("gap_days").alias("max_gap_days"),
-        F.min_by("trip_date", F.struct((-F.col("gap_days")).alias("g"), F.col("trip_date").alias("d"))).alias(
-            "gap_end_date"
-        ),
-        F.count_if(F.col("gap_days") > days).alias("n_lapses"),
-    )
-    return per_household.where(F.col("max_gap_days") > days).select(
-        "hh_id",
-        F.col("max_gap_days").cast("int"),
-        "gap_end_date",
-        F.col("n_lapses").cast("long"),
+    lapses = shopping_day_gaps(current).where(F.col("gap_days") > days)
+    longest_first = F.struct((-F.col("gap_days")).alias("g"), F.col("trip_date").alias("d"))
+    return lapses.groupBy("hh_id").agg(
+        F.max("gap_days").cast("int").alias("max_gap_days"),
+        F.min_by("trip_date", longest_first).alias("gap_end_date"),
+        F.count(F.lit(1)).cast("long").alias("n_lapses"),
     )
 
 
 def lapsed_household_count(current: DataFrame, days: int = 90) -> DataFrame:
     """Number of households that once went more than ``days`` between paid trips."""
-    gaps = trip_gaps(current).where(F.col("gap_days") > days)
-    return gaps.agg(F.count_distinct("hh_id").cast("long").alias("n_households"))
+    lapses = shopping_day_gaps(current).where(F.col("gap_days") > days)
+    return lapses.agg(F.count_distinct("hh_id").cast("long").alias("n_households"))
 
 
 def active_months(current: DataFrame) -> DataFrame:
@@ -139,7 +138,7 @@ def household_monthly_spend(current: DataFrame) -> DataFrame:
 def retailer_switch_counts(current: DataFrame) -> DataFrame:
     """Transitions between the retailers of successive dated trips of a household."""
     trips = dated_trips(current).select("hh_id", "tc_id", "trip_date", "tc_retailer_code")
-    paired = with_previous_skew_safe(trips, "hh_id", "trip_date", "tc_id", ["tc_retailer_code"])
+    paired = with_previous_split(trips, "hh_id", "trip_date", "tc_id", ["tc_retailer_code"])
     # Retailer codes are never NULL, so only a household's first trip lacks a predecessor.
     pairs = paired.where(F.col("prev_tc_retailer_code").isNotNull())
     return pairs.groupBy(

@@ -112,12 +112,12 @@ def band_monthly_spends(households: DataFrame, current: DataFrame) -> DataFrame:
 def income_band_monthly_spend(households: DataFrame, current: DataFrame) -> DataFrame:
     """Distribution of household monthly spend per band and month, with exact lower quartiles."""
     spends = band_monthly_spends(households, current)
-    sums = spends.groupBy("band", "year_month").agg(
-        F.count(F.lit(1)).cast("long").alias("n_households"),
-        F.sum("spend").cast("decimal(22,2)").alias("total_spend"),
+    quartiles = lower_percentiles(
+        spends, ["band", "year_month"], "spend", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, count_as="_n", sum_as="_total"
     )
-    quartiles = lower_percentiles(spends, ["band", "year_month"], "spend", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
-    return sums.join(quartiles, ["band", "year_month"]).select(
+    return quartiles.withColumns(
+        {"n_households": F.col("_n").cast("long"), "total_spend": F.col("_total").cast("decimal(22,2)")}
+    ).select(
         "band",
         "year_month",
         "n_households",
@@ -147,26 +147,6 @@ def income_band_profile(households: DataFrame, current: DataFrame, single_loyali
     )
 
 
-def income_summary(households: DataFrame, current: DataFrame) -> DataFrame:
-    """Band counts with the median range and each band's number of trips."""
-    counts = income_band_counts(households)
-    median = median_income_range(median_adjusted_income(households))
-    trips = income_band_trips(households, current).groupBy("band").agg(F.count(F.lit(1)).cast("long").alias("n_trips"))
-    return (
-        counts.crossJoin(F.broadcast(median))
-        .join(trips, "band", "left")
-        .select(
-            "band",
-            "n_households",
-            "pct",
-            "median_income",
-            "lower_bound",
-            "upper_bound",
-            F.coalesce("n_trips", F.lit(0)).cast("long").alias("n_trips"),
-        )
-    )
-
-
 # DuckDB: adjusted incomes (``adj``), bands (``bands``) and the lower median (``med``).
 _ADJUSTED_CTES = """
 adj AS (SELECT hh_id, hh_income, hh_size,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions import pearson_r, period
-from cartwise.plans.cadence import GAPS_CTE, trip_gaps
+from cartwise.plans.cadence import GAPS_CTE, shopping_day_gaps
 from cartwise.plans.trips import CURRENT_TRIPS_CTE, dated_trips
 
 
@@ -77,11 +77,15 @@ def monthly_avg_trips(current: DataFrame, grain: str = "month") -> DataFrame:
 
 
 def monthly_avg_gap(current: DataFrame, grain: str = "month") -> DataFrame:
-    """Mean of household mean gaps; a gap belongs to the later trip's period."""
-    per = trip_gaps(current).groupBy(period("trip_date", grain).alias("period"), "hh_id").agg(
-        F.avg("gap_days").alias("g")
+    """Mean of household mean gaps; a gap belongs to the later trip's period.
+
+    Every paid trip but a household's first has a gap; further trips of a day have 0.
+    """
+    n_gaps = F.col("n_trips") - F.col("gap_days").isNull().cast("int")
+    per = shopping_day_gaps(current).groupBy(period("trip_date", grain).alias("period"), "hh_id").agg(
+        F.try_divide(F.coalesce(F.sum("gap_days"), F.lit(0)), F.sum(n_gaps)).alias("g")
     )
-    return per.groupBy("period").agg(F.avg("g").cast("double").alias("avg_gap_days"))
+    return per.where(F.col("g").isNotNull()).groupBy("period").agg(F.avg("g").cast("double").alias("avg_gap_days"))
 
 
 def monthly_items_vs_trips(purchases: DataFrame, current: DataFrame, grain: str = "month") -> DataFrame:

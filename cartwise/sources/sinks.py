@@ -29,32 +29,15 @@ def write_table(df: DataFrame, path: str, partition_by: str | list[str] | None =
     return df.sparkSession.read.parquet(path)
 
 
-def write_clustered(df: DataFrame, path: str, key: str, order: list[str] | None = None,
-                    n_files: int | None = None) -> DataFrame:
-    """Store ``df`` clustered by ``key``: rows of a key sit together, sorted by ``order``.
-
-    Rows are hash-partitioned on ``key`` into ``n_files`` (default: the
-    session's shuffle partition count) and sorted within each file, so later
-    per-key scans read few row groups and Parquet min/max statistics prune
-    well.
-    """
-    spark = df.sparkSession
-    n = n_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartition(n, key).sortWithinPartitions(key, *(order or []))
-    laid_out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def write_range_clustered(df: DataFrame, path: str, keys: list[str], n_files: int | None = None) -> DataFrame:
     """Store ``df`` sorted on ``keys`` across files, replacing earlier output.
 
     Rows are range-partitioned on all of ``keys`` (sampled bounds) into
     ``n_files`` (default: the session's shuffle partition count) and sorted
     within each file, so each file holds one contiguous slice of the key
-    order and Parquet min/max statistics on the first key prune well.  Unlike
-    :func:`write_clustered`, a first key holding a large share of the rows
-    is split over several files by the following keys instead of landing
-    whole in one task.
+    order and Parquet min/max statistics on the first key prune well.  A first
+    key holding a large share of the rows is split over several files by the
+    following keys instead of landing whole in one task.
     """
     spark = df.sparkSession
     n = n_files or int(spark.conf.get("spark.sql.shuffle.partitions"))

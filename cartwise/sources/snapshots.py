@@ -64,21 +64,11 @@ def read_snapshot(spark: SparkSession, table_dir: str, batch_id: int | None = No
     return spark.read.parquet(snapshot_path(table_dir, batch_id))
 
 
-def write_snapshot(df: DataFrame, table_dir: str, batch_id: int, cluster_by: str | None = None,
-                   sort_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the snapshot of ``batch_id`` (replacing a partial earlier attempt).
-
-    With ``cluster_by`` rows are hash-partitioned on that key and sorted
-    within each file, so readers filtering on the key skip row groups.
-    """
-    spark = df.sparkSession
-    out = df
-    if cluster_by:
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartition(n, cluster_by).sortWithinPartitions(cluster_by, *(sort_by or []))
+def write_snapshot(df: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
+    """Write ``df`` as the snapshot of ``batch_id`` (replacing a partial earlier attempt)."""
     path = snapshot_path(table_dir, batch_id)
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def snapshot_file_count(spark: SparkSession, table_dir: str, batch_id: int) -> int:

@@ -19,7 +19,6 @@ from cartwise.operators import (
     row_at_rank,
     top_k_per_group,
     with_previous,
-    with_previous_skew_safe,
     with_previous_split,
 )
 from cartwise.plans.loyalty import loyalist_retention_by_quarter
@@ -175,17 +174,14 @@ def test_split_previous_equals_plain_previous(spark):
     # Made-up trips: one household holds most rows, with several trips on some days.
     rows = []
     for tc in range(600):
-        hh = 1 if rng.random() < 0.6 else rng.randint(2, 30)
+        hh = 1 if rng.random() < 0.6 else rng.choice([None, *range(2, 31)])
         rows.append((hh, tc, dt.date(2004, 1, 1) + dt.timedelta(days=rng.randint(0, 60)), rng.randint(1, 5)))
     df = spark.createDataFrame(rows, "hh_id long, tc_id long, trip_date date, r long")
     cols = ["tc_id", "trip_date", "r"]
     split = with_previous_split(df, "hh_id", "trip_date", "tc_id", cols)
     plain = with_previous(df, "hh_id", ["trip_date", "tc_id"], cols)
-    expected = sorted(plain.collect())
-    assert sorted(split.select(*plain.columns).collect()) == expected
-    # A low threshold sends the large household through the split path, the rest through the window.
-    mixed = with_previous_skew_safe(df, "hh_id", "trip_date", "tc_id", cols, hot_rows=100)
-    assert sorted(mixed.select(*plain.columns).collect()) == expected
+    by_trip = {r.tc_id: r for r in plain.collect()}
+    assert {r.tc_id: r for r in split.select(*plain.columns).collect()} == by_trip
 
 
 def test_row_at_rank_returns_lower_median_row(spark):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwise.plans.reports import merged_current_trips
 from cartwise.sources.schemas import TRIPS
-from cartwise.sources.sinks import register_view, write_clustered, write_csv, read_csv, write_range_clustered, write_table
+from cartwise.sources.sinks import register_view, write_csv, read_csv, write_range_clustered, write_table
 
 
 def test_partitioned_write_replaces_only_written_partitions(spark):
@@ -25,15 +25,6 @@ def test_partitioned_write_replaces_only_written_partitions(spark):
     assert [(r.id, r.year_month) for r in whole.collect()] == [(20, 200402)]
 
 
-def test_clustered_write_keeps_rows_and_groups_keys(spark):
-    folder = os.path.join(tempfile.mkdtemp(prefix="cartwise-sink-"), "c")
-    df = spark.range(0, 500).select((F.col("id") % 37).alias("hh_id"), F.col("id").alias("tc_id"))
-    out = write_clustered(df, folder, "hh_id", ["tc_id"], n_files=4)
-    assert sorted(out.collect()) == sorted(df.collect())
-    per_file = out.select("hh_id", F.input_file_name().alias("f")).distinct()
-    assert per_file.groupBy("hh_id").count().where("count > 1").count() == 0
-
-
 def test_range_clustered_write_spreads_a_dominant_key_over_ordered_files(spark):
     folder = os.path.join(tempfile.mkdtemp(prefix="cartwise-sink-"), "r")
     # Household 7 holds 80% of the rows; the rest are spread over 20 households.
