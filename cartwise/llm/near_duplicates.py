@@ -1,18 +1,24 @@
 """Near-duplicate documents: an n-gram Jaccard join by a MinHash LSH forest.
 
 Every distinct text gets one label per tree, the row of its minimum hashes.
-Sorted labels are a prefix tree: texts with much in common share long
-prefixes and stand side by side.  Matches are taken from the longest common
-prefixes first and prefixes are shortened to the depth at which the forest
-finds pairs at the threshold with the target recall.  Candidates are then
-verified by the exact Jaccard similarity of their word n-grams, and verified
-links are joined into classes.
+Labels are a prefix tree: texts with much in common share long prefixes.
+Prefixes are shortened to the depth at which the forest finds pairs at the
+threshold with the target recall.  All texts that share a prefix are compared
+bit by bit, and what looks alike is joined into groups.  Within a group all
+pairs are compared by the exact Jaccard similarity of their word n-grams, and
+the verified links are joined into classes.
+
+Large groups are dealt out in blocks, and each block is compared with itself
+and with every other one, in a task of its own.  A comparison passes on one
+row for each text, with the number of its links and one text that they connect
+it to, so the tables stay small where very many texts are alike.
 """
 
 from __future__ import annotations
 
-from collections import OrderedDict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +34,11 @@ DEPTH = 8
 HASHES = 128  # also compared bit by bit to judge candidates before their texts are fetched
 LABEL_BYTES = 2
 RECALL = 0.995
-NEIGHBOURS = 4
-LOOK_BACK = 64  # rows compared at first; the search widens until it has found enough
+# rows of a block; a comparison holds two blocks in memory
+SIGNATURE_BLOCK = 512
+TEXT_BLOCK = 128
 
 _SEEDS = np.random.default_rng(20).integers(1, 1 << 32, (2, HASHES), dtype=np.uint32)
-_BITS = np.array([bin(i).count("1") for i in range(256)], np.uint8)
 
 
 def match_depth(threshold: float, recall: float = RECALL, trees: int = TREES, depth: int = DEPTH) -> int:
@@ -72,114 +78,102 @@ def _sign(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
         )
 
 
-def _look_alikes(ids: list[int], bits: bytearray, own: bytes, most_apart: float) -> list[int]:
-    """The nearest rows before this one that look alike, searched as far back as it takes to find enough."""
-    found: list[int] = []
-    end, width, size = len(ids), LOOK_BACK, len(own)
-    while end and len(found) < NEIGHBOURS:
-        start = max(0, end - width)
-        others = np.frombuffer(bytes(bits[start * size : end * size]), np.uint8).reshape(-1, size)
-        apart = _BITS[others ^ np.frombuffer(own, np.uint8)].sum(axis=1)
-        found += [ids[start + i] for i in np.flatnonzero(apart <= most_apart)[::-1]]
-        end, width = start, 2 * width
-    return found[:NEIGHBOURS]
+def _blocks_to_compare(rows: DataFrame, group: str, content: str, block: int) -> DataFrame:
+    """Every pair of blocks of each group, as rows that stand together: group, one, two, own, text_id, content.
 
+    ``rows`` has the ``n`` rows of its group in every row.
+    """
+    blocks = F.ceil(F.col("n") / block)
+    dealt = rows.select(group, "text_id", content, F.pmod(F.xxhash64("text_id"), blocks).alias("own"), blocks.alias("blocks"))
+    pairs = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).select(
+        group, F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own", "text_id", content
+    )
+    return pairs.repartition(group, "one", "two").sortWithinPartitions(group, "one", "two")
 
-def _neighbours(batches: Iterable[pa.RecordBatch], prefix: int, least_alike: float) -> Iterator[pa.RecordBatch]:
-    """Pairs of texts close in a tree, from rows sorted by tree and label.
 
-    A row is compared with those before it that share the prefix, nearest
-    first, by their bits; the nearest that look alike are candidates.  The
-    first and last rows of a partition are also given out, for the pairs
-    that a partition border separates.
-    """
-    most_apart = HASHES * (1 - least_alike) / 2
-    shared = None
-    run_ids: list[int] = []
-    run_bits = bytearray()
-    first_rows: list[tuple] = []
-    last_rows: list[tuple] = []
-    for batch in batches:
-        pairs = []
-        for row in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-            key, text_id, bits = row
-            if len(first_rows) < NEIGHBOURS:
-                first_rows.append(row)
-            if key[:prefix] != shared:
-                shared, run_ids, run_bits, last_rows = key[:prefix], [], bytearray(), []
-            pairs += [(other, text_id) for other in _look_alikes(run_ids, run_bits, bits, most_apart)]
-            run_ids.append(text_id)
-            run_bits += bits
-            last_rows = [*last_rows[1 - NEIGHBOURS :], row]
-        yield _pair_batch(pairs)
-    if first_rows:
-        keys, ids, bits = zip(*dict.fromkeys(first_rows + last_rows), strict=True)
-        none = pa.nulls(len(ids), pa.int64())
-        yield pa.record_batch([none, none, pa.array(keys, pa.binary()), pa.array(ids, pa.int64()), pa.array(bits, pa.binary())],
-                              ["a", "b", "key", "text_id", "bits"])
-
-
-def _pair_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
-    ends = np.array(pairs, np.int64).reshape(-1, 2)
-    ends.sort(axis=1)
-    ends = np.unique(ends, axis=0)
-    return pa.record_batch([pa.array(ends[:, 0]), pa.array(ends[:, 1]), pa.nulls(len(ends), pa.binary()),
-                            pa.nulls(len(ends), pa.int64()), pa.nulls(len(ends), pa.binary())],
-                           ["a", "b", "key", "text_id", "bits"])
-
-
-_CANDIDATES = "a bigint, b bigint, key binary, text_id bigint, bits binary"
-
-
-def candidate_pairs(signed: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a < b) of text ids that the forest holds for similar.
-
-    Sorting deals the rows out by whole labels and ids, so a prefix shared by
-    very many texts spreads over tasks.
+def _with_group_size(rows: DataFrame, group: str) -> DataFrame:
+    """``n``, the number of rows of the group, for the rows of groups of two or more."""
+    sizes = materialize(rows.groupBy(group).agg(F.count("*").alias("n")).where("n > 1"), "group-sizes")
+    # groups grow in number with the corpus, so they are merged at every size
+    return rows.join(sizes.hint("merge"), group)
+
+
+def _parts(alike: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix, the first row that it is connected to."""
+    firsts = np.arange(len(alike))
+    left = np.ones(len(alike), bool)
+    for first in range(len(alike)):
+        todo = [first] if left[first] else []
+        left[first] = False
+        while todo:
+            reached = np.flatnonzero(alike[todo.pop()] & left)
+            left[reached] = False
+            firsts[reached] = first
+            todo += reached.tolist()
+    return firsts
+
+
+_LINKS = "a bigint, b bigint, n bigint"
+
+
+def _compare(batches: Iterable[pa.RecordBatch], alike: Callable[[list[bytes]], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Compare the rows of ``_blocks_to_compare``.
+
+    Returns a row for each text ``a`` that is like others: their number ``n``
+    and one text ``b`` (for one of them itself) that connects all of them.
     """
-    prefix = 1 + LABEL_BYTES * match_depth(threshold)
+    rows = (
+        row for batch in batches
+        for row in zip(*(batch.column(i).to_pylist() for i in range(5)), text_bytes(batch.column(5)), strict=True)
+    )
+    for (_, one, two), members in groupby(rows, itemgetter(0, 1, 2)):
+        _, _, _, own, ids, contents = zip(*members, strict=True)
+        blocks, ids = np.array(own), np.array(ids, np.int64)
+        apart = blocks[:, None] != blocks if one != two else ~np.eye(len(ids), dtype=bool)
+        found = alike(list(contents)) & apart
+        counts = found.sum(axis=1)
+        linked = np.flatnonzero(counts)
+        if not len(linked):
+            continue
+        yield pa.record_batch([ids[linked], ids[_parts(found)[linked]], counts[linked].astype(np.int64)], ["a", "b", "n"])
+
+
+def look_alikes(signed: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) that connect all texts that share a prefix in a tree and look alike by their bits."""
     # four standard deviations of the bitwise estimate below the threshold
     least_alike = max(0.2, threshold - 8 * (0.25 * (1 - threshold**2) / HASHES) ** 0.5)
-    size = LABEL_BYTES * DEPTH
+    size, prefix = LABEL_BYTES * DEPTH, LABEL_BYTES * match_depth(threshold)
 
-    def near(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _neighbours(rows, prefix, least_alike)
+    def alike(bits: list[bytes]) -> np.ndarray:
+        signs = np.unpackbits(np.frombuffer(b"".join(bits), np.uint8).reshape(len(bits), -1), axis=1) * np.float32(2) - 1
+        return signs @ signs.T >= HASHES * least_alike
 
     trees = F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(TREES - 1)),
-        lambda t: F.concat(F.unhex(F.lpad(F.hex(t), 2, "0")), F.substring("labels", t * size + 1, F.lit(size))),
+        lambda t: F.concat(F.unhex(F.lpad(F.hex(t), 2, "0")), F.substring("labels", t * size + 1, F.lit(prefix))),
     ))
     rows = signed.where("labels is not null").select(trees.alias("key"), "text_id", "bits")
-    found = materialize(
-        rows.repartitionByRange("key", "text_id").sortWithinPartitions("key", "text_id").mapInArrow(near, _CANDIDATES),
-        "candidates",
-    )
-    borders = found.where("a is null").select("key", "text_id", "bits").coalesce(1)
-    across = borders.sortWithinPartitions("key", "text_id").mapInArrow(near, _CANDIDATES)
-    return found.where("a is not null").unionByName(across.where("a is not null")).select("a", "b").distinct()
-
-
-def _verify(batches: Iterable[pa.RecordBatch], width: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    """The pairs whose exact similarity reaches the threshold."""
-    known: OrderedDict[int, np.ndarray] = OrderedDict()
-
-    def shingles(text_id: int, text: bytes) -> np.ndarray:
-        if text_id not in known:
-            known[text_id] = shingle_hashes(text, width)
-            if len(known) > 64:
-                known.popitem(last=False)
-        return known[text_id]
-
-    for batch in batches:
-        alike = []
-        ids = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        texts = text_bytes(batch.column(2)), text_bytes(batch.column(3))
-        for a, b, text_a, text_b in zip(*ids, *texts, strict=True):
-            one, other = shingles(a, text_a), shingles(b, text_b)
-            shared = len(np.intersect1d(one, other, assume_unique=True))
-            alike.append(shared / (len(one) + len(other) - shared))
-        kept = pa.array(np.array(alike) >= threshold)
-        yield pa.record_batch([batch.column(0), batch.column(1), pa.array(alike, pa.float64())], ["a", "b", "jaccard"]).filter(kept)
+    blocks = _blocks_to_compare(_with_group_size(rows, "key"), "key", "bits", SIGNATURE_BLOCK)
+    return blocks.mapInArrow(lambda batches: _compare(batches, alike), _LINKS).where("a != b").select("a", "b").distinct()
+
+
+def similarities(texts: list[bytes], width: int) -> np.ndarray:
+    """The exact Jaccard similarity of the word runs of every two texts."""
+    sets = [shingle_hashes(text, width) for text in texts]
+    sizes = np.array([len(one) for one in sets])
+    _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = counts > 1
+    kept = common[columns]
+    rows, columns = np.repeat(np.arange(len(sets)), sizes)[kept], (np.cumsum(common) - 1)[columns[kept]]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    shared = np.zeros((len(sets), len(sets)))
+    for start in range(0, int(common.sum()), 4096):
+        first, last = np.searchsorted(columns, (start, start + 4096))
+        holds = np.zeros((len(sets), columns[last - 1] - start + 1), np.float32)
+        holds[rows[first:last], columns[first:last] - start] = 1
+        shared += holds @ holds.T
+    return shared / (sizes[:, None] + sizes - shared)
 
 
 def near_duplicate_classes(
@@ -192,8 +186,7 @@ def near_duplicate_classes(
     and a shorter text is one run.  Classes are what links and identical
     texts connect.  Returns one row per input row: the id, ``class_id`` (the
     least id of the class), ``n_links`` (other texts with a verified link to
-    this one; in classes of more than a few texts, at least those nearest to
-    it) and ``class_size`` (rows).
+    this one) and ``class_size`` (rows).
 
     A null text counts as empty; empty texts are one class of their own.  Ids
     must be unique and are cast to bigint; rows with a null id are alone in
@@ -214,20 +207,18 @@ def near_duplicate_classes(
         ),
         "texts",
     )
-    pairs = materialize(candidate_pairs(texts, threshold), "pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("row_id")).distinct()
+    groups = connected_components(materialize(look_alikes(texts, threshold), "look-alikes"))
+    grouped = materialize(_with_group_size(groups.withColumnRenamed("node", "text_id"), "component"), "groups")
     # the ids grow with the corpus, so they are merged with the texts at every size
-    wanted = materialize(rows.join(needed.hint("merge"), "row_id", "left_semi"), "compared")
-    compared = (
-        pairs.join(wanted.select(F.col("row_id").alias("b"), F.col("content").alias("text_b")), "b")
-        .join(wanted.select(F.col("row_id").alias("a"), F.col("content").alias("text_a")), "a")
-        .select("a", "b", "text_a", "text_b")
-    )
-    links = materialize(
-        compared.mapInArrow(lambda batches: _verify(batches, width, threshold), "a bigint, b bigint, jaccard double"), "links"
+    contents = rows.join(grouped.hint("merge"), rows["row_id"] == grouped["text_id"]).select("component", "text_id", "content", "n")
+    found = materialize(
+        _blocks_to_compare(contents, "component", "content", TEXT_BLOCK).mapInArrow(
+            lambda batches: _compare(batches, lambda texts: similarities(texts, width) >= threshold), _LINKS
+        ),
+        "links",
     )
-    classes = connected_components(links.select("a", "b"))
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    classes = connected_components(found.where("a != b").select("a", "b"))
+    degrees = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n_links"))
     members = (
         texts.select("digest", "text_id", "n_rows")
         .join(classes, texts["text_id"] == classes["node"], "left").drop("node")

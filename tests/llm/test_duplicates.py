@@ -86,6 +86,29 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {row.doc_id for row in keep_one_of_each_class(docs).collect()} == set(leader)
 
 
+def texts_of_one_template(pairs: int) -> list[str]:
+    """Made-up texts with a similarity of about 0.7, and a copy of each at about 0.85."""
+    rng = random.Random(8)
+    template = made_up_text(rng, 200).split()
+    texts = []
+    for number in range(pairs):
+        words = list(template)
+        for changes in (3, 3):
+            for place in rng.sample(range(5, 195), changes):
+                words[place] = f"changed{number}x{place}"
+            texts.append(" ".join(words))
+    return texts
+
+
+def test_pairs_are_found_among_many_texts_of_one_template(spark):
+    texts = texts_of_one_template(150)
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    links = [sum(len(one & other) >= 0.8 * len(one | other) for other in sets) - 1 for one in sets]
+    found = rows_of(near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert [found[i].n_links for i in range(len(texts))] == links
+    assert all(found[i].class_id == found[i + 1].class_id for i in range(0, len(texts), 2))
+
+
 def test_near_duplicates_take_odd_rows(odd_documents, no_documents):
     found = near_duplicate_classes(odd_documents).collect()
     assert len(found) == odd_documents.count()
