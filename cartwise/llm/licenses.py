@@ -4,7 +4,8 @@ A notice is aligned to a passage by the words that occur exactly once in
 both: the longest run of them in the same order are anchors, and the gaps
 between anchors are aligned alike.  The coverage is the share of the notice's
 words that found a partner, so changed, missing or added words lower it only
-by their number.
+by their number.  The words that name the license, its variant and version
+(in square brackets in the notice) must all be there, side by side.
 """
 
 from __future__ import annotations
@@ -19,15 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.llm.byte_pairs import slices
+from cartwise.llm.license_texts import NOTICES
 
-# Short notices by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-}
 MIN_COVERAGE = 0.8
 
 _WORDS = regex.compile(r"[\p{L}\p{N}]++(?:[.-][\p{L}\p{N}]++)*+").findall
@@ -37,6 +31,17 @@ def words_of(text: str) -> list[str]:
     return _WORDS(text.lower())
 
 
+def _marked(notice: str) -> list[range]:
+    """The places of the words in each pair of square brackets."""
+    found, place = [], 0
+    for i, part in enumerate(regex.split(r"[\[\]]", notice)):
+        size = len(words_of(part))
+        if i % 2:
+            found.append(range(place, place + size))
+        place += size
+    return found
+
+
 def _rising(places: Sequence[int]) -> list[int]:
     """Positions of a longest increasing subsequence."""
     tops: list[int] = []
@@ -83,28 +88,48 @@ def patience_matches(text: Sequence[str], notice: Sequence[str]) -> list[tuple[i
 class NoticeFinder:
     """Looks for notices in whole texts."""
 
-    def __init__(self, notices: Mapping[str, str], min_coverage: float = MIN_COVERAGE):
+    def __init__(self, notices: Mapping[str, str] | Iterable[tuple[str, str]], min_coverage: float = MIN_COVERAGE):
         self.min_coverage = min_coverage
-        self.notices = {name: words_of(text) for name, text in notices.items()}
-        self.kinds = {name: frozenset(words) for name, words in self.notices.items()}
+        self.notices = []
+        for name, text in notices.items() if isinstance(notices, Mapping) else notices:
+            words, marked = words_of(text), _marked(text)
+            self.notices.append((name, words, frozenset(words), marked, frozenset(words[i] for places in marked for i in places)))
 
-    def best(self, text: str) -> tuple[str | None, float, int | None, int | None]:
-        """The notice covered best, its coverage, and the first and last word aligned."""
+    def all(self, text: str) -> list[tuple[str, float, int, int]]:
+        """Every notice in the text: its name, its coverage, and the first and last word aligned.
+
+        Where passages overlap, the one with most words aligned counts.
+        """
         words = words_of(text)
         kinds = set(words)
-        best: tuple = (None, 0.0, None, None)
-        for name, notice in self.notices.items():
+        found = []
+        for name, notice, notice_kinds, marked, needed in self.notices:
             # a good cover can lack only so many of the notice's words
-            spare = len(notice) * (1 - self.min_coverage)
-            here = kinds & self.kinds[name]
-            if len(here) < len(self.kinds[name]) - spare:
+            least = len(notice_kinds) - len(notice) * (1 - self.min_coverage)
+            if not needed <= kinds or len(here := kinds & notice_kinds) < least:
                 continue
-            for start, end in self._windows(words, here, len(notice), len(self.kinds[name]) - spare):
+            for start, end in self._windows(words, here, len(notice), least):
                 pairs = patience_matches(words[start:end], notice)
                 coverage = len(pairs) / len(notice)
-                if coverage >= self.min_coverage and coverage > best[1]:
-                    best = name, coverage, start + pairs[0][0], start + pairs[-1][0]
-        return best
+                if coverage >= self.min_coverage and self._side_by_side(pairs, marked):
+                    first, last = start + pairs[0][0], start + pairs[-1][0]
+                    found.append((-len(pairs), last - first, first, last, coverage, name))
+        kept: list[tuple[str, float, int, int]] = []
+        for _, _, first, last, coverage, name in sorted(found, key=lambda match: match[:3]):
+            if all(last < other[2] or first > other[3] for other in kept):
+                kept.append((name, coverage, first, last))
+        return sorted(kept, key=lambda match: match[2])
+
+    def best(self, text: str) -> tuple[str | None, float, int | None, int | None]:
+        """The notice covered best, the first of equal ones."""
+        return max(self.all(text), key=lambda match: match[1], default=(None, 0.0, None, None))
+
+    @staticmethod
+    def _side_by_side(pairs: list[tuple[int, int]], marked: list[range]) -> bool:
+        partners = {place: at for at, place in pairs}
+        return all(
+            partners.get(place, -1) == partners.get(places[0], -2) + place - places[0] for places in marked for place in places
+        )
 
     @staticmethod
     def _windows(words: list[str], kinds: set[str], size: int, least: float) -> Iterator[tuple[int, int]]:
@@ -124,25 +149,36 @@ class NoticeFinder:
                 next_start = place + step if step < size else place + 1
 
 
+_NOTICE = pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("first_word", pa.int32()), ("last_word", pa.int32())])
+
+
 def license_coverage(
-    docs: DataFrame, notices: Mapping[str, str] = NOTICES, min_coverage: float = MIN_COVERAGE, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, notices: Mapping[str, str] | Iterable[tuple[str, str]] = NOTICES,
+    min_coverage: float = MIN_COVERAGE, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
-    """The license notice that each text covers best.
+    """The license notices in each text.
 
-    Returns one row per input row: the id, ``license`` (null if no notice
-    reaches ``min_coverage``), ``coverage`` (0 then) and ``first_word`` and
-    ``last_word`` of the passage.  Of equal covers the notice listed first
-    counts.  A null text counts as empty; repeated rows get equal results.
+    Returns one row per input row: the id; ``license``, ``coverage``,
+    ``first_word`` and ``last_word`` of the notice covered best (null, 0, null
+    and null if none reaches ``min_coverage``), the first of equal ones; and
+    ``notices``, the same four values of every notice, in order.  A null text
+    counts as empty; repeated rows get equal results.
     """
     finder = NoticeFinder(notices, min_coverage)
+    names = [field.name for field in _NOTICE]
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                found = [finder.best(text or "") for text in part.column(1).to_pylist()]
-                kinds = (pa.string(), pa.float64(), pa.int32(), pa.int32())
-                columns = [pa.array(values, kind) for values, kind in zip(zip(*found, strict=True), kinds, strict=True)]
-                yield pa.record_batch([part.column(0), *columns], [id_col, "license", "coverage", "first_word", "last_word"])
+                found = [[dict(zip(names, match, strict=True)) for match in finder.all(text or "")] for text in part.column(1).to_pylist()]
+                yield pa.record_batch([part.column(0), pa.array(found, pa.list_(_NOTICE))], [id_col, "notices"])
 
     rows = docs.select(docs[id_col].cast("bigint").alias(id_col), F.col(text_col).cast("string").alias(text_col))
-    return rows.mapInArrow(scan, f"`{id_col}` bigint, license string, coverage double, first_word int, last_word int")
+    scanned = rows.mapInArrow(
+        scan, f"`{id_col}` bigint, notices array<struct<license: string, coverage: double, first_word: int, last_word: int>>"
+    )
+    best = F.get(F.filter("notices", lambda notice: notice["coverage"] == F.array_max("notices.coverage")), F.lit(0))
+    return scanned.select(
+        id_col, best["license"].alias("license"), F.coalesce(best["coverage"], F.lit(0.0)).alias("coverage"),
+        best["first_word"].alias("first_word"), best["last_word"].alias("last_word"), "notices",
+    )

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cartwise.llm.byte_pairs import BytePairEncoder, decode_tokens, encode_texts, parse_ranks
 from cartwise.llm.fingerprints import fingerprint, fingerprint_edits, likeness, with_paragraphs, without_paragraphs
-from cartwise.llm.licenses import NOTICES, NoticeFinder, license_coverage, patience_matches
+from cartwise.llm.license_texts import NOTICES
+from cartwise.llm.licenses import NoticeFinder, license_coverage, patience_matches
 from cartwise.llm.mixing import mix_sources, take_mix
 from cartwise.llm.queries import URL_RULES, ranks_path
 from cartwise.llm.url_rules import judge_urls
@@ -108,6 +109,15 @@ def test_mix_takes_odd_rows(odd_documents, no_documents):
     assert mix_sources(no_documents).isEmpty()
 
 
+def test_a_notice_needs_the_words_that_name_its_license():
+    finder = NoticeFinder(NOTICES)
+    assert finder.best("Released under the BSD License.")[0] is None
+    assert finder.best("It was released under the same license.")[0] is None
+    assert finder.best("Licensed under CC BY-SA 4.0.")[0] == "CC-BY-SA-4.0"
+    for kind, version, name in (("", 2, "GPL-2.0-only"), ("", 3, "GPL-3.0-only"), ("Lesser ", 3, "LGPL-3.0-only")):
+        assert finder.best(f"This work is licensed under the GNU {kind}General Public License, version {version}.")[0] == name
+
+
 def test_notices_are_found_among_other_words(odd_documents, no_documents):
     rng = random.Random(3)
     finder = NoticeFinder(NOTICES)
