@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.llm.byte_pairs import slices
-from cartwise.llm.license_texts import NOTICES
+from cartwise.llm.license_texts import NOTICES, TEXTS
 
 MIN_COVERAGE = 0.8
 
@@ -153,7 +153,7 @@ _NOTICE = pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("fir
 
 
 def license_coverage(
-    docs: DataFrame, notices: Mapping[str, str] | Iterable[tuple[str, str]] = NOTICES,
+    docs: DataFrame, notices: Mapping[str, str] | Iterable[tuple[str, str]] = (*NOTICES.items(), *TEXTS),
     min_coverage: float = MIN_COVERAGE, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """The license notices in each text.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwise.llm.byte_pairs import BytePairEncoder, decode_tokens, encode_texts, parse_ranks
 from cartwise.llm.fingerprints import fingerprint, fingerprint_edits, likeness, with_paragraphs, without_paragraphs
-from cartwise.llm.license_texts import NOTICES
+from cartwise.llm.license_texts import NOTICES, TEXTS
 from cartwise.llm.licenses import NoticeFinder, license_coverage, patience_matches
 from cartwise.llm.mixing import mix_sources, take_mix
 from cartwise.llm.queries import URL_RULES, ranks_path
@@ -118,6 +118,15 @@ def test_a_notice_needs_the_words_that_name_its_license():
         assert finder.best(f"This work is licensed under the GNU {kind}General Public License, version {version}.")[0] == name
 
 
+def test_every_notice_and_full_text_is_found(spark):
+    rng = random.Random(4)
+    two = f"{NOTICES['MIT']} {made_up_text(rng, 40)} {NOTICES['Apache-2.0']}"
+    texts = [two, *(f"{made_up_text(rng, 60)} {text} {made_up_text(rng, 60)}" for _, text in TEXTS)]
+    found = license_coverage(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [(notice.license, notice.first_word, notice.last_word) for notice in found[0].notices] == [("MIT", 0, 4), ("Apache-2.0", 45, 51)]
+    assert [[notice.license for notice in row.notices] for row in found[1:]] == [[name] for name, _ in TEXTS]
+
+
 def test_notices_are_found_among_other_words(odd_documents, no_documents):
     rng = random.Random(3)
     finder = NoticeFinder(NOTICES)
