@@ -1,11 +1,15 @@
-"""Removal of line runs that repeat across a corpus, by a distributed suffix array.
+"""Removal of passages that repeat across a corpus, by a distributed suffix array.
 
-The corpus is a sequence of lines.  Prefix doubling ranks the suffix at every
-line by its first 1, 2, 4, ... lines: the rank for twice as many lines comes
-from sorting pairs of ranks.  Suffixes with the same rank are an interval of
+The corpus is a sequence of sentences; a line break ends a sentence, too.
+Prefix doubling ranks the suffix at every sentence by its first 1, 2, 4, ...
+sentences: the rank for twice as many comes from sorting pairs of ranks.  Suffixes with the same rank are an interval of
 the suffix array with that common prefix.  Two ranks that overlap name a
 prefix of any length, which shows the runs that stand in several places; all
 but the first copy are removed.
+
+Only runs of many words are removed.  A short line stays however often it
+stands in the corpus, unless it is part of such a run: without its headings,
+greetings or list items the text around it would no longer make sense.
 """
 
 from __future__ import annotations
@@ -18,27 +22,37 @@ from cartwise.llm.storage import materialize
 from cartwise.operators.ranking import global_row_number
 
 MIN_WORDS = 50
+SENTENCE_END = r"(?<=[.!?]\s{1,4}|[。！？])(?=\S)"
+
 
+def _sentences(text: Column) -> Column:
+    """The sentences of a text in order, each with the number of its line."""
+    return F.flatten(F.transform(F.split(text, "\n"), lambda line, number: F.transform(
+        F.split(line, SENTENCE_END), lambda sentence: F.struct(number.alias("line"), sentence.alias("content"))
+    )))
 
-def _passages(lines: DataFrame, min_words: int) -> DataFrame:
-    """For every line, the shortest runs of ``min_words`` or more words that begin or end with it.
+
+def _passages(sentences: DataFrame, min_words: int) -> DataFrame:
+    """For every sentence, the shortest runs of ``min_words`` or more words that begin or end with it.
 
     Together these cover each repeated run of so many words, whatever its
-    length.  ``at`` counts lines that aren't blank, ``first`` and ``last`` all.
+    length.  ``at`` counts sentences that aren't blank, ``first`` and ``last``
+    all.  A run ends where a sentence is missing.
     """
-    own = W.partitionBy("doc_id")
-    counted = lines.withColumn("through", F.sum("words").over(own.orderBy("at"))).withColumn("before", F.col("through") - F.col("words"))
+    own = W.partitionBy("doc_id", "island")
+    islands = sentences.withColumn("island", F.col("at") - F.row_number().over(W.partitionBy("doc_id").orderBy("at")))
+    counted = islands.withColumn("through", F.sum("words").over(own.orderBy("at"))).withColumn("before", F.col("through") - F.col("words"))
     ahead = own.orderBy("before").rangeBetween(0, min_words - 1)
     behind = own.orderBy("through").rangeBetween(1 - min_words, 0)
     framed = counted.withColumns({
         "total": F.max("through").over(own),
-        "size": F.count("*").over(ahead), "last": F.max("line").over(ahead),
-        "size_back": F.count("*").over(behind), "first": F.min("line").over(behind),
+        "size": F.count("*").over(ahead), "last": F.max("place").over(ahead),
+        "size_back": F.count("*").over(behind), "first": F.min("place").over(behind),
     })
-    forward = F.struct("at", F.col("size").alias("size"), F.col("line").alias("first"), F.col("last").alias("last"))
+    forward = F.struct("at", F.col("size").alias("size"), F.col("place").alias("first"), F.col("last").alias("last"))
     backward = F.struct(
         (F.col("at") - F.col("size_back") + 1).cast("int").alias("at"), F.col("size_back").alias("size"),
-        F.col("first").alias("first"), F.col("line").alias("last"),
+        F.col("first").alias("first"), F.col("place").alias("last"),
     )
     found = F.array_compact(F.array(
         F.when(F.col("before") + min_words <= F.col("total"), forward), F.when(F.col("through") >= min_words, backward)
@@ -49,27 +63,35 @@ def _passages(lines: DataFrame, min_words: int) -> DataFrame:
 def _ranked(pairs: DataFrame) -> DataFrame:
     """Replace each pair (a, b) that occurs more than once by its place in sorted order."""
     repeated = pairs.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b")
-    return pairs.join(global_row_number(repeated, ["a", "b"], "rank"), ["a", "b"]).select("doc_id", "at", "rank")
+    return pairs.join(global_row_number(repeated, ["a", "b"], "rank"), ["a", "b"]).drop("a", "b")
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The later copies of repeated runs: doc_id and the ``first`` and ``last`` line of each.
+    """The later copies of repeated runs: doc_id and the ``first`` and ``last`` sentence of each.
 
-    A run counts if its whole lines have ``min_words`` or more words and stand
-    in an earlier place, by doc_id and line, that it doesn't overlap.  Blank
-    lines don't matter for equality.  Long runs appear as several that overlap.
+    A run counts if its whole sentences have ``min_words`` or more words and
+    stand in an earlier place, by doc_id and sentence, that it doesn't overlap.
+    Blank lines and white space around sentences don't matter for equality.
+    Long runs appear as several that overlap.
     """
+    placed = F.transform(
+        _sentences(F.col("text").cast("string")),
+        lambda sentence, place: F.struct(place.alias("place"), F.btrim(sentence["content"], F.lit(" \t\r")).alias("content")),
+    )
     split = docs.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "content")
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.posexplode(F.filter(placed, lambda sentence: sentence["content"].rlike(r"\S"))).alias("at", "of")
     )
-    lines = materialize(
-        split.where(F.col("content").rlike(r"\S")).select(
-            "doc_id", "line", F.unhex(F.md5("content")).alias("digest"), F.regexp_count("content", F.lit(r"\S+")).alias("words"),
-        ).withColumn("at", F.row_number().over(W.partitionBy("doc_id").orderBy("line"))),
-        "lines",
+    sentences = materialize(
+        split.select(
+            "doc_id", "at", "of.place", F.regexp_count("of.content", F.lit(r"\S+")).alias("words"),
+            F.unhex(F.md5("of.content")).alias("a"), F.lit(0).alias("b"),
+        ),
+        "sentences",
     )
-    passages = materialize(_passages(lines.drop("digest"), min_words), "passages")
-    ranks = materialize(_ranked(lines.select("doc_id", "at", F.col("digest").alias("a"), F.lit(0).alias("b"))), "ranks")
+    # a run can only repeat if each of its sentences does, so all others are left out
+    repeated = materialize(_ranked(sentences), "repeated")
+    passages = materialize(_passages(repeated.drop("rank"), min_words), "passages")
+    ranks = repeated.select("doc_id", "at", "rank")
     named = []
     length = 1
     while True:
@@ -102,32 +124,41 @@ def _joined(runs: DataFrame) -> DataFrame:
     return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("removed"))
 
 
-def _without(lines: Column, removed: Column) -> Column:
-    """The lines outside the spans."""
+def _without(sentences: Column, removed: Column) -> Column:
+    """The sentences outside the spans."""
     def between(place: Column) -> Column:
         start = F.when(place == 0, 0).otherwise(F.get(removed, place - 1)["last"] + 1)
-        end = F.coalesce(F.get(removed, place)["first"], F.size(lines))
-        return F.slice(lines, start + 1, end - start)
+        end = F.coalesce(F.get(removed, place)["first"], F.size(sentences))
+        return F.slice(sentences, start + 1, end - start)
 
     return F.flatten(F.transform(F.sequence(F.lit(0), F.size(removed)), between))
 
 
+def _text(sentences: Column) -> Column:
+    """The sentences as text, with a line break between those of different lines."""
+    def with_break(sentence: Column, place: Column) -> Column:
+        follows = (place > 0) & (F.get(sentences, place - 1)["line"] != sentence["line"])
+        return F.when(follows, F.concat(F.lit("\n"), sentence["content"])).otherwise(sentence["content"])
+
+    return F.array_join(F.transform(sentences, with_break), "")
+
+
 def repeated_line_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every document without the line runs that stand earlier in the corpus.
+    """Every document without the runs of sentences that stand earlier in the corpus.
 
     Returns doc_id, ``n_lines`` of the whole text, ``removed`` (array of first
-    and last line, from 0), ``n_removed`` lines and ``text``, the lines left.
-    A null text stays null with 0 lines; rows with a null id are returned
-    whole and not compared.  Ids must be unique.  An empty table gives an
-    empty result.
+    and last sentence, from 0; each line begins a new one), ``n_removed``
+    sentences and ``text``, what is left.  A null text stays null with 0 lines;
+    rows with a null id are returned whole and not compared.  Ids must be
+    unique.  An empty table gives an empty result.
     """
     removed = _joined(repeated_runs(docs, min_words)).withColumnRenamed("doc_id", "of")
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    lines = F.split("text", "\n")
-    return rows.join(removed, F.col("doc_id") == F.col("of"), "left").select(
+    left = F.when(F.col("removed").isNotNull(), _without(_sentences(F.col("text")), F.col("removed")))
+    return rows.join(removed, F.col("doc_id") == F.col("of"), "left").withColumn("left", left).select(
         "doc_id",
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).alias("n_lines"),
         F.coalesce("removed", F.array().cast("array<struct<first:int,last:int>>")).alias("removed"),
         F.coalesce(F.aggregate("removed", F.lit(0), lambda n, x: n + x["last"] - x["first"] + 1), F.lit(0)).alias("n_removed"),
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(_without(lines, F.col("removed")), "\n")).alias("text"),
+        F.when(F.col("removed").isNull(), F.col("text")).otherwise(_text(F.col("left"))).alias("text"),
     )

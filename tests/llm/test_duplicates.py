@@ -158,6 +158,15 @@ def test_line_runs_match_a_search_over_all_runs(spark):
         assert row.n_removed == len(gone)
 
 
+def test_a_repeated_passage_may_begin_and_end_inside_a_line(spark):
+    rng = random.Random(6)
+    passage = " ".join(made_up_text(rng, 12).strip() for _ in range(5))
+    texts = [f"One start. {passage} One end.", f"A line.\nOther start! {passage} Other end.\nLast line."]
+    found = rows_of(repeated_line_runs(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert found[0].text == texts[0]
+    assert found[1].text == "A line.\nOther start! Other end.\nLast line."
+
+
 def test_line_runs_take_odd_rows(odd_documents, no_documents):
     found = rows_of(repeated_line_runs(odd_documents))
     assert len(found) == odd_documents.count()
