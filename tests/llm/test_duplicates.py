@@ -109,6 +109,21 @@ def test_pairs_are_found_among_many_texts_of_one_template(spark):
     assert all(found[i].class_id == found[i + 1].class_id for i in range(0, len(texts), 2))
 
 
+def test_near_duplicates_do_not_depend_on_the_number_of_partitions(spark):
+    docs = spark.createDataFrame(list(enumerate(texts_of_one_template(60))), "doc_id bigint, text string")
+    before = {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    found = []
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        for partitions in (1, 12):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append(rows_of(near_duplicate_classes(docs)))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert found[0] == found[1]
+
+
 def test_near_duplicates_take_odd_rows(odd_documents, no_documents):
     found = near_duplicate_classes(odd_documents).collect()
     assert len(found) == odd_documents.count()
