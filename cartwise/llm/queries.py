@@ -23,6 +23,7 @@ from cartwise.llm.line_runs import repeated_line_runs
 from cartwise.llm.mixing import mix_sources
 from cartwise.llm.near_duplicates import near_duplicate_classes
 from cartwise.llm.quality import quality_scores
+from cartwise.llm.repeated_passages import remove_repeated_passages
 from cartwise.llm.toxicity import toxicity_scores
 from cartwise.llm.url_rules import judge_urls
 
@@ -125,3 +126,11 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document: five-word runs, similarity 0.8 or more."""
     return near_duplicate_classes(read(spark, folder, "documents"))
+
+
+def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document belong to passages of 35 or more words that repeat, and a digest of the rest."""
+    return remove_repeated_passages(read(spark, folder, "documents")).select(
+        "doc_id", "n_words", F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, span: n + span["last"] - span["first"] + 1).alias("n_removed"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
