@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.plans import (
+    affinity,
     approx,
     cadence,
     census,
@@ -20,10 +21,12 @@ from cartwise.plans import (
     lapse_risk,
     loyalty,
     monthly,
+    price_index,
     prices,
     private_label,
     profiles,
     quality,
+    recommendations,
     reports,
     segments,
 )
@@ -34,7 +37,6 @@ from cartwise.sources.panel import read_table
 from cartwise.sources.sinks import write_table
 from cartwise.streaming import trip_streams
 from cartwise.streaming.current_table import CURRENT_COLUMNS
-from cartwise.streaming.deliveries import merge_new_deliveries
 
 
 def _current(spark: SparkSession, panel_dir: str) -> DataFrame:
@@ -276,6 +278,18 @@ def basket_price_literal(spark: SparkSession, panel_dir: str) -> DataFrame:
     return prices.basket_price_literal(read_table(spark, panel_dir, "purchases"))
 
 
+def department_price_index(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Chained monthly price index per department over products sold in both months."""
+    return price_index.department_price_index(
+        read_table(spark, panel_dir, "purchases"), read_table(spark, panel_dir, "products"), _current(spark, panel_dir)
+    )
+
+
+def category_affinity(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Categories that share baskets, with lift."""
+    return affinity.category_affinity(read_table(spark, panel_dir, "purchases"), read_table(spark, panel_dir, "products"))
+
+
 # Private label ----------------------------------------------------------------
 
 def private_label_products(spark: SparkSession, panel_dir: str) -> DataFrame:
@@ -476,8 +490,7 @@ def load_panel(spark: SparkSession, panel_dir: str) -> DataFrame:
 
 def current_trips(spark: SparkSession, panel_dir: str) -> DataFrame:
     """The current trips table, after merging the deliveries that are new since the last call."""
-    merged = merge_new_deliveries(spark, f"{panel_dir}/trips.parquet", job_output_dir(spark, "current_trips", panel_dir))
-    return merged.select(*CURRENT_COLUMNS)
+    return trip_streams.current_trips_table(spark, panel_dir).select(*CURRENT_COLUMNS)
 
 
 def panel_census_report(spark: SparkSession, panel_dir: str) -> DataFrame:
@@ -519,6 +532,16 @@ def income_report(spark: SparkSession, panel_dir: str) -> DataFrame:
     return reports.income_report(spark, panel_dir, job_output_dir(spark, "income_report", panel_dir))
 
 
+def receipt_reconciliation(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Receipt totals against line totals per retailer, with every trip's status written."""
+    return reports.receipt_reconciliation(spark, panel_dir, job_output_dir(spark, "receipt_reconciliation", panel_dir))
+
+
+def brand_loyalty_report(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Reach, repeat buyers and need share of every brand, written as a report."""
+    return reports.brand_loyalty_report(spark, panel_dir, job_output_dir(spark, "brand_loyalty_report", panel_dir))
+
+
 # Streams ----------------------------------------------------------------------------
 
 def current_trips_stream(spark: SparkSession, panel_dir: str) -> DataFrame:
@@ -553,3 +576,17 @@ def lapse_risk_scores(spark: SparkSession, panel_dir: str) -> DataFrame:
 def lapse_risk_evaluation(spark: SparkSession, panel_dir: str) -> DataFrame:
     """Held-out accuracy and calibration of the lapse-risk model."""
     return lapse_risk.lapse_risk_evaluation(_current(spark, panel_dir), read_table(spark, panel_dir, "households"))
+
+
+def product_recommendations(spark: SparkSession, panel_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` best products for each household that it hasn't bought."""
+    return recommendations.product_recommendations(
+        read_table(spark, panel_dir, "purchases"), read_table(spark, panel_dir, "products"), _current(spark, panel_dir), k
+    )
+
+
+def recommendation_evaluation(spark: SparkSession, panel_dir: str, k: int = 10) -> DataFrame:
+    """Held-out hits of the learned recommendations and of a popularity list."""
+    return recommendations.recommendation_evaluation(
+        read_table(spark, panel_dir, "purchases"), read_table(spark, panel_dir, "products"), _current(spark, panel_dir), k
+    )

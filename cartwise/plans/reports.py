@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.plans import cadence, census, income, loyalty, monthly, prices, private_label, profiles
+from cartwise.plans import brands, cadence, census, income, loyalty, monthly, prices, private_label, profiles, reconciliation
 from cartwise.plans.trips import CURRENT_TRIPS_CTE, current_trips
 from cartwise.sources.panel import read_table
 from cartwise.sources.sinks import write_csv, write_range_clustered, write_table
@@ -65,6 +65,29 @@ def enriched_purchase_lines(spark: SparkSession, panel_dir: str, out_dir: str) -
     return written.select(*[F.col(c).cast(lines.schema[c].dataType) for c in lines.columns])
 
 
+def receipt_reconciliation(spark: SparkSession, panel_dir: str, out_dir: str) -> DataFrame:
+    """Trips and amounts per retailer and status.
+
+    Every trip is written to ``<out_dir>/trips`` with its receipt and line
+    total, in a folder for each status; those that differ are in
+    ``status=receipt_higher`` and ``status=receipt_lower``.
+    """
+    trips = reconciliation.trip_reconciliation(
+        read_table(spark, panel_dir, "purchases"), current_trips(read_table(spark, panel_dir, "trips"))
+    )
+    written = write_table(trips.hint("rebalance", "status"), os.path.join(out_dir, "trips"), partition_by="status")
+    return reconciliation.receipt_reconciliation(written)
+
+
+def brand_loyalty_report(spark: SparkSession, panel_dir: str, out_dir: str) -> DataFrame:
+    """Loyalty figures of every brand and category, written as ``<out_dir>/brands``."""
+    report = brands.brand_loyalty(
+        read_table(spark, panel_dir, "purchases"), read_table(spark, panel_dir, "products"),
+        current_trips(read_table(spark, panel_dir, "trips")),
+    )
+    return write_table(report, os.path.join(out_dir, "brands"))
+
+
 def loyalty_report(spark: SparkSession, panel_dir: str, out_dir: str) -> DataFrame:
     """The loyalty study: wallet shares, both cohorts and their profile, one row per cohort."""
     households = read_table(spark, panel_dir, "households")

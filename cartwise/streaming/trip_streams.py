@@ -3,36 +3,37 @@
 Trip rows arrive as files of deliveries, late rows (up to months after the
 trip) and corrected re-sends included.  One checkpointed stream reads them
 and, in ``foreachBatch``, upserts each micro-batch into the current trips
-table (:mod:`cartwise.streaming.current_table`).  Tables derived from it are
-then refreshed only where the batch could change them:
-
-* running trips, households and spend per retailer and month: only the
-  (retailer, month) groups of the batch's trips, old and new versions, are
-  recomputed, so a correction moves a trip's contribution instead of adding
-  to it;
-* lapse alerts: only the households of the batch's trips are recomputed, so
-  a late trip that fills a gap shortens or removes the alert.
+table (:mod:`cartwise.streaming.current_table`).  Running trips, households and
+spend per retailer and month are then refreshed only where the batch could
+change them: the (retailer, month) groups of the batch's trips, old and new
+versions, are recomputed, so a correction moves a trip's contribution instead
+of adding to it.
 
 No row is dropped for lateness: the stream keeps no watermark, because the
 state that matters (the current row per trip) lives in the table, not in
 windowed operator state.  Every derived table is a numbered snapshot per
 batch; after a restart from the stream checkpoint a batch that was already
 committed is recognised by its id and not counted twice.
+
+Lapse alerts have a stream of their own (:mod:`cartwise.streaming.lapse_alerts`).
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.functions import year_month
-from cartwise.plans.cadence import lapsed_households
+from cartwise.plans.trips import TRIP_COLUMNS
 from cartwise.session import job_output_dir
 from cartwise.sources.schemas import TRIPS
 from cartwise.sources.snapshots import latest_batch, read_snapshot, write_snapshot
 from cartwise.streaming.current_table import BatchResult, apply_trip_batch
+from cartwise.streaming.lapse_alerts import run_lapse_alert_stream
+from cartwise.streaming.source_files import remember_files, state_folder
 
 RETAILER_MONTH_KEYS = ["tc_retailer_code", "year_month"]
 
@@ -80,51 +81,18 @@ def refresh_retailer_months(spark: SparkSession, agg_dir: str, result: BatchResu
     write_snapshot(kept.unionByName(recomputed), agg_dir, result.batch_id)
 
 
-def refresh_lapse_alerts(spark: SparkSession, alerts_dir: str, result: BatchResult, days: int = 90) -> None:
-    """Bring the lapse alerts to ``result.batch_id``, recomputing touched households only.
-
-    The alerts of the batch's households are also written under
-    ``<alerts_dir>/_emitted`` as that batch's snapshot; ``withdrawn`` marks
-    alerts that no longer hold, with their last values.
-    """
-    done = latest_batch(spark, alerts_dir)
-    if done is not None and done >= result.batch_id:
-        return
-    prev_id = latest_batch(spark, alerts_dir, before=result.batch_id)
-    if prev_id is None:
-        alerts = lapsed_households(result.current, days)
-        write_snapshot(alerts.withColumn("withdrawn", F.lit(False)), os.path.join(alerts_dir, "_emitted"), result.batch_id)
-        write_snapshot(alerts, alerts_dir, result.batch_id)
-        return
-    households = None
-    for t in (_trips_of(result.previous, result.touched), _trips_of(result.current, result.touched)):
-        if t is None:
-            continue
-        h = t.where(F.col("hh_id").isNotNull()).select("hh_id")
-        households = h if households is None else households.unionByName(h)
-    households = households.distinct()
-    recomputed = lapsed_households(result.current.join(households, "hh_id", "left_semi"), days)
-    before = read_snapshot(spark, alerts_dir, prev_id)
-    withdrawn = before.join(households, "hh_id", "left_semi").join(recomputed.select("hh_id"), "hh_id", "left_anti")
-    emitted = recomputed.withColumn("withdrawn", F.lit(False)).unionByName(withdrawn.withColumn("withdrawn", F.lit(True)))
-    write_snapshot(emitted, os.path.join(alerts_dir, "_emitted"), result.batch_id)
-    kept = before.join(households, "hh_id", "left_anti")
-    write_snapshot(kept.unionByName(recomputed), alerts_dir, result.batch_id)
-
-
 def run_trip_stream(
     spark: SparkSession,
     source_dir: str,
     state_dir: str,
     max_files_per_trigger: int = 1,
     retailer_months: bool = False,
-    lapse_alerts: bool = False,
 ) -> None:
     """Read trip delivery files from ``source_dir`` as a stream until all are processed.
 
     ``state_dir`` holds the stream checkpoint and the maintained tables:
-    ``current_trips``, and on request ``retailer_months`` and
-    ``lapse_alerts``.  Running it again resumes from the checkpoint.
+    ``current_trips`` and, on request, ``retailer_months``.  Running it again
+    resumes from the checkpoint.
     """
     # Deliveries often land in dated subfolders; read files at any depth.
     deliveries = (
@@ -143,8 +111,6 @@ def run_trip_stream(
             result = apply_trip_batch(session, table_dir, batch, batch_id)
             if retailer_months:
                 refresh_retailer_months(session, os.path.join(state_dir, "retailer_months"), result)
-            if lapse_alerts:
-                refresh_lapse_alerts(session, os.path.join(state_dir, "lapse_alerts"), result)
         finally:
             batch.unpersist()
 
@@ -157,30 +123,35 @@ def run_trip_stream(
     query.awaitTermination()
 
 
-def _stream_panel(spark: SparkSession, panel_dir: str, job: str, **tables: bool) -> str:
-    state = job_output_dir(spark, job, panel_dir)
+def _stream_panel(spark: SparkSession, panel_dir: str, job: str, run: Callable[..., None], **options) -> str:
+    """Run a stream over the panel's trips; returns the folder of its state."""
     # A pattern, because a stream takes a plain path for a folder; it matches the table as one file or as many.
-    run_trip_stream(spark, f"{panel_dir}/trips.parque[t]", state, max_files_per_trigger=1000, **tables)
+    trips = f"{panel_dir}/trips.parque[t]"
+    state = state_folder(spark, trips, job_output_dir(spark, job, panel_dir))
+    run(spark, trips, state, max_files_per_trigger=1000, **options)
+    remember_files(spark, trips, state)
     return state
 
 
+def current_trips_table(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """The stored current trips, after merging the deliveries that are new since the last call."""
+    state = _stream_panel(spark, panel_dir, "current_trips", run_trip_stream)
+    return read_snapshot(spark, os.path.join(state, "current_trips"))
+
+
 def current_trips_stream(spark: SparkSession, panel_dir: str) -> DataFrame:
     """Current trips kept from the panel's trips read as a stream of deliveries."""
-    state = _stream_panel(spark, panel_dir, "current_trips_stream")
-    table = read_snapshot(spark, os.path.join(state, "current_trips"))
-    return table.select(
-        "tc_id", "hh_id", "tc_date", "tc_retailer_code", "tc_retailer_code_store_code", "tc_total_spent", "loaded_at"
-    )
+    state = _stream_panel(spark, panel_dir, "current_trips_stream", run_trip_stream)
+    return read_snapshot(spark, os.path.join(state, "current_trips")).select(*TRIP_COLUMNS)
 
 
 def retailer_month_trips_stream(spark: SparkSession, panel_dir: str) -> DataFrame:
     """Running trips, households and spend per retailer and month, from the trip stream."""
-    state = _stream_panel(spark, panel_dir, "retailer_month_trips_stream", retailer_months=True)
+    state = _stream_panel(spark, panel_dir, "retailer_month_trips_stream", run_trip_stream, retailer_months=True)
     return read_snapshot(spark, os.path.join(state, "retailer_months"))
 
 
 def lapse_alerts_stream(spark: SparkSession, panel_dir: str) -> DataFrame:
     """Households with a gap of more than 90 days between paid trips, from the trip stream."""
-    state = _stream_panel(spark, panel_dir, "lapse_alerts_stream", lapse_alerts=True)
+    state = _stream_panel(spark, panel_dir, "lapse_alerts_stream", run_lapse_alert_stream)
     return read_snapshot(spark, os.path.join(state, "lapse_alerts"))
-

@@ -9,7 +9,23 @@ from __future__ import annotations
 import pytest
 
 from cartwise import jobs
-from cartwise.plans import cadence, census, income, loyalty, monthly, prices, private_label, profiles, quality, reports, trips
+from cartwise.plans import (
+    affinity,
+    brands,
+    cadence,
+    census,
+    income,
+    loyalty,
+    monthly,
+    price_index,
+    prices,
+    private_label,
+    profiles,
+    quality,
+    reconciliation,
+    reports,
+    trips,
+)
 from cartwise.sources.load import LOAD_PANEL_SQL
 from tests.oracle import assert_same
 
@@ -98,6 +114,10 @@ CASES = {
     "income_report": (jobs.income_report, income.INCOME_REPORT_SQL),
     "current_trips_stream": (jobs.current_trips_stream, trips.CURRENT_STREAM_SQL),
     "retailer_month_trips_stream": (jobs.retailer_month_trips_stream, trips.RETAILER_MONTH_TRIPS_SQL),
+    "receipt_reconciliation": (jobs.receipt_reconciliation, reconciliation.RECEIPT_RECONCILIATION_SQL),
+    "brand_loyalty_report": (jobs.brand_loyalty_report, brands.BRAND_LOYALTY_SQL),
+    "category_affinity": (jobs.category_affinity, affinity.CATEGORY_AFFINITY_SQL),
+    "department_price_index": (jobs.department_price_index, price_index.DEPARTMENT_PRICE_INDEX_SQL),
     "lapse_alerts_stream": (jobs.lapse_alerts_stream, cadence.LAPSED_HOUSEHOLDS_SQL),
 }
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +52,23 @@ def test_current_trips_merge_new_files_and_follow_changed_ones(spark, panel):
     assert jobs.current_trips(spark, panel).count() == 5
 
 
+def test_streams_start_anew_when_a_file_was_replaced(spark, panel):
+    stream_jobs = (jobs.current_trips_stream, jobs.retailer_month_trips_stream, jobs.lapse_alerts_stream)
+    trips = spark.read.parquet(f"{panel}/trips.parquet")
+    whole = spark.createDataFrame(trips.collect(), trips.schema)
+    # one file under the same path, first with part of the trips
+    single = f"{os.path.dirname(panel)}/single"
+    for name in ("households", "purchases", "products"):
+        spark.read.parquet(f"{panel}/{name}.parquet").write.parquet(f"{single}/{name}.parquet")
+    pq.write_table(whole.limit(500).toArrow(), f"{single}/trips.parquet")
+    before = [job(spark, single).count() for job in stream_jobs]
+    pq.write_table(whole.toArrow(), f"{single}/trips.parquet")
+    for job, n in zip(stream_jobs, before, strict=True):
+        after = job(spark, single)
+        assert after.count() != n
+        assert same(after, job(spark, panel))
+
+
 def test_load_and_partitioned_tables_are_replaced_whole(spark, panel):
     jobs.load_panel(spark, panel)
     assert jobs.enriched_purchase_lines(spark, panel).count() == spark.read.parquet(f"{panel}/purchases.parquet").count()

@@ -15,6 +15,7 @@ from cartwise.plans.trips import current_trips
 from cartwise.sources.schemas import TRIPS
 from cartwise.sources.snapshots import committed_batches, read_snapshot
 from cartwise.streaming.current_table import CURRENT_COLUMNS, apply_trip_batch
+from cartwise.streaming.lapse_alerts import run_lapse_alert_stream
 from cartwise.streaming.trip_streams import retailer_month_totals, run_trip_stream
 
 D = decimal.Decimal
@@ -57,11 +58,13 @@ def test_stream_matches_batch_and_survives_restart(spark):
     source = os.path.join(scratch, "deliveries")
     state = os.path.join(scratch, "state")
     _write_files(spark, rows[: len(rows) // 2], source, 3)
-    run_trip_stream(spark, source, state, retailer_months=True, lapse_alerts=True)
+    run_trip_stream(spark, source, state, retailer_months=True)
+    run_lapse_alert_stream(spark, source, f"{state}/alerts")
     first = committed_batches(spark, os.path.join(state, "current_trips"))
     # More deliveries arrive; the restarted stream picks up only the new files.
     _write_files(spark, rows[len(rows) // 2:], os.path.join(source, "later"), 4)
-    run_trip_stream(spark, source, state, retailer_months=True, lapse_alerts=True)
+    run_trip_stream(spark, source, state, retailer_months=True)
+    run_lapse_alert_stream(spark, source, f"{state}/alerts")
     batches = committed_batches(spark, os.path.join(state, "current_trips"))
     assert batches[: len(first)] == first and len(batches) > len(first)
 
@@ -70,11 +73,12 @@ def test_stream_matches_batch_and_survives_restart(spark):
     assert sorted(current.collect()) == sorted(expected.select(*CURRENT_COLUMNS).collect())
     months = read_snapshot(spark, os.path.join(state, "retailer_months"))
     assert sorted(months.collect()) == sorted(retailer_month_totals(expected).select(*months.columns).collect())
-    alerts = read_snapshot(spark, os.path.join(state, "lapse_alerts"))
+    alerts = read_snapshot(spark, os.path.join(state, "alerts", "lapse_alerts"))
     assert sorted(alerts.collect()) == sorted(lapsed_households(expected).select(*alerts.columns).collect())
 
     # Running again with nothing new changes nothing.
-    run_trip_stream(spark, source, state, retailer_months=True, lapse_alerts=True)
+    run_trip_stream(spark, source, state, retailer_months=True)
+    run_lapse_alert_stream(spark, source, f"{state}/alerts")
     assert committed_batches(spark, os.path.join(state, "current_trips")) == batches
 
 
@@ -87,3 +91,26 @@ def test_committed_batch_is_not_applied_twice(spark):
     assert first.applied and not again.applied
     counts = again.current.agg(F.sum("n_versions")).collect()[0][0]
     assert counts == len(rows)
+
+
+def test_alerts_appear_change_and_are_withdrawn(spark):
+    """A late trip fills a gap, and corrections move a trip to another day or household."""
+    scratch = tempfile.mkdtemp(prefix="cartwise-alerts-")
+    source, state = os.path.join(scratch, "deliveries"), os.path.join(scratch, "state")
+
+    def deliver(number: int, *trips: tuple) -> set[tuple]:
+        rows = [(trip, household, day, 1, 1, D(total), dt.datetime(2005, 1, number)) for trip, household, day, total in trips]
+        spark.createDataFrame(rows, TRIPS).coalesce(1).write.parquet(os.path.join(source, f"load={number}"))
+        run_lapse_alert_stream(spark, source, state)
+        changed = read_snapshot(spark, os.path.join(state, "changed_alerts"))
+        return {(row.hh_id, row.max_gap_days, row.n_lapses) for row in changed.collect()}
+
+    assert deliver(1, (1, 1, "2004-01-01", "5"), (2, 1, "2004-07-01", "5"), (3, 2, "2004-01-01", "5"), (4, 2, "2004-1-9", "5")) == {(1, 182, 1)}
+    # unpaid and undated trips fill no gap
+    assert deliver(2, (5, 1, "2004-04-01", "0"), (6, 1, "2004-04-31", "5")) == set()
+    assert deliver(3, (7, 1, "2004-03-31", "5")) == {(1, 92, 1)}
+    assert deliver(4, (5, 1, "2004-04-01", "2")) == {(1, 91, 1)}
+    # trip 4 moves to the summer, trip 2 to the other household
+    assert deliver(5, (4, 2, "2004-08-01", "5"), (2, 2, "2004-07-01", "5")) == {(1, None, 0), (2, 182, 1)}
+    alerts = read_snapshot(spark, os.path.join(state, "lapse_alerts")).collect()
+    assert [tuple(row) for row in alerts] == [(2, 182, dt.date(2004, 7, 1), 1)]
