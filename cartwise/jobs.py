@@ -542,6 +542,11 @@ def brand_loyalty_report(spark: SparkSession, panel_dir: str) -> DataFrame:
     return reports.brand_loyalty_report(spark, panel_dir, job_output_dir(spark, "brand_loyalty_report", panel_dir))
 
 
+def band_spend_by_quarter(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Quantiles of household monthly spend per income band and quarter, from stored monthly sketches."""
+    return reports.band_spend_by_quarter(spark, panel_dir, job_output_dir(spark, "band_spend_by_quarter", panel_dir))
+
+
 # Streams ----------------------------------------------------------------------------
 
 def current_trips_stream(spark: SparkSession, panel_dir: str) -> DataFrame:

@@ -15,10 +15,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.plans import brands, cadence, census, income, loyalty, monthly, prices, private_label, profiles, reconciliation
+from cartwise.plans import brands, cadence, census, income, loyalty, monthly, prices, private_label, profiles, reconciliation, spend_sketches
 from cartwise.plans.trips import CURRENT_TRIPS_CTE, current_trips
 from cartwise.sources.panel import read_table
-from cartwise.sources.sinks import write_csv, write_range_clustered, write_table
+from cartwise.sources.sinks import write_bucketed, write_csv, write_range_clustered, write_table
 
 
 def merged_current_trips(spark: SparkSession, trips: DataFrame, out_dir: str) -> DataFrame:
@@ -56,12 +56,13 @@ def panel_census_report(spark: SparkSession, panel_dir: str, out_dir: str) -> Da
 
 def enriched_purchase_lines(spark: SparkSession, panel_dir: str, out_dir: str) -> DataFrame:
     """Wide purchase lines written partitioned by ``year_month`` (reruns replace their months)."""
-    current = merged_current_trips(spark, read_table(spark, panel_dir, "trips"), out_dir)
+    # joined on the trip alone, so not clustered by household first
+    current = current_trips(read_table(spark, panel_dir, "trips"))
     lines = profiles.enriched_purchase_lines(
         read_table(spark, panel_dir, "purchases"), read_table(spark, panel_dir, "products"), current
     )
     path = os.path.join(out_dir, "enriched_purchase_lines")
-    written = write_table(lines, path, partition_by="year_month")
+    written = write_table(lines.hint("rebalance", "year_month"), path, partition_by="year_month")
     return written.select(*[F.col(c).cast(lines.schema[c].dataType) for c in lines.columns])
 
 
@@ -88,6 +89,21 @@ def brand_loyalty_report(spark: SparkSession, panel_dir: str, out_dir: str) -> D
     return write_table(report, os.path.join(out_dir, "brands"))
 
 
+def band_spend_by_quarter(spark: SparkSession, panel_dir: str, out_dir: str, keep_other_months: bool = False) -> DataFrame:
+    """Spend quantiles per band and quarter, merged from monthly sketches stored in ``<out_dir>/sketches``.
+
+    With ``keep_other_months`` the panel is one load of several: its months
+    are replaced and those of other loads stay.
+    """
+    spends = income.band_monthly_spends(read_table(spark, panel_dir, "households"), current_trips(read_table(spark, panel_dir, "trips")))
+    sketches = spend_sketches.band_spend_sketches(spends)
+    stored = write_table(
+        sketches.hint("rebalance", "year_month"), os.path.join(out_dir, "sketches"), partition_by="year_month",
+        keep_other_partitions=keep_other_months,
+    )
+    return spend_sketches.merged_spend_quantiles(stored, spend_sketches.quarter())
+
+
 def loyalty_report(spark: SparkSession, panel_dir: str, out_dir: str) -> DataFrame:
     """The loyalty study: wallet shares, both cohorts and their profile, one row per cohort."""
     households = read_table(spark, panel_dir, "households")
@@ -176,9 +192,14 @@ def cadence_report(spark: SparkSession, panel_dir: str, out_dir: str) -> DataFra
 
 
 def monthly_behaviour_report(spark: SparkSession, panel_dir: str, out_dir: str, grain: str = "month") -> DataFrame:
-    """Monthly series with gaps; series, correlations and basket prices written as CSV."""
-    purchases = read_table(spark, panel_dir, "purchases")
-    current = merged_current_trips(spark, read_table(spark, panel_dir, "trips"), out_dir)
+    """Monthly series with gaps; series, correlations and basket prices written as CSV.
+
+    Trips and lines meet on ``tc_id`` in most of these series, so both are
+    stored in buckets of it once and never shuffled for it again.
+    """
+    lines = read_table(spark, panel_dir, "purchases").select("tc_id", "quantity_at_tc_prod_id", "total_price_paid_at_tc_prod_id")
+    purchases = write_bucketed(lines, os.path.join(out_dir, "purchase_lines"), "tc_id")
+    current = write_bucketed(current_trips(read_table(spark, panel_dir, "trips")), os.path.join(out_dir, "current_trips"), "tc_id")
     behaviour = monthly.monthly_behaviour(purchases, current, grain)
     _csv(monthly.monthly_avg_items(purchases, current, grain), out_dir, "monthly_avg_items")
     _csv(monthly.monthly_avg_lines(purchases, current, grain), out_dir, "monthly_avg_lines")
@@ -217,7 +238,7 @@ def income_report(spark: SparkSession, panel_dir: str, out_dir: str) -> DataFram
     current = merged_current_trips(spark, read_table(spark, panel_dir, "trips"), out_dir)
     write_table(income.adjusted_income(households), os.path.join(out_dir, "adjusted_income"))
     band_trips = write_table(
-        income.income_band_trips(households, current), os.path.join(out_dir, "income_band_trips"),
+        income.income_band_trips(households, current).hint("rebalance", "band"), os.path.join(out_dir, "income_band_trips"),
         partition_by="band",
     )
     _csv(income.income_band_monthly_spend(households, current), out_dir, "income_band_monthly_spend")

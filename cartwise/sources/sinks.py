@@ -8,6 +8,8 @@ the written data read back, so what a caller sees is what is stored.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.session import checkpoint_dir
@@ -45,6 +47,22 @@ def write_range_clustered(df: DataFrame, path: str, keys: list[str], n_files: in
     return spark.read.parquet(path)
 
 
+def write_bucketed(df: DataFrame, path: str, key: str, n_buckets: int | None = None) -> DataFrame:
+    """Store ``df`` at ``path`` in buckets of ``key``, replacing earlier output.
+
+    Tables with the same number of buckets (default: the session's shuffle
+    partition count) are joined and grouped on ``key`` without a shuffle.
+    Spark keeps the layout in its catalog, so the table gets a name there that
+    follows from the path; use the returned DataFrame, not the files alone.
+    """
+    spark = df.sparkSession
+    n = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"cartwise_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
+    writer = df.repartition(n, key).write.mode("overwrite").bucketBy(n, key).sortBy(key)
+    writer.option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Store a small report as CSV with a header, replacing earlier output."""
     df.write.mode("overwrite").option("header", True).csv(path)

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import random
+import tempfile
 
 from pyspark.sql import functions as F
 
 from cartwise import jobs
+from cartwise.functions import parse_trip_date
 from cartwise.plans.income import band_monthly_spends
 from cartwise.plans.lapse_risk import FEATURES as LAPSE_FEATURES
 from cartwise.plans.lapse_risk import fit_lapse_model, lapse_risk_scores, quarter_features, score
+from cartwise.plans.reports import band_spend_by_quarter
 from cartwise.plans.segments import cluster_households, household_loyalty_segments
+from cartwise.plans.spend_sketches import QUANTILES, band_spend_sketches, merged_spend_quantiles, quarter, rank_error
 from cartwise.plans.trips import current_trips
 from cartwise.sources.panel import read_table
 from cartwise.sources.schemas import HOUSEHOLDS, PURCHASES
@@ -175,3 +180,39 @@ def test_lapse_model_evaluation_on_larger_panel(spark):
     assert rows and rows[0].auc is not None and rows[0].auc > 0.7
     assert sum(r.n_rows for r in rows) == rows[0].n_test
     assert len(rows) == 10 and max(r.n_rows for r in rows) - min(r.n_rows for r in rows) <= 1
+
+
+def test_merged_monthly_sketches_stay_within_their_rank_error(spark):
+    # made-up spends of 12 months that differ in level and size
+    spends = spark.range(120_000).select(
+        F.when(F.col("id") % 3 == 0, "low").otherwise("high").alias("band"),
+        (F.lit(200401) + F.floor(F.sqrt(F.col("id") / 834))).cast("int").alias("year_month"),
+        (F.pmod(F.xxhash64("id"), F.lit(90_000)) / 100 + F.col("id") / 1000).cast("decimal(12,2)").alias("spend"),
+    )
+    size = 400
+    merged = merged_spend_quantiles(band_spend_sketches(spends, size), quarter()).collect()
+    assert len(merged) == 8
+    exact = {}
+    for band, period, spend in spends.select("band", quarter(), "spend").collect():
+        exact.setdefault((band, period), []).append(spend)
+    for row in merged:
+        values = exact[row.band, row.period]
+        assert (row.n_household_months, row.total_spend) == (len(values), sum(values))
+        for name, share in QUANTILES.items():
+            below = sum(value < row[name] for value in values) / len(values)
+            assert abs(below - share) <= rank_error(size) + 1 / len(values)
+
+
+def test_a_load_replaces_the_sketches_of_its_months_only(spark, small_panel):
+    scratch = tempfile.mkdtemp(prefix="cartwise-loads-")
+    trips = read_table(spark, small_panel, "trips")
+    later = parse_trip_date("tc_date") >= "2004-07-01"
+    for name, part in (("first", ~later), ("second", later)):
+        trips.where(part).write.parquet(f"{scratch}/{name}/trips.parquet")
+        read_table(spark, small_panel, "households").write.parquet(f"{scratch}/{name}/households.parquet")
+    out = os.path.join(scratch, "out")
+    band_spend_by_quarter(spark, f"{scratch}/first", out)
+    both = band_spend_by_quarter(spark, f"{scratch}/second", out, keep_other_months=True)
+    whole = band_spend_by_quarter(spark, small_panel, os.path.join(scratch, "whole"))
+    # few rows are kept exactly, so both ways agree
+    assert sorted(both.collect()) == sorted(whole.collect())

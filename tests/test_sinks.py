@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwise.plans.reports import merged_current_trips
 from cartwise.sources.schemas import TRIPS
-from cartwise.sources.sinks import register_view, write_csv, read_csv, write_range_clustered, write_table
+from cartwise.sources.sinks import read_csv, register_view, write_bucketed, write_csv, write_range_clustered, write_table
 
 
 def test_partitioned_write_replaces_only_written_partitions(spark):
@@ -70,3 +70,17 @@ def test_report_trips_table_is_rebuilt_when_deliveries_change(spark):
     after = merged_current_trips(spark, spark.createDataFrame(second, TRIPS), out_dir)
     got = sorted((r.tc_id, str(r.tc_total_spent), r.n_versions) for r in after.collect())
     assert got == [(1, "12.00", 2), (2, "20.00", 1), (3, "30.00", 1)]
+
+
+def test_bucketed_tables_are_joined_and_grouped_without_a_shuffle(spark):
+    folder = tempfile.mkdtemp(prefix="cartwise-buckets-")
+    trips = spark.range(500).withColumnRenamed("id", "tc_id")
+    lines = spark.range(2000).select((F.col("id") % 600).alias("tc_id"), F.lit(2).alias("items"))
+    write_bucketed(lines, f"{folder}/lines", "tc_id")
+    bucketed = write_bucketed(lines.where("tc_id < 550"), f"{folder}/lines", "tc_id")  # a rerun replaces
+    stored = write_bucketed(trips, f"{folder}/trips", "tc_id")
+    joined = bucketed.groupBy("tc_id").agg(F.sum("items").alias("items")).hint("merge").join(stored, "tc_id")
+    assert joined.count() == 500
+    assert bucketed.count() == lines.where("tc_id < 550").count()
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
