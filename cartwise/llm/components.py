@@ -3,11 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cartwise.llm.storage import materialize
 
 
+def _stars(links: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the same nodes, most of them only once.
+
+    Each node keeps the link to its least neighbour, which all its other
+    neighbours are linked to instead.  Where many links lead to few nodes, as in
+    a large group of alike texts, about one link for each node is left.
+    """
+    directed = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
+    nearest = directed.withColumn("least", F.min("other").over(W.partitionBy("node")))
+    ends = F.explode(F.array("node", "other"))
+    return nearest.select(ends.alias("a"), F.col("least").alias("b")).where("a != b").distinct()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``component``, the least node connected to it, for each ``node`` of links (a, b).
 
@@ -17,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     the driver.
     """
     both = materialize(
-        links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
+        _stars(links).select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
                                        F.struct(F.col("b").alias("node"), F.col("a").alias("other")))).alias("link"))
         .select("link.node", "link.other").distinct(),
         "graph",

@@ -34,9 +34,10 @@ DEPTH = 8
 HASHES = 128  # also compared bit by bit to judge candidates before their texts are fetched
 LABEL_BYTES = 2
 RECALL = 0.995
-# rows of a block; a comparison holds two blocks in memory
-SIGNATURE_BLOCK = 512
-TEXT_BLOCK = 128
+# rows and bytes of a block; a comparison holds two blocks in memory
+SIGNATURE_BLOCK = 2048
+TEXT_BLOCK = 512
+BLOCK_BYTES = 1 << 25
 
 _SEEDS = np.random.default_rng(20).integers(1, 1 << 32, (2, HASHES), dtype=np.uint32)
 
@@ -59,10 +60,11 @@ def min_hashes(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sign(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Tree labels and one bit of every minimum hash; null for a text without words."""
+    """Length, tree labels and one bit of every minimum hash; null labels for a text without words."""
     for batch in batches:
         labels, bits = [], []
-        for text in text_bytes(batch.column(2)):
+        texts = text_bytes(batch.column(2))
+        for text in texts:
             shingles = shingle_hashes(text, width)
             if not len(shingles):
                 labels.append(None)
@@ -73,17 +75,17 @@ def _sign(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
             labels.append((mixed[: TREES * DEPTH] >> np.uint32(16)).astype(">u2").tobytes())
             bits.append(np.packbits((mixed >> np.uint32(31)).astype(bool)).tobytes())
         yield pa.record_batch(
-            [batch.column(0), batch.column(1), pa.array(labels, pa.binary()), pa.array(bits, pa.binary())],
-            ["row_id", "digest", "labels", "bits"],
+            [batch.column(0), batch.column(1), pa.array(map(len, texts), pa.int64()), pa.array(labels, pa.binary()), pa.array(bits, pa.binary())],
+            ["row_id", "digest", "length", "labels", "bits"],
         )
 
 
 def _blocks_to_compare(rows: DataFrame, group: str, content: str, block: int) -> DataFrame:
     """Every pair of blocks of each group, as rows that stand together: group, one, two, own, text_id, content.
 
-    ``rows`` has the ``n`` rows of its group in every row.
+    ``rows`` has the ``n`` rows and ``bytes`` of its group in every row.
     """
-    blocks = F.ceil(F.col("n") / block)
+    blocks = F.greatest(F.ceil(F.col("n") / block), F.ceil(F.col("bytes") / BLOCK_BYTES))
     dealt = rows.select(group, "text_id", content, F.pmod(F.xxhash64("text_id"), blocks).alias("own"), blocks.alias("blocks"))
     pairs = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).select(
         group, F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own", "text_id", content
@@ -91,9 +93,10 @@ def _blocks_to_compare(rows: DataFrame, group: str, content: str, block: int) ->
     return pairs.repartition(group, "one", "two").sortWithinPartitions(group, "one", "two")
 
 
-def _with_group_size(rows: DataFrame, group: str) -> DataFrame:
-    """``n``, the number of rows of the group, for the rows of groups of two or more."""
-    sizes = materialize(rows.groupBy(group).agg(F.count("*").alias("n")).where("n > 1"), "group-sizes")
+def _with_group_size(rows: DataFrame, group: str, length: str) -> DataFrame:
+    """``n`` and ``bytes``, the number of rows of the group and their sum of ``length``, for groups of two or more."""
+    sizes = rows.groupBy(group).agg(F.count("*").alias("n"), F.sum(F.expr(length)).alias("bytes"))
+    sizes = materialize(sizes.where("n > 1"), "group-sizes")
     # groups grow in number with the corpus, so they are merged at every size
     return rows.join(sizes.hint("merge"), group)
 
@@ -120,14 +123,15 @@ def _compare(batches: Iterable[pa.RecordBatch], alike: Callable[[list[bytes]], n
     """Compare the rows of ``_blocks_to_compare``.
 
     Returns a row for each text ``a`` that is like others: their number ``n``
-    and one text ``b`` (for one of them itself) that connects all of them.
+    and the least text ``b`` that it is connected to (for that text itself).
     """
     rows = (
         row for batch in batches
         for row in zip(*(batch.column(i).to_pylist() for i in range(5)), text_bytes(batch.column(5)), strict=True)
     )
     for (_, one, two), members in groupby(rows, itemgetter(0, 1, 2)):
-        _, _, _, own, ids, contents = zip(*members, strict=True)
+        # in the order of their ids, so that all comparisons name the same text of a group
+        _, _, _, own, ids, contents = zip(*sorted(members, key=itemgetter(4)), strict=True)
         blocks, ids = np.array(own), np.array(ids, np.int64)
         apart = blocks[:, None] != blocks if one != two else ~np.eye(len(ids), dtype=bool)
         found = alike(list(contents)) & apart
@@ -153,7 +157,7 @@ def look_alikes(signed: DataFrame, threshold: float) -> DataFrame:
         lambda t: F.concat(F.unhex(F.lpad(F.hex(t), 2, "0")), F.substring("labels", t * size + 1, F.lit(prefix))),
     ))
     rows = signed.where("labels is not null").select(trees.alias("key"), "text_id", "bits")
-    blocks = _blocks_to_compare(_with_group_size(rows, "key"), "key", "bits", SIGNATURE_BLOCK)
+    blocks = _blocks_to_compare(_with_group_size(rows, "key", "octet_length(bits)"), "key", "bits", SIGNATURE_BLOCK)
     return blocks.mapInArrow(lambda batches: _compare(batches, alike), _LINKS).where("a != b").select("a", "b").distinct()
 
 
@@ -197,20 +201,20 @@ def near_duplicate_classes(
     )
     signed = materialize(
         rows.select("row_id", F.unhex(F.sha2("content", 256)).alias("digest"), "content").mapInArrow(
-            lambda batches: _sign(batches, width), "row_id bigint, digest binary, labels binary, bits binary"
+            lambda batches: _sign(batches, width), "row_id bigint, digest binary, length bigint, labels binary, bits binary"
         ),
         "signatures",
     )
     texts = materialize(
         signed.where("row_id is not null").groupBy("digest").agg(
-            F.min("row_id").alias("text_id"), F.count("*").alias("n_rows"), F.first("labels").alias("labels"), F.first("bits").alias("bits")
+            F.min("row_id").alias("text_id"), F.count("*").alias("n_rows"), F.max("length").alias("length"), F.first("labels").alias("labels"), F.first("bits").alias("bits")
         ),
         "texts",
     )
-    groups = connected_components(materialize(look_alikes(texts, threshold), "look-alikes"))
-    grouped = materialize(_with_group_size(groups.withColumnRenamed("node", "text_id"), "component"), "groups")
+    groups = connected_components(materialize(look_alikes(texts, threshold), "look-alikes")).withColumnRenamed("node", "text_id")
+    grouped = materialize(_with_group_size(groups.join(texts.select("text_id", "length"), "text_id"), "component", "length"), "groups")
     # the ids grow with the corpus, so they are merged with the texts at every size
-    contents = rows.join(grouped.hint("merge"), rows["row_id"] == grouped["text_id"]).select("component", "text_id", "content", "n")
+    contents = rows.join(grouped.hint("merge"), rows["row_id"] == grouped["text_id"]).select("component", "text_id", "content", "n", "bytes")
     found = materialize(
         _blocks_to_compare(contents, "component", "content", TEXT_BLOCK).mapInArrow(
             lambda batches: _compare(batches, lambda texts: similarities(texts, width) >= threshold), _LINKS
