@@ -124,8 +124,8 @@ def repeated_edges(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         docs.mapInArrow(lambda batches: _find_paths(batches, width), "doc_id bigint, first int, size int, anchor bigint, path bigint"), "paths"
     )
     anchors = sources.groupBy("anchor").agg(F.count("*").alias("n"), F.min("path").alias("least"), F.max("path").alias("greatest"))
-    shared = anchors.where("n > 1").select("anchor", (F.col("least") != F.col("greatest")).alias("branches"))
-    # tables that grow with the corpus are merged at every size
+    # tables that grow with the corpus are merged at every size; stored ones let Spark split the hot keys of a join
+    shared = materialize(anchors.where("n > 1").select("anchor", (F.col("least") != F.col("greatest")).alias("branches")), "anchors")
     met = materialize(sources.join(shared.hint("merge"), "anchor"), "shared-paths")
 
     branching = met.where("branches").groupBy("anchor", "path").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "size")).alias("source"))
@@ -136,10 +136,12 @@ def repeated_edges(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     edges = materialize(
         opened.mapInArrow(lambda batches: _open_paths(batches, width), "anchor bigint, path bigint, place int, edge bigint, n bigint"), "edges"
     )
-    repeated = edges.groupBy("anchor", "edge").agg(F.sum("n").alias("total")).where("total > 1").drop("total")
+    totals = edges.groupBy("anchor", "edge").agg(F.sum("n").alias("total"))
+    repeated = materialize(totals.where("total > 1").drop("total"), "repeated-edges")
     marked = edges.join(repeated.hint("merge"), ["anchor", "edge"]).groupBy("anchor", "path").agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("place"))).alias("edges")
     )
+    marked = materialize(marked, "marked-paths")
     whole = F.call_function("shiftrightunsigned", F.lit(-1).cast("bigint"), 64 - F.col("size"))
     compact = met.where("not branches").select("doc_id", "first", whole.alias("edges"))
     return compact.unionByName(met.where("branches").join(marked.hint("merge"), ["anchor", "path"]).select("doc_id", "first", "edges"))
