@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
+import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,7 @@ SPLIT_PATTERN = (
     r"(?V1) ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\p{White_Space}\p{L}\p{N}]++"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-CACHED_PIECES = 200_000
-CACHED_PREFIXES = 400_000
+CACHED_PIECES = 400_000
 CACHED_PAIRS = 400_000
 SHORT_PIECE = 40
 
@@ -36,10 +36,15 @@ class BytePairEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self._numbers = {rank: str(rank) for rank in self.tokens}
         self._longest = max(map(len, ranks), default=1)
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._pieces: dict[str, tuple[int, ...]] = {}
-        self._prefixes: dict[bytes, int] = {}
+        # finds the tokens that end at each byte, the longest first
+        self._endings = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self._endings.add_word(token.decode("latin-1"), (rank, len(token)))
+        self._endings.make_automaton()
         self._pairs: dict[tuple[int, int], bool] = {}
         self._borders: dict[tuple[int, int], list[tuple[bytes, float]]] = {}
 
@@ -92,20 +97,21 @@ class BytePairEncoder:
             )
         return self._pairs[pair]
 
-    def extend(self, last: list[int], data: bytes) -> list[int]:
-        """Add the last token of each longer prefix of ``data``.
+    def extend(self, last: list[int], data: bytes, until: int | None = None) -> list[int]:
+        """Add the last token of each longer prefix of ``data``, up to ``until`` bytes.
 
         ``last[i]`` belongs to the first ``i`` bytes; ``last[0]`` is -1.
         """
-        ranks, pairs, longest = self.ranks, self._pairs, self._longest
-        for end in range(len(last), len(data) + 1):
-            for start in range(max(0, end - longest), end):
-                token = ranks.get(data[start:end])
-                if token is not None:
-                    fits = pairs.get((last[start], token))
-                    if fits or fits is None and self.may_follow(last[start], token):
-                        last.append(token)
-                        break
+        pairs, done = self._pairs, len(last)
+        begin = max(0, done - self._longest)
+        for place, (token, size) in self._endings.iter(data[begin:until].decode("latin-1")):
+            end = begin + place + 1
+            if end == done:
+                pair = last[end - size], token
+                fits = pairs.get(pair)
+                if fits or fits is None and self.may_follow(*pair):
+                    last.append(token)
+                    done += 1
         return last
 
     def edit(self, last: list[int], before: bytes, start: int, end: int, new: bytes) -> tuple[bytes, list[int]]:
@@ -118,7 +124,7 @@ class BytePairEncoder:
         changed, shift, agreeing = last[: start + 1], len(after) - len(before), 0
         while len(changed) <= len(after) and agreeing < self._longest:
             place = len(changed)
-            self.extend(changed, after[: place])
+            self.extend(changed, after, place)
             same = place > start + len(new) and changed[place] == last[place - shift]
             agreeing = agreeing + 1 if same else 0
         return after, changed + last[len(changed) - shift :]
@@ -132,34 +138,18 @@ class BytePairEncoder:
         return found[::-1]
 
     def encode_piece(self, piece: str) -> tuple[int, ...]:
-        """The tokens of one piece; short pieces share the entries of common prefixes."""
+        """The tokens of one piece; those of short pieces are kept."""
         data = piece.encode()
         whole = self.ranks.get(data)
-        if whole is not None:
-            found = (whole,)
-        elif len(data) > SHORT_PIECE:
-            return tuple(self.tokens_of(self.extend([-1], data)))
-        else:
-            prefixes, last = self._prefixes, [-1]
-            for end in range(1, len(data)):
-                token = prefixes.get(data[:end])
-                if token is None:
-                    break
-                last.append(token)
-            known = len(last)
-            self.extend(last, data)
-            for end in range(known, len(data)):
-                prefixes[data[:end]] = last[end]
-            found = tuple(self.tokens_of(last))
-        self._pieces[piece] = found
+        found = (whole,) if whole is not None else tuple(self.tokens_of(self.extend([-1], data)))
+        if len(data) <= SHORT_PIECE:
+            self._pieces[piece] = found
         return found
 
     def encode_pieces(self, text: str) -> list[tuple[int, ...]]:
         """The tokens of each piece that the split pattern finds."""
         if len(self._pieces) > CACHED_PIECES:
             self._pieces.clear()
-        if len(self._prefixes) > CACHED_PREFIXES:
-            self._prefixes.clear()
         pieces = self._split(text)
         found = list(map(self._pieces.get, pieces))
         if None in found:
@@ -170,6 +160,10 @@ class BytePairEncoder:
     def encode(self, text: str) -> list[int]:
         return list(chain.from_iterable(self.encode_pieces(text)))
 
+    def listed(self, tokens: Iterable[int]) -> str:
+        """The tokens as decimal numbers, joined by commas."""
+        return ",".join(map(self._numbers.__getitem__, tokens))
+
     def decode(self, tokens: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, tokens))
 

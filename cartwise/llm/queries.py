@@ -81,7 +81,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
                 rows = []
                 for text in part.column(1).to_pylist():
                     tokens = encoder.encode(text or "")
-                    listed = ",".join(map(str, tokens)).encode()
+                    listed = encoder.listed(tokens).encode()
                     rows.append((len(tokens), hashlib.sha256(listed).hexdigest(), hashlib.sha256(encoder.decode(tokens)).hexdigest()))
                 counts, ids, decoded = zip(*rows, strict=True)
                 yield pa.record_batch(
