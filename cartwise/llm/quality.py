@@ -185,8 +185,8 @@ def fit(pools: np.ndarray, labels: np.ndarray, steps: int = 1500, seed: int = 3)
 def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Score every whole text; ``labels`` holds the rows to learn from (doc_id, quality 0/1).
 
-    Word vectors come from all texts; the network learns from at most
-    ``sample_rows`` labelled documents.  Returns doc_id and ``score`` between
+    Word vectors come from all texts; the network learns from about
+    ``sample_rows`` labelled documents, chosen by a hash of their ids.  Returns doc_id and ``score`` between
     0 and 1.  A null text counts as empty; null labels and labels without a
     document are ignored; without any, all scores are 0.5.  Repeated rows are
     scored alike.  Other columns are not read.
@@ -200,10 +200,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     pools = materialize(rows.mapInArrow(pool, "doc_id bigint, pool binary"), "pools")
-    sample = (
-        pools.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select("pool", "quality").collect()
-    )
+    known = labels.where("quality is not null").select("doc_id", "quality")
+    # chosen before they meet the texts, so no more rows reach the driver however many tasks there are
+    share = min(1, sample_rows / max(1, known.count()))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    sample = sorted(pools.join(chosen, "doc_id").select("doc_id", "quality", "pool").collect())
     model = fit(_stacked([row.pool for row in sample]), np.array([row.quality for row in sample], float))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
