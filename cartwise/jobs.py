@@ -27,7 +27,9 @@ from cartwise.plans import (
     profiles,
     quality,
     recommendations,
+    replenishment,
     reports,
+    retailer_prices,
     segments,
 )
 from cartwise.plans import trips as trip_plans
@@ -290,6 +292,20 @@ def category_affinity(spark: SparkSession, panel_dir: str) -> DataFrame:
     return affinity.category_affinity(read_table(spark, panel_dir, "purchases"), read_table(spark, panel_dir, "products"))
 
 
+def retailer_price_comparison(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Price level of each retailer against the same products elsewhere."""
+    return retailer_prices.retailer_price_comparison(
+        read_table(spark, panel_dir, "purchases"), read_table(spark, panel_dir, "products"), _current(spark, panel_dir)
+    )
+
+
+def replenishment_reminders(spark: SparkSession, panel_dir: str, min_days: int = 3) -> DataFrame:
+    """When each household will need a category again."""
+    return replenishment.replenishment_reminders(
+        read_table(spark, panel_dir, "purchases"), read_table(spark, panel_dir, "products"), _current(spark, panel_dir), min_days
+    )
+
+
 # Private label ----------------------------------------------------------------
 
 def private_label_products(spark: SparkSession, panel_dir: str) -> DataFrame:

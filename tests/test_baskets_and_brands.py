@@ -14,7 +14,7 @@ from itertools import combinations
 import pytest
 
 from cartwise import jobs
-from cartwise.plans import affinity, price_index, recommendations, reports
+from cartwise.plans import affinity, price_index, recommendations, replenishment, reports, retailer_prices
 from cartwise.plans.brands import brand_loyalty
 from cartwise.sources.schemas import PRODUCTS, PURCHASES
 
@@ -146,3 +146,31 @@ def test_heavy_buyers_get_what_is_left(spark):
     found = recommendations.product_recommendations(sold, products, current, k=4).collect()
     assert {(row.hh_id, row.prod_id) for row in found if row.hh_id == 1} == {(1, 28), (1, 29)}
     assert Counter(row.hh_id for row in found) == {1: 2, 3: 4}
+
+
+def test_reminders_follow_each_rhythm_up_to_a_day(spark):
+    products = catalogue(spark, [(1, None, "D", "MILK"), (2, None, "D", "MILK"), (3, None, "D", "TEA")])
+    days = [dt.date(2004, 3, day) for day in (1, 3, 3, 8, 20)]
+    current = spark.createDataFrame([(trip, 1, day) for trip, day in enumerate(days)] + [(9, 2, dt.date(2004, 5, 1))], CURRENT)
+    sold = lines(spark, [(trip, 1 + trip % 2, 1, None) for trip in range(5)] + [(0, 3, 1, 1), (3, 3, 1, 1), (4, 3, -1, 1)])
+
+    def reminders(**options) -> list[tuple]:
+        return [tuple(row)[1:] for row in replenishment.replenishment_reminders(sold, products, current, **options).collect()]
+
+    assert reminders() == [("MILK", 4, dt.date(2004, 3, 20), 5.0, dt.date(2004, 3, 25), True)]
+    assert reminders(as_of=dt.date(2004, 3, 11)) == [("MILK", 3, dt.date(2004, 3, 8), 3.5, dt.date(2004, 3, 12), False)]
+    assert len(reminders(min_days=2)) == 2
+
+
+def test_price_level_compares_the_same_products_in_the_same_month(spark):
+    products = catalogue(spark, [(1, "ACME", "D", "MILK"), (2, " ctl br", "D", "MILK")])
+    trips = [(1, 10, dt.date(2004, 1, 5)), (2, 20, dt.date(2004, 1, 9)), (3, 30, dt.date(2004, 1, 9)), (4, 10, dt.date(2004, 2, 9)), (5, 40, dt.date(2004, 2, 9))]
+    current = spark.createDataFrame(trips, "tc_id bigint, tc_retailer_code bigint, trip_date date")
+    # product 7 is missing from the catalogue; store brands and February's lone sale have no match
+    sold = lines(spark, [(1, 1, 2, 6), (2, 1, 1, 2), (3, 1, 3, 6), (4, 1, 1, 9), (1, 2, 1, 1), (2, 2, 1, 9), (1, 7, 1, 1), (3, 7, 1, 2), (5, 2, 1, 1)])
+    found = {row[0]: tuple(row)[1:] for row in retailer_prices.retailer_price_comparison(sold, products, current).collect()}
+    assert found == {
+        10: (2, D("7.00"), pytest.approx(6.0), pytest.approx(700 / 6)),
+        20: (1, D("2.00"), pytest.approx(2.4), pytest.approx(200 / 2.4)),
+        30: (2, D("8.00"), pytest.approx(9.0), pytest.approx(800 / 9)),
+    }

@@ -23,7 +23,9 @@ from cartwise.plans import (
     profiles,
     quality,
     reconciliation,
+    replenishment,
     reports,
+    retailer_prices,
     trips,
 )
 from cartwise.sources.load import LOAD_PANEL_SQL
@@ -118,6 +120,8 @@ CASES = {
     "brand_loyalty_report": (jobs.brand_loyalty_report, brands.BRAND_LOYALTY_SQL),
     "category_affinity": (jobs.category_affinity, affinity.CATEGORY_AFFINITY_SQL),
     "department_price_index": (jobs.department_price_index, price_index.DEPARTMENT_PRICE_INDEX_SQL),
+    "retailer_price_comparison": (jobs.retailer_price_comparison, retailer_prices.RETAILER_PRICE_COMPARISON_SQL),
+    "replenishment_reminders": (jobs.replenishment_reminders, replenishment.REPLENISHMENT_REMINDERS_SQL),
     "lapse_alerts_stream": (jobs.lapse_alerts_stream, cadence.LAPSED_HOUSEHOLDS_SQL),
 }
 
