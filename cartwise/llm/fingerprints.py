@@ -27,7 +27,8 @@ _EXACT_MASK = (1 << 60) - 1
 _ONES = 1 | 1 << 21 | 1 << 42  # three counters in one number, with a free bit above each
 _MASK = _ONES * ((1 << 20) - 1)
 _FREE = _ONES << 20
-_PHRASES = r"[.!?|\n]+"
+# phrases end at signs and line breaks, and after words in n or r, so that one changed word changes few words around it
+_PHRASES = r"[.!?|\n]+|(?<=[nr]) +"
 
 
 def _summed(values: Column, mask: int) -> Column:
@@ -93,21 +94,25 @@ def without_paragraphs(whole: Column, removed: Column) -> Column:
 
 
 def _signs(print_: Column) -> Column:
-    """The 126 sums of signs that the counters hold."""
+    """The 126 sums of signs that the counters hold, brought back into the range around 0."""
     packed = F.slice(print_, EXACT + 1, ROUNDS * SHIFTS)
     counts = F.flatten(F.transform(packed, lambda x: F.array(*[F.shiftright(x, 21 * i).bitwiseAND((1 << 20) - 1) for i in range(3)])))
-    return F.transform(counts, lambda c: (F.element_at(print_, -1) - 2 * c).cast("double"))
+    return F.transform(counts, lambda c: (F.pmod(F.element_at(print_, -1) - 2 * c + (1 << 19), F.lit(1 << 20)) - (1 << 19)).cast("double"))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """About the share of phrases that two documents have in common, 0 to 1; 1 for equal fingerprints."""
+    """How alike the phrases of two documents are, 0 to 1: the cosine of their counts, estimated to about 0.1.
+
+    Equal fingerprints give 1, two documents without a phrase in common about
+    0, and copies of which half was replaced by other text about 0.5.
+    """
     pairs = F.arrays_zip(_signs(one).alias("a"), _signs(other).alias("b"))
-    sums = F.aggregate(
-        pairs, F.struct(F.lit(0.0).alias("shared"), F.lit(0.0).alias("all")),
-        lambda t, x: F.struct((t["shared"] + 2 * x["a"] * x["b"]).alias("shared"), (t["all"] + x["a"] * x["a"] + x["b"] * x["b"]).alias("all")),
-    )
-    ratio = _once(sums, lambda x: F.when(x["all"] > 0, x["shared"] / x["all"]).otherwise(0.0))
-    return F.when(one == other, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), ratio)))
+    none = F.struct(*(F.lit(0.0).alias(name) for name in ("shared", "one", "other")))
+    sums = F.aggregate(pairs, none, lambda t, x: F.struct(
+        (t["shared"] + x["a"] * x["b"]).alias("shared"), (t["one"] + x["a"] * x["a"]).alias("one"), (t["other"] + x["b"] * x["b"]).alias("other"),
+    ))
+    cosine = _once(sums, lambda x: F.coalesce(F.try_divide(x["shared"], F.sqrt(x["one"] * x["other"])), F.lit(0.0)))
+    return F.when(one == other, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), cosine)))
 
 
 def as_text(print_: Column) -> Column:

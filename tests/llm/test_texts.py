@@ -10,7 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from cartwise.llm.byte_pairs import BytePairEncoder, decode_tokens, encode_texts, parse_ranks
-from cartwise.llm.fingerprints import fingerprint, fingerprint_edits, likeness, with_paragraphs, without_paragraphs
+from cartwise.llm.fingerprints import _masks, fingerprint, fingerprint_edits, likeness, with_paragraphs, without_paragraphs
 from cartwise.llm.license_texts import NOTICES, TEXTS
 from cartwise.llm.licenses import NoticeFinder, license_coverage, patience_matches
 from cartwise.llm.mixing import mix_sources, take_mix
@@ -84,6 +84,31 @@ def test_edited_texts_use_the_next_document(odd_documents, no_documents):
     assert fingerprint_edits(no_documents).isEmpty()
 
 
+def test_edited_texts_are_closer_than_other_texts(spark):
+    """Whatever the phrases are like: many, one long one, or the same one again and again."""
+    rng = random.Random(6)
+    texts = [made_up_text(rng, 120) for _ in range(40)]
+    texts[::4] = [text.replace(".\n", " ") for text in texts[::4]]
+    texts[10] = "Buy this now! " * 60
+    rows = fingerprint_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert all(row.near_edited > row.near_next for row in rows)
+    assert sum(row.near_edited for row in rows) / len(rows) > 0.4
+    assert sum(row.near_next for row in rows) / len(rows) < 0.1
+
+
+def test_likeness_survives_counters_that_wrap(spark):
+    rng = random.Random(7)
+    rows = spark.createDataFrame([(made_up_text(rng, 300), made_up_text(rng, 300))], "text string, other string")
+    one, other = rows.select(fingerprint(F.col("text")), fingerprint(F.col("other"))).first()
+    _, masks = rows.select(F.lit(1), _masks()).first()
+    many = one
+    for _ in range(14):  # 16,384 copies of the text in one document
+        many = [(a + a) & mask for a, mask in zip(many, masks, strict=True)]
+    prints = spark.createDataFrame([(many, one, other)], "many array<bigint>, one array<bigint>, other array<bigint>")
+    same, different = prints.select(likeness(F.col("many"), F.col("one")), likeness(F.col("many"), F.col("other"))).first()
+    assert same > 0.99 and different < 0.4
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(9)
     rows = [(i, "w " * int(rng.lognormvariate(4, 1)), rng.choice(("a", *"bbbbbbbb", "c", "c", None))) for i in range(3000)]
