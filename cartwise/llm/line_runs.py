@@ -1,11 +1,13 @@
-"""Removal of passages that repeat across a corpus, by a distributed suffix array.
+"""Removal of passages that repeat across a corpus, by distributed prefix doubling.
 
 The corpus is a sequence of sentences; a line break ends a sentence, too.
-Prefix doubling ranks the suffix at every sentence by its first 1, 2, 4, ...
-sentences: the rank for twice as many comes from sorting pairs of ranks.  Suffixes with the same rank are an interval of
-the suffix array with that common prefix.  Two ranks that overlap name a
-prefix of any length, which shows the runs that stand in several places; all
-but the first copy are removed.
+As in the making of a suffix array, the suffix that starts at a sentence gets a
+rank for its first 1, 2, 4, ... sentences, each from the two ranks of half the
+length.  Only equality of ranks matters here, not their order, so a rank is a
+hash of these two and needs no sorting of the corpus.  Two ranks that overlap
+name a prefix of any length.  Suffixes with the same name form an interval with
+that common prefix: a run that stands in several places.  All but the first
+copy are removed.
 
 Only runs of many words are removed.  A short line stays however often it
 stands in the corpus, unless it is part of such a run: without its headings,
@@ -14,56 +16,95 @@ greetings or list items the text around it would no longer make sense.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cartwise.llm.storage import materialize
-from cartwise.operators.ranking import global_row_number
 
 MIN_WORDS = 50
-SENTENCE_END = r"(?<=[.!?]\s{1,4}|[。！？])(?=\S)"
+SENTENCE_ENDS = (". ", "! ", "? ", "。", "！", "？")
+
+
+def _split(text: Column) -> Column:
+    """The sentences of a text or line, each with the blank that follows it."""
+    return F.split(reduce(lambda marked, end: F.replace(marked, F.lit(end), F.lit(end + "\n")), SENTENCE_ENDS, text), "\n")
 
 
 def _sentences(text: Column) -> Column:
     """The sentences of a text in order, each with the number of its line."""
     return F.flatten(F.transform(F.split(text, "\n"), lambda line, number: F.transform(
-        F.split(line, SENTENCE_END), lambda sentence: F.struct(number.alias("line"), sentence.alias("content"))
+        _split(line), lambda sentence: F.struct(number.alias("line"), sentence.alias("content"))
     )))
 
 
+def _repeated_sentences(docs: DataFrame) -> DataFrame:
+    """The sentences that stand in several places: ``at`` counts those that aren't blank, ``place`` all."""
+    placed = F.transform(
+        _split(F.col("text").cast("string")),
+        lambda sentence, place: F.struct(place.alias("place"), F.btrim(sentence, F.lit(" \t\r")).alias("content")),
+    )
+    split = docs.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.posexplode(F.filter(placed, lambda sentence: sentence["content"] != "")).alias("at", "of")
+    )
+    words = F.size(F.array_remove(F.split(F.replace("of.content", F.lit("\t"), F.lit(" ")), " "), ""))
+    sentences = materialize(
+        split.select(
+            "doc_id", "at", "of.place", words.alias("words"), F.xxhash64("of.content").alias("rank"), F.hash("of.content").alias("mark")
+        ),
+        "sentences",
+    )
+    repeated = sentences.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
+    return sentences.join(repeated, "rank")
+
+
 def _passages(sentences: DataFrame, min_words: int) -> DataFrame:
     """For every sentence, the shortest runs of ``min_words`` or more words that begin or end with it.
 
     Together these cover each repeated run of so many words, whatever its
-    length.  ``at`` counts sentences that aren't blank, ``first`` and ``last``
-    all.  A run ends where a sentence is missing.
+    length.  A run ends where a sentence is missing.  Equal runs have equal
+    ``size``, ``head``, ``tail`` and ``mark``.
     """
-    own = W.partitionBy("doc_id", "island")
     islands = sentences.withColumn("island", F.col("at") - F.row_number().over(W.partitionBy("doc_id").orderBy("at")))
-    counted = islands.withColumn("through", F.sum("words").over(own.orderBy("at"))).withColumn("before", F.col("through") - F.col("words"))
+    own = W.partitionBy("doc_id", "island")
+    in_order = own.orderBy("at")
+    ranked = (
+        islands.withColumns({"through": F.sum("words").over(in_order), "total": F.sum("words").over(own)})
+        .where(F.col("total") >= min_words).withColumn("before", F.col("through") - F.col("words"))
+        .withColumnRenamed("rank", "rank1")
+    )
+    lengths = [1]
+    while 2 * lengths[-1] <= min_words:
+        half = lengths[-1]
+        ranked = ranked.withColumn(f"rank{2 * half}", F.xxhash64(f"rank{half}", F.lead(f"rank{half}", half).over(in_order)))
+        lengths.append(2 * half)
+    # the ranks of the stretches that begin with a sentence, and of those that end with it
+    ranked = ranked.withColumns({
+        "heads": F.array(*[f"rank{length}" for length in lengths]),
+        "tails": F.array(*[F.lag(f"rank{length}", length - 1).over(in_order) for length in lengths]),
+    }).drop(*[f"rank{length}" for length in lengths])
     ahead = own.orderBy("before").rangeBetween(0, min_words - 1)
     behind = own.orderBy("through").rangeBetween(1 - min_words, 0)
-    framed = counted.withColumns({
-        "total": F.max("through").over(own),
-        "size": F.count("*").over(ahead), "last": F.max("place").over(ahead),
-        "size_back": F.count("*").over(behind), "first": F.min("place").over(behind),
-    })
-    forward = F.struct("at", F.col("size").alias("size"), F.col("place").alias("first"), F.col("last").alias("last"))
-    backward = F.struct(
-        (F.col("at") - F.col("size_back") + 1).cast("int").alias("at"), F.col("size_back").alias("size"),
-        F.col("first").alias("first"), F.col("place").alias("last"),
-    )
+
+    def run(frame: W, at: Column, first: Column, last: Column, heads: Column, tails: Column) -> Column:
+        size = F.count("*").over(frame)
+        level = F.floor(F.log2(size)).cast("int")
+        return F.struct(
+            at.cast("int").alias("at"), size.alias("size"), first.alias("first"), last.alias("last"),
+            F.get(heads, level).alias("head"), F.get(tails, level).alias("tail"), F.bit_xor("mark").over(frame).alias("mark"),
+        )
+
+    forward = run(ahead, F.col("at"), F.col("place"), F.last("place").over(ahead), F.col("heads"), F.last("tails").over(ahead))
+    backward = run(behind, F.first("at").over(behind), F.first("place").over(behind), F.col("place"), F.first("heads").over(behind), F.col("tails"))
+    # a run that is shortest from both ends is listed once
+    shorter = F.col("before") - F.first("before").over(behind)
     found = F.array_compact(F.array(
-        F.when(F.col("before") + min_words <= F.col("total"), forward), F.when(F.col("through") >= min_words, backward)
+        F.when(F.col("before") + min_words <= F.col("total"), forward),
+        F.when((F.col("through") >= min_words) & (shorter >= min_words), backward),
     ))
-    return framed.select("doc_id", F.explode(found).alias("run")).select("doc_id", "run.*").distinct()
-
-
-def _ranked(pairs: DataFrame) -> DataFrame:
-    """Replace each pair (a, b) that occurs more than once by its place in sorted order."""
-    repeated = pairs.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b")
-    return pairs.join(global_row_number(repeated, ["a", "b"], "rank"), ["a", "b"]).drop("a", "b")
+    return ranked.select("doc_id", found.alias("runs")).select("doc_id", F.explode("runs").alias("run")).select("doc_id", "run.*")
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -71,46 +112,15 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     A run counts if its whole sentences have ``min_words`` or more words and
     stand in an earlier place, by doc_id and sentence, that it doesn't overlap.
-    Blank lines and white space around sentences don't matter for equality.
-    Long runs appear as several that overlap.
+    A sentence ends at a line break, or at a full stop, exclamation or question
+    mark before a space.  Blank lines and white space around sentences don't
+    matter for equality.  Long runs appear as several that overlap.
     """
-    placed = F.transform(
-        _sentences(F.col("text").cast("string")),
-        lambda sentence, place: F.struct(place.alias("place"), F.btrim(sentence["content"], F.lit(" \t\r")).alias("content")),
-    )
-    split = docs.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.posexplode(F.filter(placed, lambda sentence: sentence["content"].rlike(r"\S"))).alias("at", "of")
-    )
-    sentences = materialize(
-        split.select(
-            "doc_id", "at", "of.place", F.regexp_count("of.content", F.lit(r"\S+")).alias("words"),
-            F.unhex(F.md5("of.content")).alias("a"), F.lit(0).alias("b"),
-        ),
-        "sentences",
-    )
-    # a run can only repeat if each of its sentences does, so all others are left out
-    repeated = materialize(_ranked(sentences), "repeated")
-    passages = materialize(_passages(repeated.drop("rank"), min_words), "passages")
-    ranks = repeated.select("doc_id", "at", "rank")
-    named = []
-    length = 1
-    while True:
-        follower = ranks.select("doc_id", F.col("at").alias("next"), F.col("rank").alias("b"))
-        leader = ranks.select("doc_id", "at", F.col("rank").alias("a"))
-        here = passages.where((F.col("size") >= length) & (F.col("size") < 2 * length)).withColumn("next", (F.col("at") + F.col("size") - length).cast("int"))
-        named.append(here.join(leader, ["doc_id", "at"]).join(follower, ["doc_id", "next"]).select("size", "a", "b", "doc_id", "at", "first", "last"))
-        length *= 2
-        if length > min_words:
-            break
-        pairs = leader.withColumn("next", F.col("at") + length // 2).join(follower, ["doc_id", "next"]).select("doc_id", "at", "a", "b")
-        ranks = materialize(_ranked(pairs), "ranks")
-    runs = named[0]
-    for more in named[1:]:
-        runs = runs.unionByName(more)
-    runs = materialize(runs, "runs")
-    originals = runs.groupBy("size", "a", "b").agg(F.min(F.struct("doc_id", "at")).alias("original"), F.count("*").alias("n")).where("n > 1")
+    runs = materialize(_passages(_repeated_sentences(docs), min_words), "runs")
+    name = ["size", "head", "tail", "mark"]
+    originals = runs.groupBy(*name).agg(F.min(F.struct("doc_id", "at")).alias("original"), F.count("*").alias("n")).where("n > 1")
     apart = (F.col("doc_id") != F.col("original.doc_id")) | (F.col("at") - F.col("original.at") >= F.col("size"))
-    return runs.join(originals, ["size", "a", "b"]).where(apart).select("doc_id", "first", "last")
+    return runs.join(originals, name).where(apart).select("doc_id", "first", "last")
 
 
 def _joined(runs: DataFrame) -> DataFrame:
