@@ -17,6 +17,8 @@ from cartwise.plans import (
     approx,
     cadence,
     census,
+    demand,
+    demographics,
     income,
     lapse_risk,
     loyalty,
@@ -182,6 +184,13 @@ def loyalty_rate(spark: SparkSession, panel_dir: str) -> DataFrame:
     return loyalty.loyalty_rate(shares, cadence.regular_shoppers(current))
 
 
+def loyalist_profile_tests(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Whether the loyalist cohorts' demographics differ from those of other regular shoppers."""
+    current = _current(spark, panel_dir)
+    members = loyalty.cohorts(loyalty.wallet_shares(cadence.regular_shopper_trips(current)))
+    return demographics.loyalist_profile_tests(read_table(spark, panel_dir, "households"), cadence.regular_shoppers(current), members)
+
+
 def cohort_demographics(spark: SparkSession, panel_dir: str) -> DataFrame:
     """Cohort members per race."""
     households = read_table(spark, panel_dir, "households")
@@ -563,6 +572,11 @@ def band_spend_by_quarter(spark: SparkSession, panel_dir: str) -> DataFrame:
     return reports.band_spend_by_quarter(spark, panel_dir, job_output_dir(spark, "band_spend_by_quarter", panel_dir))
 
 
+def panel_weights(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """Weights that make regular shoppers stand for the panel, with weighted loyalty rates written."""
+    return reports.panel_weights(spark, panel_dir, job_output_dir(spark, "panel_weights", panel_dir))
+
+
 # Streams ----------------------------------------------------------------------------
 
 def current_trips_stream(spark: SparkSession, panel_dir: str) -> DataFrame:
@@ -611,3 +625,10 @@ def recommendation_evaluation(spark: SparkSession, panel_dir: str, k: int = 10)
     return recommendations.recommendation_evaluation(
         read_table(spark, panel_dir, "purchases"), read_table(spark, panel_dir, "products"), _current(spark, panel_dir), k
     )
+
+
+def category_demand_forecast(spark: SparkSession, panel_dir: str, weeks: int = 4) -> DataFrame:
+    """Weekly items per category: a test on the last ``weeks`` and a forecast for as many to come."""
+    return demand.category_demand_forecast(
+        read_table(spark, panel_dir, "purchases"), read_table(spark, panel_dir, "products"), _current(spark, panel_dir), weeks
+    )

@@ -15,7 +15,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.plans import brands, cadence, census, income, loyalty, monthly, prices, private_label, profiles, reconciliation, spend_sketches
+from cartwise.plans import (
+    brands,
+    cadence,
+    census,
+    demographics,
+    income,
+    loyalty,
+    monthly,
+    prices,
+    private_label,
+    profiles,
+    reconciliation,
+    spend_sketches,
+)
 from cartwise.plans.trips import CURRENT_TRIPS_CTE, current_trips
 from cartwise.sources.panel import read_table
 from cartwise.sources.sinks import write_bucketed, write_csv, write_range_clustered, write_table
@@ -89,6 +102,20 @@ def brand_loyalty_report(spark: SparkSession, panel_dir: str, out_dir: str) -> D
     return write_table(report, os.path.join(out_dir, "brands"))
 
 
+def panel_weights(spark: SparkSession, panel_dir: str, out_dir: str) -> DataFrame:
+    """Weights of the regular shoppers, written as ``<out_dir>/weights``.
+
+    ``<out_dir>/loyalty_rate`` holds the loyalty rates with and without them.
+    """
+    current = merged_current_trips(spark, read_table(spark, panel_dir, "trips"), out_dir)
+    regular = cadence.regular_shoppers(current)
+    weights = write_table(demographics.panel_weights(read_table(spark, panel_dir, "households"), regular), os.path.join(out_dir, "weights"))
+    shares = loyalty.wallet_shares(cadence.regular_shopper_trips(current))
+    rates = loyalty.loyalty_rate(shares, regular)
+    _csv(demographics.weighted_loyalty_rate(rates, loyalty.cohorts(shares), weights), out_dir, "loyalty_rate")
+    return weights
+
+
 def band_spend_by_quarter(spark: SparkSession, panel_dir: str, out_dir: str, keep_other_months: bool = False) -> DataFrame:
     """Spend quantiles per band and quarter, merged from monthly sketches stored in ``<out_dir>/sketches``.
 
