@@ -4,6 +4,10 @@ FP-growth finds the combinations of URL words that go with a verdict.  Rules
 below the wanted support or confidence go, and so do rules that a shorter
 one makes needless.  The rest are matched through an inverted index: a rule
 is looked up by one word only, its rarest, and then compared whole.
+
+Words that always stand together in the labelled URLs, as those of a long
+shared path do, count as one word.  Each of them would make the same rules, and
+FP-growth would list every combination.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.llm.storage import materialize
@@ -37,7 +41,7 @@ def url_path(url: Column) -> Column:
 
 def url_words(host: Column, path: Column) -> Column:
     """The distinct words of a URL: host labels but the last, and path words that aren't numbers."""
-    labels = F.transform(F.slice(F.reverse(F.split(host, r"\.")), 2, 1000), lambda x: F.concat(F.lit("host="), x))
+    labels = F.transform(F.slice(F.reverse(F.split(host, r"\.")), 2, F.length(host) + 1), lambda x: F.concat(F.lit("host="), x))
     steps = F.filter(F.split(F.lower(path), r"[^\p{L}\p{N}-]+"), lambda x: (x != "") & ~x.rlike(r"^\d+$"))
     return F.array_sort(F.array_distinct(F.concat(labels, steps)))
 
@@ -57,6 +61,24 @@ def listed_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) ->
     return fits
 
 
+def merged_words(urls: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Each distinct ``words`` of ``urls``, and ``merged``: the same with one word for all that stand together.
+
+    Words stand together if they are in the same ``labelled`` rows (words
+    array, verdict string).  Equal sets of rows are told by their number and
+    by hashes over them.
+    """
+    baskets = labelled.where("verdict is not null").select("words", "verdict").distinct()
+    marked = baskets.select(F.explode("words").alias("word"), F.xxhash64("words", "verdict").alias("one"), F.xxhash64(F.lit(1), "words", "verdict").alias("two"))
+    found_in = marked.groupBy("word").agg(F.count("*").alias("n"), F.bit_xor("one").alias("one"), F.bit_xor("two").alias("two"))
+    together = found_in.groupBy("n", "one", "two").agg(F.min("word").alias("stands_for"), F.collect_list("word").alias("all"))
+    spoken_for = together.where(F.size("all") > 1).select("stands_for", F.explode("all").alias("word"))
+    sets = urls.select("words").distinct().withColumn("word", F.explode_outer("words"))
+    return sets.join(spoken_for, "word", "left").groupBy("words").agg(
+        F.array_sort(F.collect_set(F.coalesce("stands_for", "word"))).alias("merged")
+    )
+
+
 def mine_rules(
     labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE, longest: int = LONGEST_RULE
 ) -> DataFrame:
@@ -122,9 +144,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url_col: str
     parsed = pages.withColumns({"host": url_host(pages[url_col]), "path": url_path(pages[url_col])}).withColumns(
         {"__words": url_words(F.col("host"), F.col("path")), "__fits": listed_rule(F.col("host"), F.col("path"), rules)}
     )
-    mined = mine_rules(parsed.select(F.col("__words").alias("words"), "__fits.verdict"), **mining)
-    others = parsed.where("__fits is null").select(F.col("__words").alias("words"))
-    verdicts = mined_verdicts(others, mined).select(F.col("words").alias("__words"), F.col("verdict").alias("__mined"))
+    labelled = parsed.select(F.col("__words").alias("words"), "__fits.verdict").where("verdict is not null")
+    sets = materialize(merged_words(parsed.select(F.col("__words").alias("words")), labelled), "words")
+    mined = mine_rules(labelled.join(sets, "words").select(F.col("merged").alias("words"), "verdict"), **mining)
+    found = mined_verdicts(sets.select(F.col("merged").alias("words")), mined).select(F.col("words").alias("merged"), F.col("verdict").alias("__mined"))
+    verdicts = sets.join(found, "merged").select(F.col("words").alias("__words"), "__mined")
     return parsed.drop("rule", "verdict").join(verdicts, "__words", "left").select(
         *[c for c in parsed.columns if c not in ("rule", "verdict", "__words", "__fits")],
         F.col("__fits.rule").alias("rule"),
