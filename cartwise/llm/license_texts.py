@@ -1,11 +1,13 @@
 """License notices, headers and texts by SPDX identifier.
 
-Square brackets mark the words that tell a license from its relatives.  Of
-very long licenses the title and opening words stand for the whole.
+Square brackets mark the words that tell a license from its relatives.  Long
+licenses lie word for word in ``license_files``.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 # One sentence that names the license.
 NOTICES = {
     "Apache-2.0": "Licensed under the [Apache License], Version [2.0].",
@@ -39,10 +41,32 @@ conditions and the following disclaimer in the documentation and/or other materi
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the [GNU {name}General Public
 License] as published by the Free Software Foundation, either version [{version}] of the License, or (at your option) [any later
 version]."""
-_GNU_TITLE = """[GNU {name}GENERAL PUBLIC LICENSE Version {version}], {date} Copyright (C) Free Software Foundation, Inc. Everyone is
-permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed."""
 
-# Full texts, file headers and titles.
+# The titles of the licenses in license_files.
+TITLES = {
+    "Apache-2.0": "Apache License",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GFDL-1.2-only": "GNU Free Documentation License",
+    "GFDL-1.3-only": "GNU Free Documentation License",
+    "GPL-1.0-only": "GNU GENERAL PUBLIC LICENSE",
+    "GPL-2.0-only": "GNU GENERAL PUBLIC LICENSE",
+    "GPL-3.0-only": "GNU GENERAL PUBLIC LICENSE",
+    "LGPL-2.0-only": "GNU LIBRARY GENERAL PUBLIC LICENSE",
+    "LGPL-2.1-only": "GNU LESSER GENERAL PUBLIC LICENSE",
+    "LGPL-3.0-only": "GNU LESSER GENERAL PUBLIC LICENSE",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """The long licenses, each with its title in square brackets."""
+    folder = files("cartwise.llm") / "license_files"
+    return [
+        (name, (folder / f"{name}.txt").read_text("utf-8").replace(title, f"[{title}]", 1)) for name, title in TITLES.items()
+    ]
+
+
+# Short full texts and file headers.
 TEXTS = [
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to
@@ -69,14 +93,7 @@ commercial or non-commercial, and by any means."""),
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required
 by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
 WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""),
-    ("Apache-2.0", "[Apache License Version 2.0], January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
-    ("MPL-2.0", "[Mozilla Public License Version 2.0] 1. Definitions 1.1. \"Contributor\" means each individual or legal entity that creates"),
     *((f"{short}-{version}.0-or-later", _GNU.format(name=name, version=version))
       for short, name, version in (("GPL", "", 2), ("GPL", "", 3), ("LGPL", "Lesser ", 3), ("AGPL", "Affero ", 3))),
     ("LGPL-2.1-or-later", _GNU.format(name="Lesser ", version="2.1")),
-    *((license, _GNU_TITLE.format(name=name, version=version, date=date)) for license, name, version, date in (
-        ("GPL-2.0-only", "", "2", "June 1991"), ("GPL-3.0-only", "", "3", "29 June 2007"),
-        ("LGPL-2.1-only", "LESSER ", "2.1", "February 1999"), ("LGPL-3.0-only", "LESSER ", "3", "29 June 2007"),
-        ("AGPL-3.0-only", "AFFERO ", "3", "19 November 2007"),
-    )),
 ]

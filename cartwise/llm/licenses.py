@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.llm.byte_pairs import slices
-from cartwise.llm.license_texts import NOTICES, TEXTS
+from cartwise.llm.license_texts import NOTICES, TEXTS, full_texts
 
 MIN_COVERAGE = 0.8
 
@@ -93,7 +93,7 @@ class NoticeFinder:
         self.notices = []
         for name, text in notices.items() if isinstance(notices, Mapping) else notices:
             words, marked = words_of(text), _marked(text)
-            self.notices.append((name, words, frozenset(words), marked, frozenset(words[i] for places in marked for i in places)))
+            self.notices.append((name, words, Counter(words), marked, frozenset(words[i] for places in marked for i in places)))
 
     def all(self, text: str) -> list[tuple[str, float, int, int]]:
         """Every notice in the text: its name, its coverage, and the first and last word aligned.
@@ -103,12 +103,15 @@ class NoticeFinder:
         words = words_of(text)
         kinds = set(words)
         found = []
-        for name, notice, notice_kinds, marked, needed in self.notices:
+        for name, notice, notice_counts, marked, needed in self.notices:
             # a good cover can lack only so many of the notice's words
-            least = len(notice_kinds) - len(notice) * (1 - self.min_coverage)
-            if not needed <= kinds or len(here := kinds & notice_kinds) < least:
+            enough = len(notice) * self.min_coverage
+            least = len(notice_counts) - len(notice) + enough
+            if len(words) < enough or not needed <= kinds or len(here := kinds & notice_counts.keys()) < least:
                 continue
             for start, end in self._windows(words, here, len(notice), least):
+                if (Counter(words[start:end]) & notice_counts).total() < enough:
+                    continue
                 pairs = patience_matches(words[start:end], notice)
                 coverage = len(pairs) / len(notice)
                 if coverage >= self.min_coverage and self._side_by_side(pairs, marked):
@@ -153,10 +156,10 @@ _NOTICE = pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("fir
 
 
 def license_coverage(
-    docs: DataFrame, notices: Mapping[str, str] | Iterable[tuple[str, str]] = (*NOTICES.items(), *TEXTS),
+    docs: DataFrame, notices: Mapping[str, str] | Iterable[tuple[str, str]] | None = None,
     min_coverage: float = MIN_COVERAGE, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
-    """The license notices in each text.
+    """The license notices, headers and full texts in each text; all known ones unless ``notices`` are given.
 
     Returns one row per input row: the id; ``license``, ``coverage``,
     ``first_word`` and ``last_word`` of the notice covered best (null, 0, null
@@ -164,7 +167,7 @@ def license_coverage(
     ``notices``, the same four values of every notice, in order.  A null text
     counts as empty; repeated rows get equal results.
     """
-    finder = NoticeFinder(notices, min_coverage)
+    finder = NoticeFinder([*NOTICES.items(), *TEXTS, *full_texts()] if notices is None else notices, min_coverage)
     names = [field.name for field in _NOTICE]
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
