@@ -2,8 +2,8 @@
 
 Each source has a target number of words.  Among all document rates that meet
 the targets, entropy balancing takes those closest to taking every document
-once: the rates are exponential in the document's size, tilted by one number
-for each source.  Newton's method finds these numbers from sums that Spark
+once and at most a few times: the odds of a document's rate against that most
+are exponential in its size, tilted by one number for each source.  Newton's method finds these numbers from sums that Spark
 computes over all documents of a source.  The rates are then rounded into
 whole copies.
 """
@@ -22,6 +22,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 MOST_COPIES = 3
 STEPS = 40
 GROUP_ROWS = 500
+RANGE = 512
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], most: int = MOST_COPIES) -> DataFrame:
@@ -60,7 +61,8 @@ def document_rates(sizes: DataFrame, targets: DataFrame, most: int = MOST_COPIES
     One Newton step sums words and slope over all sizes of each source.  A
     step that leaves the interval known to hold the solution is replaced by
     the interval's middle.  Sizes enter relative to the source's mean plus a
-    constant, so that short documents tilt too.
+    constant, so that short documents tilt too; above four times the mean all
+    documents tilt alike, so that a single very long one can't decide the rest.
     """
     means = sizes.where("size > 0").groupBy("source").agg((F.sum(F.col("size") * F.col("n")) / F.sum("n")).alias("mean"))
     scaled = materialize(
@@ -96,27 +98,55 @@ def document_rates(sizes: DataFrame, targets: DataFrame, most: int = MOST_COPIES
     return scaled.join(state, scaled["source"].eqNullSafe(state["of"])).select("source", "size", "n", _rate(F.col("tilt"), F.col("x"), most).alias("rate"))
 
 
-def whole_copies(rates: DataFrame, most: int = MOST_COPIES) -> DataFrame:
-    """``copies`` that all documents of one (source, size) have together.
+def _fold(items: Column) -> Column:
+    """Take whole copies of each item in turn, so that the words taken so far stay closest to those wanted.
 
-    From the largest size down, each takes the whole number of copies that
-    brings the words taken so far closest to those wanted so far, so what is
-    left over never exceeds half a document of the smallest size.  Folds one
-    row for each distinct size of a source.
+    Items hold ``size``, the ``words`` wanted of them, and the ``least`` and
+    ``most`` copies.  Returns the words still ``due`` after the last item, and
+    the copies ``taken`` of each.
     """
-    sizes = F.sort_array(F.collect_list(F.struct("size", "n", "rate")), asc=False)
     start = F.struct(F.lit(0.0).alias("due"), F.array().cast("array<struct<size:bigint,copies:bigint>>").alias("taken"))
 
     def take(state: Column, x: Column) -> Column:
-        due = state["due"] + x["size"] * x["n"] * x["rate"]
-        copies = F.greatest(F.lit(0), F.least(x["n"] * most, F.round(due / x["size"]).cast("bigint")))
+        due = state["due"] + x["words"]
+        copies = F.greatest(x["least"], F.least(x["most"], F.round(due / x["size"]).cast("bigint")))
         return F.struct(
             (due - copies * x["size"]).alias("due"),
             F.array_append(state["taken"], F.struct(x["size"].alias("size"), copies.alias("copies"))).alias("taken"),
         )
 
-    taken = rates.groupBy("source").agg(sizes.alias("sizes")).select("source", F.explode(F.aggregate("sizes", start, take)["taken"]).alias("x"))
-    return taken.select("source", "x.size", "x.copies")
+    return F.aggregate(items, start, take)
+
+
+def whole_copies(rates: DataFrame, most: int = MOST_COPIES) -> DataFrame:
+    """``copies`` that all documents of one (source, size) have together.
+
+    Sizes are rounded from the largest down in ranges of ``RANGE`` words, each
+    range by itself.  What a range has taken too much or too little is then
+    made up for by the smallest size of it or of a later range, as far as that
+    has copies to add or drop.  So no more than a few short documents are left
+    over, and no task holds more than one row for each range of a source.
+    """
+    def in_order(*item: Column) -> Column:
+        named = [value.alias(name) for value, name in zip(item, ("size", "words", "least", "most"), strict=True)]
+        return F.sort_array(F.collect_list(F.struct(*named)), asc=False).alias("items")
+
+    wanted = F.col("size") * F.col("n") * F.col("rate")
+    ranges = rates.groupBy("source", F.floor(F.col("size") / RANGE).alias("range")).agg(
+        in_order(F.col("size"), wanted, F.lit(0).cast("bigint"), F.col("n") * most)
+    )
+    rounded = materialize(
+        ranges.select("source", F.element_at("items", -1).alias("smallest"), _fold(F.col("items")).alias("folded")), "rounded"
+    )
+    taken = F.element_at("folded.taken", -1)["copies"]
+    made_up = rounded.groupBy("source").agg(
+        in_order(F.col("smallest.size"), F.col("folded.due"), -taken, F.col("smallest.most") - taken)
+    ).select("source", _fold(F.col("items")).alias("folded"))
+    both = rounded.select("source", "folded").unionByName(made_up)
+    return (
+        both.select("source", F.explode("folded.taken").alias("x"))
+        .groupBy("source", "x.size").agg(F.sum("x.copies").alias("copies"))
+    )
 
 
 def mix_sources(
