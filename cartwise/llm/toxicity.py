@@ -21,29 +21,36 @@ from cartwise.llm.gated_network import GatedNetwork, _sigmoid
 from cartwise.llm.text_arrays import LOWER, SpanHasher, pieces, text_bytes, token_spans
 
 WINDOW = 48
-STRIDE = 36
+STRIDE = 24
 BATCH = 512
-CHARACTER_RUNS = (3, 4, 5)
+CHARACTERS = 5
+RUNS = 6
 SAMPLE_PER_LABEL = 2000
 SAMPLE_CHARACTERS = 20_000
 ROUNDS = 10
 
 
 def word_features(text: bytes) -> np.ndarray:
-    """Hashes (words, features) of each lower-case word and of its first few characters.
+    """Hashes (steps, features) of each lower-case word and of all its runs of five bytes.
 
-    Inflected and compound forms share their beginnings, which lets a form
-    that was never seen be judged by its stem.
+    Inflected and compound forms share such runs, wherever in the word they
+    stand, which lets a form that was never seen be judged by its parts.  A
+    step holds six runs; words with more take several steps.
     """
     found = []
     for data in pieces(text):
         data = LOWER[data]
         starts, ends = token_spans(data)
         spans = SpanHasher(data)
-        columns = [spans(starts, ends)]
-        for size in CHARACTER_RUNS:
-            cut = np.minimum(starts + size, ends)
-            columns.append(np.where(ends - starts >= size, spans(starts, cut) + np.uint64(size), np.uint64(0)))
+        steps = np.maximum(1, -(-(ends - starts - CHARACTERS + 1) // RUNS))
+        word = np.repeat(np.arange(len(starts)), steps)
+        step = np.arange(len(word)) - np.repeat(np.cumsum(steps) - steps, steps)
+        first, end = starts[word] + RUNS * step, ends[word]
+        columns = [spans(starts, ends)[word]]
+        for place in range(RUNS):
+            run = np.minimum(first + place, end)
+            cut = np.minimum(run + CHARACTERS, end)
+            columns.append(np.where(cut - run == CHARACTERS, spans(run, cut) + np.uint64(CHARACTERS), np.uint64(0)))
         found.append(np.stack(columns, axis=1))
     return found[0] if len(found) == 1 else np.concatenate(found)
 
@@ -137,8 +144,10 @@ def fit(texts: list[bytes], labels: np.ndarray, rounds: int = ROUNDS, seed: int
     return model
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_label: int = SAMPLE_PER_LABEL) -> tuple[list[bytes], np.ndarray]:
-    """Texts of at most ``per_label`` labels of each kind; longer ones than 20,000 characters are left out.
+def training_sample(
+    docs: DataFrame, labels: DataFrame, label_col: str, per_label: int = SAMPLE_PER_LABEL, longest: int = SAMPLE_CHARACTERS
+) -> tuple[list[bytes], np.ndarray]:
+    """Texts of at most ``per_label`` labels of each kind; those of more than ``longest`` characters are left out.
 
     The sample is taken from the labels alone, so only its few ids meet the texts.
     """
@@ -148,22 +157,25 @@ def training_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_labe
         for label in (0, 1)
     ]
     rows = (
-        docs.where(F.length("text") <= SAMPLE_CHARACTERS).select("doc_id", "text")
+        docs.where(F.length("text") <= longest).select("doc_id", "text")
         .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("doc_id", "text", "label").collect()
     )
     rows.sort(key=lambda row: (row.doc_id, row.text))
     return [row.text.encode() for row in rows], np.array([row.label for row in rows])
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
+def toxicity_scores(
+    docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL, longest: int = SAMPLE_CHARACTERS
+) -> DataFrame:
     """Score every whole text; ``labels`` holds the rows to learn from (doc_id, toxic 0/1).
 
-    Returns doc_id and ``score`` between 0 and 1.  A null text counts as
+    The network learns from at most ``per_label`` texts of each label, of up
+    to ``longest`` characters, so the driver's work is bounded.  Returns doc_id and ``score`` between 0 and 1.  A null text counts as
     empty.  Labels that are null or have no document are ignored; without any
     labelled text the untrained network scores all texts.  Repeated rows are
     scored alike.  Other columns are not read.
     """
-    model = fit(*training_sample(docs, labels, "toxic", per_label))
+    model = fit(*training_sample(docs, labels, "toxic", per_label, longest))
     packed = docs.sparkSession.sparkContext.broadcast(pickle.dumps((model.vocabulary, model.network.weights)))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -51,6 +51,16 @@ def test_toxicity_finds_one_bad_stem_in_long_texts():
     assert np.mean((model.score(texts[400:]) >= 0.5) == labels[400:]) >= 0.9
 
 
+def test_character_runs_cover_whole_words():
+    """The invented stem is known from other words, and stands at the end or in the middle of a new one."""
+    known = {int(code) for row in toxicity.word_features(b"grumpf") for code in row[1:] if code}
+    assert len(known) == 2
+    for text in (b"vollgrumpf", b"An UNGRUMPFABLE one", b"x" * 500 + b"grumpf", "東京grumpf".encode()):
+        assert known <= {int(code) for row in toxicity.word_features(text) for code in row[1:]}
+    assert len(toxicity.word_features(b"a bc def ghijk")) == 4
+    assert len(toxicity.word_features(b"")) == 0
+
+
 def test_quality_tells_junk_from_prose():
     rng = random.Random(4)
     texts = [made_up_text(rng, 90) for _ in range(300)]

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from cartwise.llm.byte_pairs import BytePairEncoder, decode_tokens, encode_texts, parse_ranks
 from cartwise.llm.fingerprints import _masks, fingerprint, fingerprint_edits, likeness, with_paragraphs, without_paragraphs
-from cartwise.llm.license_texts import NOTICES, TEXTS
+from cartwise.llm.license_texts import NOTICES, TEXTS, full_texts
 from cartwise.llm.licenses import NoticeFinder, license_coverage, patience_matches
-from cartwise.llm.mixing import mix_sources, take_mix
+from cartwise.llm.mixing import mix_sources, take_mix, whole_copies
 from cartwise.llm.queries import URL_RULES, ranks_path
 from cartwise.llm.url_rules import judge_urls
 from tests.llm.conftest import made_up_text
@@ -27,7 +27,7 @@ def encoder_and_ranks():
     return BytePairEncoder(ranks), ranks
 
 
-def test_encoding_equals_the_reference_library():
+def test_encoding_equals_tiktoken():
     encoder, ranks = encoder_and_ranks()
     other = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     rng = random.Random(1)
@@ -128,6 +128,21 @@ def test_mix_meets_targets(spark):
     assert sorted(map(tuple, found)) == sorted(map(tuple, mix_sources(docs.repartition(5), (5, 2, 1)).collect()))
 
 
+def test_copies_meet_the_words_wanted_in_every_range_of_sizes(spark):
+    """Also where long documents are few and their ranges can't be rounded well by themselves."""
+    rng = random.Random(11)
+    sizes = {(source, int(rng.lognormvariate(6, 2)) + 1) for source in ("a", "b", None) for _ in range(300)}
+    rows = [(source, size, rng.randint(1, 3), rng.uniform(0.1, 2.9)) for source, size in sorted(sizes, key=str)]
+    rates = spark.createDataFrame(rows, "source string, size bigint, n bigint, rate double")
+    found = {(row.source, row.size): row.copies for row in whole_copies(rates).collect()}
+    assert found.keys() == sizes
+    assert all(0 <= found[source, size] <= 3 * n for source, size, n, _ in rows)
+    for source in ("a", "b", None):
+        wanted = sum(size * n * rate for of, size, n, rate in rows if of == source)
+        taken = sum(size * found[of, size] for of, size, _, _ in rows if of == source)
+        assert abs(taken - wanted) <= 0.0005 * wanted
+
+
 def test_mix_takes_odd_rows(odd_documents, no_documents):
     assert mix_sources(odd_documents).count() == odd_documents.count()
     assert take_mix(odd_documents).columns == odd_documents.columns
@@ -152,6 +167,20 @@ def test_every_notice_and_full_text_is_found(spark):
     assert [[notice.license for notice in row.notices] for row in found[1:]] == [[name] for name, _ in TEXTS]
 
 
+def test_a_full_license_needs_its_whole_text():
+    """Also with other line breaks, a changed clause and text around it; half of it or its title alone isn't the license."""
+    rng = random.Random(5)
+    finder = NoticeFinder([*NOTICES.items(), *TEXTS, *full_texts()])
+    known = {name: text.replace("[", "").replace("]", "") for name, text in full_texts()}
+    assert len(known) == 11
+    for name, text in known.items():
+        words = text.split()
+        changed = words[:300] + made_up_text(rng, 40).split() + words[340:]
+        assert [match[0] for match in finder.all(f"{made_up_text(rng, 50)} {' '.join(changed)} {made_up_text(rng, 50)}")] == [name]
+        assert name not in [match[0] for match in finder.all(" ".join(words[: len(words) // 2]))]
+    assert finder.all("GNU GENERAL PUBLIC LICENSE Version 2, June 1991") == []
+
+
 def test_notices_are_found_among_other_words(odd_documents, no_documents):
     rng = random.Random(3)
     finder = NoticeFinder(NOTICES)
