@@ -23,34 +23,33 @@ from cartwise.llm.text_arrays import LOWER, SpanHasher, pieces, text_bytes, toke
 WINDOW = 48
 STRIDE = 24
 BATCH = 512
-CHARACTERS = 5
-RUNS = 6
+FIRST_CHARACTERS = (3, 4, 5)
+LAST_CHARACTERS = (4, 5)
 SAMPLE_PER_LABEL = 2000
 SAMPLE_CHARACTERS = 20_000
 ROUNDS = 10
+HIDDEN_SHARE = 0.2
 
 
 def word_features(text: bytes) -> np.ndarray:
-    """Hashes (steps, features) of each lower-case word and of all its runs of five bytes.
+    """Hashes (words, features) of each lower-case word and of its first and last few characters.
 
-    Inflected and compound forms share such runs, wherever in the word they
-    stand, which lets a form that was never seen be judged by its parts.  A
-    step holds six runs; words with more take several steps.
+    Inflected and compound forms share their beginnings or endings, which lets
+    a form that was never seen be judged by its parts.  Runs from within words
+    are left out: there are so many that chance ones mislead the network.
     """
     found = []
     for data in pieces(text):
         data = LOWER[data]
         starts, ends = token_spans(data)
         spans = SpanHasher(data)
-        steps = np.maximum(1, -(-(ends - starts - CHARACTERS + 1) // RUNS))
-        word = np.repeat(np.arange(len(starts)), steps)
-        step = np.arange(len(word)) - np.repeat(np.cumsum(steps) - steps, steps)
-        first, end = starts[word] + RUNS * step, ends[word]
-        columns = [spans(starts, ends)[word]]
-        for place in range(RUNS):
-            run = np.minimum(first + place, end)
-            cut = np.minimum(run + CHARACTERS, end)
-            columns.append(np.where(cut - run == CHARACTERS, spans(run, cut) + np.uint64(CHARACTERS), np.uint64(0)))
+        columns = [spans(starts, ends)]
+        for size in FIRST_CHARACTERS:
+            cut = np.minimum(starts + size, ends)
+            columns.append(np.where(ends - starts >= size, spans(starts, cut) + np.uint64(size), np.uint64(0)))
+        for size in LAST_CHARACTERS:
+            cut = np.maximum(ends - size, starts)
+            columns.append(np.where(ends - starts > size, spans(cut, ends) + np.uint64(size), np.uint64(0)))
         found.append(np.stack(columns, axis=1))
     return found[0] if len(found) == 1 else np.concatenate(found)
 
@@ -138,8 +137,10 @@ def fit(texts: list[bytes], labels: np.ndarray, rounds: int = ROUNDS, seed: int
             chosen = rng.permutation(chosen)
         steps = np.array_split(chosen, max(1, len(chosen) // 128))
         for some in steps * max(1, 24 // len(steps)):
+            # features are hidden at random, so that none is relied on alone and unknown words are judged by their parts
+            shown = windows[some] * (rng.random(windows[some].shape) >= HIDDEN_SHARE)
             model.network.learn(
-                windows[some].transpose(1, 0, 2), filled[some].T, labels[owner[some]], rate=0.01 if turn < rounds - 4 else 0.003
+                shown.transpose(1, 0, 2), filled[some].T, labels[owner[some]], rate=0.01 if turn < rounds - 4 else 0.003
             )
     return model
 

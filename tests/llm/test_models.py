@@ -51,14 +51,26 @@ def test_toxicity_finds_one_bad_stem_in_long_texts():
     assert np.mean((model.score(texts[400:]) >= 0.5) == labels[400:]) >= 0.9
 
 
-def test_character_runs_cover_whole_words():
-    """The invented stem is known from other words, and stands at the end or in the middle of a new one."""
-    known = {int(code) for row in toxicity.word_features(b"grumpf") for code in row[1:] if code}
-    assert len(known) == 2
-    for text in (b"vollgrumpf", b"An UNGRUMPFABLE one", b"x" * 500 + b"grumpf", "東京grumpf".encode()):
-        assert known <= {int(code) for row in toxicity.word_features(text) for code in row[1:]}
+def test_an_invented_insult_is_known_at_a_words_end():
+    """Words that end in the invented stem share features with it; learned from some compounds, it is found in others."""
+    def features(text: bytes) -> set[int]:
+        return {int(code) for row in toxicity.word_features(text) for code in row if code}
+
+    assert all(len(features(b"grumpf") & features(text)) >= 2 for text in (b"vollgrumpf", b"An UNGRUMPF", b"x" * 500 + b"grumpf"))
     assert len(toxicity.word_features(b"a bc def ghijk")) == 4
     assert len(toxicity.word_features(b"")) == 0
+    def insulted(seed: int, count: int, *forms: str) -> tuple[list[bytes], np.ndarray]:
+        rng, texts = random.Random(seed), []
+        for i in range(count):
+            words = made_up_text(rng, rng.randint(10, 100)).split()
+            if i % 2:
+                words.insert(rng.randrange(len(words)), rng.choice(forms))
+            texts.append(" ".join(words).encode())
+        return texts, np.arange(count) % 2
+
+    model = toxicity.fit(*insulted(8, 1200, "grumpf", "vollgrumpf", "obergrumpf", "ungrumpf"))
+    texts, labels = insulted(9, 100, "supergrumpf", "halbgrumpf", "kleingrumpf")
+    assert np.mean((model.score(texts) >= 0.5) == labels) >= 0.8
 
 
 def test_quality_tells_junk_from_prose():
