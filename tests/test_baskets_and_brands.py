@@ -11,6 +11,7 @@ from collections import Counter
 from decimal import Decimal as D
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from cartwise import jobs
@@ -139,6 +140,25 @@ def test_recommendations_follow_taste_and_leave_out_what_was_bought(spark):
     assert nobody.collect() == []
 
 
+def test_lists_from_blocks_of_products_equal_those_of_all_pairs(spark):
+    # made-up factors; bought products are those that would rank first
+    rng = np.random.default_rng(3)
+    users, items = rng.normal(size=(40, 4)).astype("float32"), (rng.normal(size=(90, 4)) * rng.exponential(size=(90, 1))).astype("float32")
+    items[50] = items[20]  # equal scores go by number
+    scores = users @ items.T
+    bought = {(user, int(item)) for user in range(40) for item in np.argsort(-scores[user])[: user * 90 // 39]}
+    tables = [spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(m)], "id int, features array<float>") for m in (users, items)]
+    rated = spark.createDataFrame(sorted(bought), "user int, item int")
+    expected = {
+        (user, rank, item) for user in range(40)
+        for rank, item in enumerate(sorted({*range(90)} - {i for u, i in bought if u == user}, key=lambda i: (-scores[user, i], i))[:5], 1)
+    }
+    for per_block in (7, 1000):
+        found = recommendations.best_unbought(*tables, rated, 5, per_block).collect()
+        assert {(row.user, row.rank, row.item) for row in found} == expected
+        assert len(found) == len(expected)
+
+
 def test_heavy_buyers_get_what_is_left(spark):
     products = catalogue(spark, [(product, None, "D", "C") for product in range(30)])
     current = spark.createDataFrame([(1, 1, None), (2, 2, None), (3, 3, None)], CURRENT)
