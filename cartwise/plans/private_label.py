@@ -5,7 +5,8 @@ ignoring case.  Catalogue figures come from the product table alone.  Spend
 figures attach each line's private-label flag (only the flag and join key
 of the catalogue travel, and Spark broadcasts that side when its measured
 size allows), sum the lines per trip, and only then join current trips for
-the month, so the trip join moves one row per trip.
+the month, so the trip join moves one row per trip.  Spend per department
+takes the month first.
 """
 
 from __future__ import annotations
@@ -80,18 +81,17 @@ def private_label_dated_purchases(purchases: DataFrame, products: DataFrame, cur
     )
 
 
-def _trip_spend(purchases: DataFrame, products: DataFrame, by_department: bool) -> DataFrame:
-    """Private and total line spend per trip (and department), summed before meeting trips.
+def _trip_spend(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Private and total line spend per trip, summed before meeting trips.
 
     The catalogue's flag is attached first (the catalogue side is small
     enough for Spark to broadcast when its measured size allows), then lines
     are summed per trip on the map side, so the join with trips moves one
-    row per trip and department instead of one per line.
+    row per trip instead of one per line.
     """
-    flags = products.select("prod_id", "department_at_prod_id", is_private_label().alias("is_private"))
-    lines = purchases.select("tc_id", "prod_id", PRICE).join(flags, "prod_id", "inner" if by_department else "left")
-    keys = ["tc_id", "department_at_prod_id"] if by_department else ["tc_id"]
-    return lines.groupBy(*keys).agg(
+    flags = products.select("prod_id", is_private_label().alias("is_private"))
+    lines = purchases.select("tc_id", "prod_id", PRICE).join(flags, "prod_id", "left")
+    return lines.groupBy("tc_id").agg(
         F.sum(F.when(F.col("is_private"), F.col(PRICE))).alias("_private"),
         F.sum(PRICE).alias("_total"),
     )
@@ -110,7 +110,7 @@ def _share_aggs():
 
 def private_label_monthly_share(purchases: DataFrame, products: DataFrame, current: DataFrame) -> DataFrame:
     """Private-label share of line spend per month; unknown products count in the total."""
-    spend = _trip_spend(purchases, products, by_department=False).join(_dated_trip_months(current), "tc_id")
+    spend = _trip_spend(purchases, products).join(_dated_trip_months(current), "tc_id")
     per_month = spend.groupBy("year_month").agg(*_share_aggs())
     return per_month.select(
         "year_month",
@@ -121,8 +121,16 @@ def private_label_monthly_share(purchases: DataFrame, products: DataFrame, curre
 
 
 def private_label_share_by_department(purchases: DataFrame, products: DataFrame, current: DataFrame) -> DataFrame:
-    """Private-label share of line spend per department and month (known products)."""
-    spend = _trip_spend(purchases, products, by_department=True).join(_dated_trip_months(current), "tc_id")
+    """Private-label share of line spend per department and month (known products).
+
+    A trip has nearly as many departments as lines, so sums per trip would
+    save no rows.  Lines take their month first: product, month and price are
+    all that moves on to the catalogue, and departments are met last.
+    """
+    months = _dated_trip_months(current)
+    lines = purchases.select("tc_id", "prod_id", F.col(PRICE).alias("_total")).join(months, "tc_id").drop("tc_id")
+    flags = products.select("prod_id", "department_at_prod_id", is_private_label().alias("is_private"))
+    spend = lines.join(flags, "prod_id").withColumn("_private", F.when(F.col("is_private"), F.col("_total")))
     per = spend.groupBy("department_at_prod_id", "year_month").agg(*_share_aggs())
     return per.select(
         "department_at_prod_id",
@@ -143,7 +151,7 @@ def private_label_household_share(
     (NULL when the household has none or is not in the household table).
     """
     trips = current.where(F.col("trip_date").isNotNull() & F.col("hh_id").isNotNull()).select("tc_id", "hh_id")
-    spend = _trip_spend(purchases, products, by_department=False).join(trips, "tc_id")
+    spend = _trip_spend(purchases, products).join(trips, "tc_id")
     per = spend.groupBy("hh_id").agg(*_share_aggs())
     return per.join(banded_households(households), "hh_id", "left").select(
         "hh_id",
