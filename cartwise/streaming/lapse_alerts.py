@@ -1,14 +1,14 @@
-"""Lapse alerts kept from a stream of trip deliveries, by state that Spark holds for each key.
+"""Lapse alerts kept from a stream of trip deliveries.
 
-Two stateful steps follow each other.  The first remembers the valid delivery
-of every trip; a late or corrected one changes what its household did on some
-day.  The second remembers on how many paid trips each household went each
-day, applies those changes, and returns an alert if it appeared, changed or
-no longer holds.  A batch costs as much as the trips and households that it
-names, however large the panel is.
+Each batch is first merged into the current trips
+(:mod:`cartwise.streaming.current_table`).  A late or corrected trip changes
+what its household did on some day; only these changes go on, one row for each
+household.  A second stream remembers on how many paid trips each household
+went each day, as state that Spark holds by household.  It applies the changes
+and returns an alert if it appeared, changed or no longer holds.
 
-Spark's checkpoint covers both states and the files read, so a restart goes on
-where the last batch ended.  No trip is dropped for lateness.
+The checkpoints of both streams cover the files read and the state, so a
+restart goes on where the last batch ended.  No trip is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -21,34 +21,29 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from cartwise.functions import parse_trip_date
+from cartwise.plans.trips import paid_trips
 from cartwise.sources.schemas import TRIPS
 from cartwise.sources.snapshots import latest_batch, read_snapshot, write_snapshot
+from cartwise.streaming.current_table import BatchResult, apply_trip_batch
 
 PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGED_DAYS = "hh_id bigint, days array<int>, changes array<int>"
 
 
-class TripVersions(StatefulProcessor):
-    """The valid delivery of each trip: the latest load, then the greatest total and store code."""
+def changed_days(result: BatchResult) -> DataFrame:
+    """For each household that a batch of deliveries changes: the ``days`` with more or fewer paid trips than before, and how many."""
+    def counted(trips: DataFrame, change: int) -> DataFrame:
+        return paid_trips(trips).select("hh_id", F.unix_date("trip_date").alias("day"), F.lit(change).alias("change"))
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._valid = handle.getValueState("valid", "loaded_at bigint, cents bigint, store bigint, hh_id bigint, day int")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        known = self._valid.get()
-        newest = max((tuple(row)[1:] for row in rows), key=lambda version: version[:3])
-        if known is not None and tuple(known)[:3] >= newest[:3]:
-            return
-        self._valid.update(newest)
-        before, after = tuple(known)[3:] if known is not None else (None, None), newest[3:]
-        if before != after:
-            for (hh_id, day), change in ((before, -1), (after, 1)):
-                if day is not None:
-                    yield Row(hh_id=hh_id, day=day, change=change)
-
-    def close(self) -> None:
-        pass
+    trips = counted(result.current, 1)
+    if result.previous is not None:
+        touched = [table.join(result.touched, "tc_id", "left_semi") for table in (result.current, result.previous)]
+        trips = counted(touched[0], 1).unionByName(counted(touched[1], -1))
+    by_day = trips.groupBy("hh_id", "day").agg(F.sum("change").cast("int").alias("change")).where("change != 0")
+    return by_day.groupBy("hh_id").agg(F.collect_list(F.struct("day", "change")).alias("of")).select(
+        "hh_id", F.col("of.day").alias("days"), F.col("of.change").alias("changes")
+    )
 
 
 def longest_lapse(days: list[int], limit: int) -> tuple[int, int, int] | None:
@@ -74,7 +69,8 @@ class ShoppingDays(StatefulProcessor):
         trips = Counter(dict(zip(*known, strict=True)) if known is not None else {})
         before = longest_lapse(list(trips), self._limit)
         for row in rows:
-            trips[row.day] += row.change
+            for day, change in zip(row.days, row.changes, strict=True):
+                trips[day] += change
         trips = {day: n for day, n in trips.items() if n}
         self._days.update((list(trips), list(trips.values())))
         after = longest_lapse(list(trips), self._limit)
@@ -86,35 +82,17 @@ class ShoppingDays(StatefulProcessor):
         pass
 
 
-def changed_alerts(deliveries: DataFrame, days: int = 90) -> DataFrame:
-    """The alerts that each batch of a stream of trip deliveries changes; ``n_lapses`` is 0 where one no longer holds."""
-    date, total = parse_trip_date("tc_date"), F.col("tc_total_spent")
-    paid = F.col("hh_id").isNotNull() & date.isNotNull() & (total != 0)
-    versions = deliveries.select(
-        "tc_id",
-        F.unix_micros("loaded_at").alias("loaded_at"),
-        F.coalesce((total * 100).cast("bigint"), F.lit(-(1 << 62))).alias("cents"),
-        F.col("tc_retailer_code_store_code").alias("store"),
-        F.when(paid, F.col("hh_id")).alias("hh_id"),
-        F.when(paid, F.unix_date(date)).alias("day"),
-    )
-    changes = versions.groupBy("tc_id").transformWithState(TripVersions(), "hh_id bigint, day int, change int", "Append", "None")
+def changed_alerts(changes: DataFrame, days: int = 90) -> DataFrame:
+    """The alerts that each batch of a stream of changed days changes; ``n_lapses`` is 0 where one no longer holds."""
     alerts = changes.groupBy("hh_id").transformWithState(
         ShoppingDays(days), "hh_id bigint, max_gap_days int, gap_end int, n_lapses bigint", "Append", "None"
     )
     return alerts.select("hh_id", "max_gap_days", F.date_from_unix_date("gap_end").alias("gap_end_date"), "n_lapses")
 
 
-def run_lapse_alert_stream(spark: SparkSession, source_dir: str, state_dir: str, days: int = 90, max_files_per_trigger: int = 1) -> None:
-    """Read the trip delivery files that are new in ``source_dir`` and bring the lapse alerts up to date.
-
-    ``<state_dir>/lapse_alerts`` holds the alerts as numbered snapshots, one
-    for each batch, and ``<state_dir>/changed_alerts`` what each batch changed.
-    """
-    deliveries = (
-        spark.readStream.schema(TRIPS).option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("recursiveFileLookup", "true").parquet(source_dir)
-    )
+def _update_alerts(spark: SparkSession, state_dir: str, days: int) -> None:
+    """Bring the alerts up to date with the changed days stored since the last call."""
+    changes = spark.readStream.schema(CHANGED_DAYS).option("recursiveFileLookup", "true").parquet(f"{state_dir}/changed_days")
     table_dir = f"{state_dir}/lapse_alerts"
 
     def keep(batch: DataFrame, batch_id: int) -> None:
@@ -135,9 +113,36 @@ def run_lapse_alert_stream(spark: SparkSession, source_dir: str, state_dir: str,
     spark.conf.set(PROVIDER_KEY, ROCKSDB)
     try:
         query = (
-            changed_alerts(deliveries, days).writeStream.outputMode("append").foreachBatch(keep)
-            .option("checkpointLocation", f"{state_dir}/_checkpoint").trigger(availableNow=True).start()
+            changed_alerts(changes, days).writeStream.outputMode("append").foreachBatch(keep)
+            .option("checkpointLocation", f"{state_dir}/_checkpoint_alerts").trigger(availableNow=True).start()
         )
     finally:
         spark.conf.set(PROVIDER_KEY, provider)
     query.awaitTermination()
+
+
+def run_lapse_alert_stream(spark: SparkSession, source_dir: str, state_dir: str, days: int = 90, max_files_per_trigger: int = 1) -> None:
+    """Read the trip delivery files that are new in ``source_dir`` and bring the lapse alerts up to date.
+
+    ``<state_dir>/lapse_alerts`` holds the alerts as numbered snapshots, one
+    for each batch, and ``<state_dir>/changed_alerts`` what each batch changed.
+    """
+    deliveries = (
+        spark.readStream.schema(TRIPS).option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("recursiveFileLookup", "true").parquet(source_dir)
+    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session, changes_dir = batch.sparkSession, f"{state_dir}/changed_days"
+        done = latest_batch(session, changes_dir)
+        # the alerts may have begun to read what is stored, so it isn't written again
+        if done is None or done < batch_id:
+            result = apply_trip_batch(session, f"{state_dir}/current_trips", batch, batch_id)
+            write_snapshot(changed_days(result), changes_dir, batch_id)
+        _update_alerts(session, state_dir, days)
+
+    query = (
+        deliveries.writeStream.foreachBatch(merge)
+        .option("checkpointLocation", f"{state_dir}/_checkpoint").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()

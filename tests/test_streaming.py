@@ -15,7 +15,7 @@ from cartwise.plans.trips import current_trips
 from cartwise.sources.schemas import TRIPS
 from cartwise.sources.snapshots import committed_batches, read_snapshot
 from cartwise.streaming.current_table import CURRENT_COLUMNS, apply_trip_batch
-from cartwise.streaming.lapse_alerts import run_lapse_alert_stream
+from cartwise.streaming.lapse_alerts import changed_days, run_lapse_alert_stream
 from cartwise.streaming.trip_streams import retailer_month_totals, run_trip_stream
 
 D = decimal.Decimal
@@ -93,6 +93,21 @@ def test_committed_batch_is_not_applied_twice(spark):
     assert counts == len(rows)
 
 
+def test_only_changed_days_reach_the_state_one_row_per_household(spark):
+    rows = _deliveries(seed=9)
+    table = os.path.join(tempfile.mkdtemp(prefix="cartwise-days-"), "current")
+    first = changed_days(apply_trip_batch(spark, table, spark.createDataFrame(rows, TRIPS), 0)).collect()
+    assert len(first) == len({row.hh_id for row in first}) == 25
+    trip = current_trips(spark.createDataFrame(rows, TRIPS)).where("tc_total_spent > 0").orderBy("tc_id").first()
+    # the same trip again, then moved to a day of its own
+    again = (trip.tc_id, trip.hh_id, trip.tc_date, 1, 1, trip.tc_total_spent, dt.datetime(2006, 1, 1))
+    assert changed_days(apply_trip_batch(spark, table, spark.createDataFrame([again], TRIPS), 1)).collect() == []
+    moved = (*again[:2], "2005-12-01", *again[3:6], dt.datetime(2006, 1, 2))
+    [row] = changed_days(apply_trip_batch(spark, table, spark.createDataFrame([moved], TRIPS), 2)).collect()
+    old, new = ((day - dt.date(1970, 1, 1)).days for day in (trip.trip_date, dt.date(2005, 12, 1)))
+    assert (row.hh_id, dict(zip(row.days, row.changes, strict=True))) == (trip.hh_id, {old: -1, new: 1})
+
+
 def test_alerts_appear_change_and_are_withdrawn(spark):
     """A late trip fills a gap, and corrections move a trip to another day or household."""
     scratch = tempfile.mkdtemp(prefix="cartwise-alerts-")
