@@ -264,10 +264,11 @@ def income_report(spark: SparkSession, panel_dir: str, out_dir: str) -> DataFram
     households = read_table(spark, panel_dir, "households")
     current = merged_current_trips(spark, read_table(spark, panel_dir, "trips"), out_dir)
     write_table(income.adjusted_income(households), os.path.join(out_dir, "adjusted_income"))
-    band_trips = write_table(
-        income.income_band_trips(households, current).hint("rebalance", "band"), os.path.join(out_dir, "income_band_trips"),
-        partition_by="band",
+    # three bands hold all trips; ranges keep a band's files few and each task's share of it small
+    by_range = income.income_band_trips(households, current).repartitionByRange(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), "band", "hh_id", "tc_id"
     )
+    band_trips = write_table(by_range, os.path.join(out_dir, "income_band_trips"), partition_by="band")
     _csv(income.income_band_monthly_spend(households, current), out_dir, "income_band_monthly_spend")
     trips_per_band = band_trips.groupBy("band").agg(F.count(F.lit(1)).alias("_n"))
     summary = income.income_band_counts(households).crossJoin(
