@@ -106,11 +106,13 @@ def panel_weights(spark: SparkSession, panel_dir: str, out_dir: str) -> DataFram
     """Weights of the regular shoppers, written as ``<out_dir>/weights``.
 
     ``<out_dir>/loyalty_rate`` holds the loyalty rates with and without them.
+    Both cohorts are drawn from ``<out_dir>/wallet_shares``, so that the trips
+    are joined and summed once and no task sorts them several times over.
     """
     current = merged_current_trips(spark, read_table(spark, panel_dir, "trips"), out_dir)
     regular = cadence.regular_shoppers(current)
     weights = write_table(demographics.panel_weights(read_table(spark, panel_dir, "households"), regular), os.path.join(out_dir, "weights"))
-    shares = loyalty.wallet_shares(cadence.regular_shopper_trips(current))
+    shares = write_table(loyalty.wallet_shares(cadence.regular_shopper_trips(current)), os.path.join(out_dir, "wallet_shares"))
     rates = loyalty.loyalty_rate(shares, regular)
     _csv(demographics.weighted_loyalty_rate(rates, loyalty.cohorts(shares), weights), out_dir, "loyalty_rate")
     return weights

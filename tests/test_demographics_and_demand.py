@@ -69,6 +69,17 @@ def test_weighted_rates_are_written_beside_the_others(spark, medium_panel, monke
     assert all(0 <= row.weighted_pct <= 100 for row in rates.collect())
 
 
+def test_cohorts_are_weighted_from_stored_wallet_shares(spark, medium_panel, monkeypatch, tmp_path):
+    read = []
+    weighted = demographics.weighted_loyalty_rate
+    monkeypatch.setattr(jobs, "job_output_dir", lambda *_: str(tmp_path))
+    monkeypatch.setattr(demographics, "weighted_loyalty_rate", lambda rates, members, weights: read.extend(members.inputFiles()) or weighted(rates, members, weights))
+    jobs.panel_weights(spark, medium_panel)
+    assert read and all("/wallet_shares/" in path for path in read)
+    stored = spark.read.parquet(str(tmp_path / "wallet_shares")).select("hh_id", "tc_retailer_code", "spend", "share_pct")
+    assert sorted(stored.collect()) == sorted(jobs.wallet_share(spark, medium_panel).collect())
+
+
 def test_forecast_averages_noise_and_follows_a_jump():
     rng = np.random.default_rng(2)
     noise = rng.integers(80, 120, 60)
