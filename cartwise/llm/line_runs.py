@@ -60,6 +60,33 @@ def _repeated_sentences(docs: DataFrame) -> DataFrame:
     return sentences.join(repeated, "rank")
 
 
+def _ranked(sentences: DataFrame, min_words: int) -> DataFrame:
+    """A row per document: its sentences ``of``, the ``owners`` of its words (places in ``of``) and the ``ranks``.
+
+    ``ranks`` has an array for each of the lengths 1, 2, 4, ...: the ranks of so
+    many sentences from each one.  A sentence of ``min_words`` words is a run by
+    itself, so no more of its words are counted.
+    """
+    in_order = W.partitionBy("doc_id").orderBy("at").rowsBetween(W.unboundedPreceding, W.currentRow)
+    summed = sentences.withColumn("words", F.least("words", F.lit(min_words))).withColumns({
+        "through": F.sum("words").over(in_order).cast("int"), "marks": F.bit_xor("mark").over(in_order)
+    })
+    of = F.sort_array(F.collect_list(F.struct("at", "place", "words", "through", "mark", "marks", "rank")))
+    docs = summed.groupBy("doc_id").agg(of.alias("of")).where(F.element_at("of", -1)["through"] >= min_words)
+    ranked = docs.withColumns({
+        "owners": F.flatten(F.transform("of", lambda sentence, i: F.array_repeat(i, sentence["words"]))),
+        # of.rank would be taken from all sentences again for each of them below
+        "rank1": F.transform("of", lambda sentence: sentence["rank"]),
+    })
+    lengths = [1]
+    while 2 * lengths[-1] <= min_words:
+        half = lengths[-1]
+        ranks = F.col(f"rank{half}")
+        ranked = ranked.withColumn(f"rank{2 * half}", F.transform(ranks, lambda rank, i: F.xxhash64(rank, F.get(ranks, i + half))))
+        lengths.append(2 * half)
+    return ranked.select("doc_id", "of", "owners", F.array(*[f"rank{length}" for length in lengths]).alias("ranks"))
+
+
 def _passages(sentences: DataFrame, min_words: int) -> DataFrame:
     """For every sentence, the shortest runs of ``min_words`` or more words that begin or end with it.
 
@@ -67,44 +94,37 @@ def _passages(sentences: DataFrame, min_words: int) -> DataFrame:
     length.  A run ends where a sentence is missing.  Equal runs have equal
     ``size``, ``head``, ``tail`` and ``mark``.
     """
-    islands = sentences.withColumn("island", F.col("at") - F.row_number().over(W.partitionBy("doc_id").orderBy("at")))
-    own = W.partitionBy("doc_id", "island")
-    in_order = own.orderBy("at")
-    ranked = (
-        islands.withColumns({"through": F.sum("words").over(in_order), "total": F.sum("words").over(own)})
-        .where(F.col("total") >= min_words).withColumn("before", F.col("through") - F.col("words"))
-        .withColumnRenamed("rank", "rank1")
-    )
-    lengths = [1]
-    while 2 * lengths[-1] <= min_words:
-        half = lengths[-1]
-        ranked = ranked.withColumn(f"rank{2 * half}", F.xxhash64(f"rank{half}", F.lead(f"rank{half}", half).over(in_order)))
-        lengths.append(2 * half)
-    # the ranks of the stretches that begin with a sentence, and of those that end with it
-    ranked = ranked.withColumns({
-        "heads": F.array(*[f"rank{length}" for length in lengths]),
-        "tails": F.array(*[F.lag(f"rank{length}", length - 1).over(in_order) for length in lengths]),
-    }).drop(*[f"rank{length}" for length in lengths])
-    ahead = own.orderBy("before").rangeBetween(0, min_words - 1)
-    behind = own.orderBy("through").rangeBetween(1 - min_words, 0)
-
-    def run(frame: W, at: Column, first: Column, last: Column, heads: Column, tails: Column) -> Column:
-        size = F.count("*").over(frame)
+    def run(i: Column, j: Column) -> Column:
+        return F.struct(i.alias("i"), j.alias("j"))
+
+    def ends(run: Column) -> tuple[Column, Column]:
+        return F.get("of", run["i"]), F.get("of", run["j"])
+
+    def is_longer(run: Column) -> Column:
+        """Whether the run has enough words without its last sentence."""
+        first, last = ends(run)
+        return last["through"] - last["words"] - first["through"] + first["words"] >= min_words
+
+    def is_unbroken(run: Column) -> Column:
+        first, last = ends(run)
+        return last["at"] - first["at"] == run["j"] - run["i"]
+
+    def named(run: Column) -> Column:
+        first, last = ends(run)
+        size = run["j"] - run["i"] + 1
         level = F.floor(F.log2(size)).cast("int")
+        ranks, length = F.get("ranks", level), F.call_function("shiftleft", F.lit(1), level)
         return F.struct(
-            at.cast("int").alias("at"), size.alias("size"), first.alias("first"), last.alias("last"),
-            F.get(heads, level).alias("head"), F.get(tails, level).alias("tail"), F.bit_xor("mark").over(frame).alias("mark"),
+            first["at"].alias("at"), size.alias("size"), first["place"].alias("first"), last["place"].alias("last"),
+            F.get(ranks, run["i"]).alias("head"), F.get(ranks, run["j"] + 1 - length).alias("tail"),
+            first["marks"].bitwiseXOR(first["mark"]).bitwiseXOR(last["marks"]).alias("mark"),
         )
 
-    forward = run(ahead, F.col("at"), F.col("place"), F.last("place").over(ahead), F.col("heads"), F.last("tails").over(ahead))
-    backward = run(behind, F.first("at").over(behind), F.first("place").over(behind), F.col("place"), F.first("heads").over(behind), F.col("tails"))
+    forward = F.transform("of", lambda first, i: run(i, F.get("owners", first["through"] - first["words"] + (min_words - 1))))
+    backward = F.transform("of", lambda last, j: run(F.get("owners", last["through"] - min_words), j))
     # a run that is shortest from both ends is listed once
-    shorter = F.col("before") - F.first("before").over(behind)
-    found = F.array_compact(F.array(
-        F.when(F.col("before") + min_words <= F.col("total"), forward),
-        F.when((F.col("through") >= min_words) & (shorter >= min_words), backward),
-    ))
-    return ranked.select("doc_id", found.alias("runs")).select("doc_id", F.explode("runs").alias("run")).select("doc_id", "run.*")
+    found = F.filter(F.concat(forward, F.filter(backward, is_longer)), is_unbroken)
+    return _ranked(sentences, min_words).select("doc_id", F.explode(F.transform(found, named)).alias("run")).select("doc_id", "run.*")
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -117,7 +137,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     matter for equality.  Long runs appear as several that overlap.
     """
     runs = materialize(_passages(_repeated_sentences(docs), min_words), "runs")
-    name = ["size", "head", "tail", "mark"]
+    name = ["head", "tail", "mark", "size"]
     originals = runs.groupBy(*name).agg(F.min(F.struct("doc_id", "at")).alias("original"), F.count("*").alias("n")).where("n > 1")
     apart = (F.col("doc_id") != F.col("original.doc_id")) | (F.col("at") - F.col("original.at") >= F.col("size"))
     return runs.join(originals, name).where(apart).select("doc_id", "first", "last")
@@ -164,8 +184,11 @@ def repeated_line_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     """
     removed = _joined(repeated_runs(docs, min_words)).withColumnRenamed("doc_id", "of")
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    left = F.when(F.col("removed").isNotNull(), _without(_sentences(F.col("text")), F.col("removed")))
-    return rows.join(removed, F.col("doc_id") == F.col("of"), "left").withColumn("left", left).select(
+    found = rows.join(removed, F.col("doc_id") == F.col("of"), "left")
+    # a column of its own, so that a text is split once and not for each of its spans
+    split = found.withColumn("sentences", F.when(F.col("removed").isNotNull(), _sentences(F.col("text"))))
+    left = F.when(F.col("removed").isNotNull(), _without(F.col("sentences"), F.col("removed")))
+    return split.withColumn("left", left).select(
         "doc_id",
         F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).alias("n_lines"),
         F.coalesce("removed", F.array().cast("array<struct<first:int,last:int>>")).alias("removed"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 from collections import defaultdict
 
 from cartwise.llm import exact_dedup
@@ -182,6 +183,17 @@ def test_a_repeated_passage_may_begin_and_end_inside_a_line(spark):
     assert found[1].text == "A line.\nOther start! Other end.\nLast line."
 
 
+def test_many_passages_of_a_long_text_are_removed_in_good_time(spark):
+    passages = [" ".join(f"made{i}up{j}" for j in range(50)) for i in range(3000)]
+    mixed = [line for i, passage in enumerate(passages) for line in (f"Only here {i}", passage)]
+    docs = spark.createDataFrame([(0, "\n".join(passages)), (1, "\n".join(mixed))], "doc_id bigint, text string")
+    began = time.monotonic()
+    found = rows_of(repeated_line_runs(docs))
+    assert time.monotonic() - began < 60
+    assert found[0].n_removed == 0
+    assert found[1].text == "\n".join(mixed[::2])
+
+
 def test_line_runs_take_odd_rows(odd_documents, no_documents):
     found = rows_of(repeated_line_runs(odd_documents))
     assert len(found) == odd_documents.count()
