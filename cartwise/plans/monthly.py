monthly_behaviour_report: sum lines per trip once, share the series

Symptom: the report read all purchase lines six times and worked out the items, lines and trips of each household and month up to four times.
Evidence: on 0.10 GB (10.3 million lines, 2.1 million trips) 84.9 million rows were read, 321 MB shuffled and 719 seconds of JVM CPU used per GB.
Fix: lines are summed per trip before they are stored, the totals per household and month are stored once, and later series start from the stored results of earlier ones.
Effect: at 1 GB of input CPU 1401 -> 948 s, shuffle 4.20 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 1.87 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5940 -> 3591 s, shuffle 25.24 -> 12.56 GB, spill 0.00 -> 0.00 GB, read 23.64 -> 10.50 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 537 -> 604 MB; with hot keys, at 1 GB of input CPU 1398 -> 860 s, shuffle 3.75 -> 1.91 GB, spill 0.09 -> 0.00 GB, read 4.40 -> 1.83 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 705 -> 537 MB.

@@ -5,7 +5,8 @@ not counted as zero.  ``grain="month"`` groups by month of the year (merging
 years), ``grain="year_month"`` by calendar month.  Lines are attached to
 their trip's household and date with one left join on ``tc_id``, after
 being summed per trip where only totals are needed; the monthly results
-themselves are tiny (one row per period).
+themselves are tiny (one row per period).  A study that needs several of
+them stores the totals per household and period once and passes them on.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions import pearson_r, period
 from cartwise.plans.cadence import GAPS_CTE, shopping_day_gaps
+from cartwise.plans.prices import PRICE, QTY
 from cartwise.plans.trips import CURRENT_TRIPS_CTE, dated_trips
 
 
@@ -35,36 +37,48 @@ def dated_purchases(purchases: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def basket_totals(purchases: DataFrame) -> DataFrame:
-    """Items and lines per trip id found in purchases (combined on the map side)."""
+    """Items, amount paid and lines per trip id found in purchases (combined on the map side).
+
+    Sums keep the names of their columns, so that the totals can stand in for
+    the lines wherever these are only summed per trip.
+    """
     return purchases.groupBy("tc_id").agg(
-        F.sum("quantity_at_tc_prod_id").alias("_items"), F.count(F.lit(1)).alias("_lines")
+        F.sum(QTY).alias(QTY), F.sum(PRICE).alias(PRICE), F.count(F.lit(1)).alias("n_lines")
     )
 
 
-def _household_periods(purchases: DataFrame, current: DataFrame, grain: str) -> DataFrame:
-    """Items and dated lines per (period, household), from per-trip totals.
+def household_periods(baskets: DataFrame, current: DataFrame, grain: str = "month") -> DataFrame:
+    """Items and dated lines per (period, household), from :func:`basket_totals`.
 
     Lines are summed per trip before meeting the trips, so the join moves
     one row per trip rather than one per line.  Lines of unknown trips keep a
     NULL household and period, as in :func:`dated_purchases`.
     """
     trips = current.select("tc_id", "hh_id", "trip_date")
-    joined = basket_totals(purchases).join(trips, "tc_id", "left")
+    joined = baskets.join(trips, "tc_id", "left")
     return joined.groupBy(period("trip_date", grain).alias("period"), "hh_id").agg(
-        F.sum("_items").alias("items"),
-        F.sum(F.when(F.col("trip_date").isNotNull(), F.col("_lines")).otherwise(F.lit(0))).alias("n_lines"),
+        F.sum(QTY).alias("items"),
+        F.sum(F.when(F.col("trip_date").isNotNull(), F.col("n_lines")).otherwise(F.lit(0))).alias("n_lines"),
     )
 
 
-def monthly_avg_items(purchases: DataFrame, current: DataFrame, grain: str = "month") -> DataFrame:
-    """Mean items per household and period; undated lines form a NULL period."""
-    per = _household_periods(purchases, current, grain)
+def monthly_avg_items(purchases: DataFrame, current: DataFrame, grain: str = "month",
+                      households: DataFrame | None = None) -> DataFrame:
+    """Mean items per household and period; undated lines form a NULL period.
+
+    ``households`` is the stored :func:`household_periods` of these tables, if there is one.
+    """
+    per = households or household_periods(basket_totals(purchases), current, grain)
     return per.groupBy("period").agg(F.avg("items").cast("double").alias("avg_items"))
 
 
-def monthly_avg_lines(purchases: DataFrame, current: DataFrame, grain: str = "month") -> DataFrame:
-    """Mean dated lines per household and period (the NULL period has 0)."""
-    per = _household_periods(purchases, current, grain)
+def monthly_avg_lines(purchases: DataFrame, current: DataFrame, grain: str = "month",
+                      households: DataFrame | None = None) -> DataFrame:
+    """Mean dated lines per household and period (the NULL period has 0).
+
+    ``households`` is as in :func:`monthly_avg_items`.
+    """
+    per = households or household_periods(basket_totals(purchases), current, grain)
     return per.groupBy("period").agg(F.avg("n_lines").cast("double").alias("avg_lines"))
 
 
@@ -88,16 +102,20 @@ def monthly_avg_gap(current: DataFrame, grain: str = "month") -> DataFrame:
     return per.where(F.col("g").isNotNull()).groupBy("period").agg(F.avg("g").cast("double").alias("avg_gap_days"))
 
 
-def monthly_items_vs_trips(purchases: DataFrame, current: DataFrame, grain: str = "month") -> DataFrame:
-    """Items, lines and trips per household side by side, for periods present in all three."""
+def monthly_items_vs_trips(purchases: DataFrame, current: DataFrame, grain: str = "month",
+                           households: DataFrame | None = None, trips: DataFrame | None = None) -> DataFrame:
+    """Items, lines and trips per household side by side, for periods present in all three.
+
+    ``households`` is as in :func:`monthly_avg_items`, ``trips`` the stored :func:`monthly_avg_trips`.
+    """
     # Trip ids are always present; stating it on both uses of the trips (the join
     # with the lines infers it anyway) lets them share one dedup shuffle.
     keyed = current.where(F.col("tc_id").isNotNull())
-    per = _household_periods(purchases, keyed, grain)
+    per = households or household_periods(basket_totals(purchases), keyed, grain)
     items_lines = per.groupBy("period").agg(
         F.avg("items").cast("double").alias("avg_items"), F.avg("n_lines").cast("double").alias("avg_lines")
     )
-    trips = monthly_avg_trips(keyed, grain)
+    trips = trips or monthly_avg_trips(keyed, grain)
     return (
         items_lines.where(F.col("period").isNotNull())
         .join(trips, "period")
@@ -112,10 +130,8 @@ def items_trips_correlation(monthly: DataFrame) -> DataFrame:
     )
 
 
-def monthly_behaviour(purchases: DataFrame, current: DataFrame, grain: str = "month") -> DataFrame:
-    """The monthly series with the mean gap of the same period (NULL without gaps)."""
-    series = monthly_items_vs_trips(purchases, current, grain)
-    gaps = monthly_avg_gap(current, grain)
+def monthly_behaviour(series: DataFrame, gaps: DataFrame) -> DataFrame:
+    """:func:`monthly_items_vs_trips` with the mean gap of the same period (NULL without gaps)."""
     return series.join(gaps, "period", "left").select(
         "period", "avg_items", "avg_lines", "avg_trips", "avg_gap_days"
     )

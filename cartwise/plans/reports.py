@@ -31,7 +31,7 @@ from cartwise.plans import (
 )
 from cartwise.plans.trips import CURRENT_TRIPS_CTE, current_trips
 from cartwise.sources.panel import read_table
-from cartwise.sources.sinks import write_bucketed, write_csv, write_range_clustered, write_table
+from cartwise.sources.sinks import read_csv, write_bucketed, write_csv, write_range_clustered, write_table
 
 
 def merged_current_trips(spark: SparkSession, trips: DataFrame, out_dir: str) -> DataFrame:
@@ -50,6 +50,12 @@ def _csv(df: DataFrame, out_dir: str, name: str) -> None:
     write_csv(df.coalesce(1), os.path.join(out_dir, name))
 
 
+def _stored_csv(df: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """As ``_csv``, read back for later steps."""
+    _csv(df, out_dir, name)
+    return read_csv(df.sparkSession, os.path.join(out_dir, name), df.schema)
+
+
 def panel_census_report(spark: SparkSession, panel_dir: str, out_dir: str) -> DataFrame:
     """Census figures as CSV, with product counts per category and per module beside it."""
     products = read_table(spark, panel_dir, "products")
@@ -223,23 +229,24 @@ def cadence_report(spark: SparkSession, panel_dir: str, out_dir: str) -> DataFra
 def monthly_behaviour_report(spark: SparkSession, panel_dir: str, out_dir: str, grain: str = "month") -> DataFrame:
     """Monthly series with gaps; series, correlations and basket prices written as CSV.
 
-    Trips and lines meet on ``tc_id`` in most of these series, so both are
-    stored in buckets of it once and never shuffled for it again.
+    Lines are summed per trip first, and these totals and the trips are stored
+    in buckets of ``tc_id``, on which they meet.  Each series is worked out
+    once; later ones start from the stored results of earlier ones.
     """
     lines = read_table(spark, panel_dir, "purchases").select("tc_id", "quantity_at_tc_prod_id", "total_price_paid_at_tc_prod_id")
-    purchases = write_bucketed(lines, os.path.join(out_dir, "purchase_lines"), "tc_id")
+    baskets = write_bucketed(monthly.basket_totals(lines), os.path.join(out_dir, "basket_totals"), "tc_id")
     current = write_bucketed(current_trips(read_table(spark, panel_dir, "trips")), os.path.join(out_dir, "current_trips"), "tc_id")
-    behaviour = monthly.monthly_behaviour(purchases, current, grain)
-    _csv(monthly.monthly_avg_items(purchases, current, grain), out_dir, "monthly_avg_items")
-    _csv(monthly.monthly_avg_lines(purchases, current, grain), out_dir, "monthly_avg_lines")
-    _csv(monthly.monthly_avg_trips(current, grain), out_dir, "monthly_avg_trips")
-    _csv(monthly.monthly_avg_gap(current, grain), out_dir, "monthly_avg_gap")
-    _csv(behaviour, out_dir, "monthly_behaviour")
-    _csv(monthly.items_trips_correlation(monthly.monthly_items_vs_trips(purchases, current, grain)), out_dir,
-         "items_trips_correlation")
-    baskets = write_table(prices.basket_unit_price(purchases), os.path.join(out_dir, "basket_unit_price"))
-    _csv(prices.price_quantity_correlation(baskets), out_dir, "price_quantity_correlation")
-    return spark.read.option("header", True).schema(behaviour.schema).csv(os.path.join(out_dir, "monthly_behaviour"))
+    households = write_table(monthly.household_periods(baskets, current, grain), os.path.join(out_dir, "household_periods"))
+    _csv(monthly.monthly_avg_items(lines, current, grain, households), out_dir, "monthly_avg_items")
+    _csv(monthly.monthly_avg_lines(lines, current, grain, households), out_dir, "monthly_avg_lines")
+    trips = _stored_csv(monthly.monthly_avg_trips(current, grain), out_dir, "monthly_avg_trips")
+    gaps = _stored_csv(monthly.monthly_avg_gap(current, grain), out_dir, "monthly_avg_gap")
+    series = monthly.monthly_items_vs_trips(lines, current, grain, households, trips)
+    behaviour = _stored_csv(monthly.monthly_behaviour(series, gaps), out_dir, "monthly_behaviour")
+    _csv(monthly.items_trips_correlation(behaviour), out_dir, "items_trips_correlation")
+    unit_prices = write_table(prices.basket_unit_price(baskets), os.path.join(out_dir, "basket_unit_price"))
+    _csv(prices.price_quantity_correlation(unit_prices), out_dir, "price_quantity_correlation")
+    return behaviour
 
 
 def private_label_report(spark: SparkSession, panel_dir: str, out_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import tempfile
 import pytest
 
 from cartwise import jobs
+from cartwise.plans import reports
 from cartwise.sources.schemas import HOUSEHOLDS, PRODUCTS, PURCHASES, TRIPS
 
 D = decimal.Decimal
@@ -160,6 +161,28 @@ def test_monthly_series_with_orphans(spark, edge_panel):
     assert gaps == {1: 10.5, 2: 31.0, 3: 90.5}
 
 
+def test_monthly_report_works_out_each_series_once(spark, edge_panel, tmp_path, monkeypatch):
+    read = {}
+
+    def noted(df, path):
+        read[os.path.basename(path)] = {os.path.basename(os.path.dirname(f)) for f in df.inputFiles()}
+        df.write.mode("overwrite").option("header", True).csv(path)
+
+    monkeypatch.setattr(reports, "write_csv", noted)
+    report = reports.monthly_behaviour_report(spark, edge_panel, str(tmp_path))
+    assert {name for name, tables in read.items() if "current_trips" in tables} == {"monthly_avg_trips", "monthly_avg_gap"}
+    assert rows(report, "period", "avg_items", "avg_lines", "avg_trips", "avg_gap_days") == [
+        (1, 8.0, 2.0, pytest.approx(4 / 3), 10.5), (12, 4.0, 1.5, 1.0, None)
+    ]
+    for name in ("monthly_avg_items", "monthly_avg_lines", "monthly_avg_trips", "monthly_avg_gap", "items_trips_correlation"):
+        alone = getattr(jobs, name)(spark, edge_panel)
+        stored = spark.read.option("header", True).schema(alone.schema).csv(str(tmp_path / name))
+        assert rows(stored, *alone.columns) == rows(alone, *alone.columns)
+    baskets = jobs.basket_unit_price(spark, edge_panel)
+    stored = spark.read.parquet(str(tmp_path / "basket_unit_price"))
+    assert stored.dtypes == baskets.dtypes and rows(stored, *baskets.columns) == rows(baskets, *baskets.columns)
+
+
 def test_income_rank_median_and_bands(spark, edge_panel):
     adj = {r.hh_id: (r.adjusted_income, r.income_rank) for r in jobs.adjusted_income(spark, edge_panel).collect()}
     assert adj == {1: (10.0, 2), 2: (18.0, 4), 3: (19.092, 5), 4: (9.192, 1), 5: (13.0, 3), 6: (None, None)}
