brand_loyalty_report: shuffle a household's lines once, not twice

Symptom: the report shuffled about nine times what it read, and the check run on 0.11 GB was stopped for its use of disk.
Evidence: lines were shuffled by household, category and brand to be summed (377 MB), and the sums again by household and category (231 MB) to compare a household's brands; summing first merged few lines, as they come spread by trip.
Fix: lines are shuffled by household and category alone, and one sort there serves both the totals of a brand and the comparison with the household's other brands.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 917 -> 812 s, shuffle 9.80 -> 6.50 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 654 -> 319 MB; at 6 GB of input CPU 4214 -> 3812 s, shuffle 58.61 -> 38.39 GB, spill 1.44 -> 0.00 GB, read 5.97 -> 5.97 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 1007 -> 503 MB; with hot keys, at 1 GB of input CPU 707 -> 780 s, shuffle 7.04 -> 5.69 GB, spill 0.37 -> 0.38 GB, read 1.00 -> 1.00 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 994 -> 910 MB.

@@ -1,9 +1,10 @@
 """Brand loyalty within product categories: reach, repeat buying and share of the buyers' spend.
 
-Lines are first summed per household, category and brand.  The set of brands
-that a household buys in a category is then a window over those few rows, so
-no distinct count expands the lines, and a large household or brand is summed
-in pieces.
+Lines are shuffled by household and category, so that one place holds all
+brands that a household buys in a category.  There they become one row for each
+brand, and the set of brands is a window over those few rows.  Lines aren't
+summed before that shuffle: they come spread by trip, where few of them share a
+household and a brand.
 """
 
 from __future__ import annotations
@@ -30,10 +31,15 @@ def household_brands(purchases: DataFrame, products: DataFrame, current: DataFra
     ).where(F.col(CATEGORY).isNotNull() & F.col("brand").isNotNull())
     trips = current.where(F.col("hh_id").isNotNull()).select("tc_id", "hh_id")
     lines = purchases.select("tc_id", "prod_id", "total_price_paid_at_tc_prod_id").join(brands, "prod_id").join(trips, "tc_id")
-    bought = lines.groupBy("hh_id", CATEGORY, "brand").agg(
-        (F.min("tc_id") != F.max("tc_id")).alias("repeats"),
-        F.coalesce(F.sum("total_price_paid_at_tc_prod_id"), F.lit(0)).cast("decimal(22,2)").alias("spend"),
-    )
+    # this shuffle and the first window's sort also serve the second window
+    by_trip = Window.partitionBy("hh_id", CATEGORY, "brand").orderBy("tc_id")
+    all_lines = by_trip.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bought = lines.repartition("hh_id", CATEGORY).select(
+        "hh_id", CATEGORY, "brand",
+        (F.col("tc_id") != F.max("tc_id").over(all_lines)).alias("repeats"),
+        F.coalesce(F.sum("total_price_paid_at_tc_prod_id").over(all_lines), F.lit(0)).cast("decimal(22,2)").alias("spend"),
+        F.row_number().over(by_trip).alias("_line"),
+    ).where(F.col("_line") == 1).drop("_line")
     own = Window.partitionBy("hh_id", CATEGORY)
     return bought.withColumns({
         "n_brands": F.count(F.lit(1)).over(own),

@@ -17,6 +17,7 @@ import pytest
 from cartwise import jobs
 from cartwise.plans import affinity, price_index, recommendations, replenishment, reports, retailer_prices
 from cartwise.plans.brands import brand_loyalty
+from cartwise.sources.panel import read_table
 from cartwise.sources.schemas import PRODUCTS, PURCHASES
 
 CURRENT = "tc_id bigint, hh_id bigint, trip_date date"
@@ -95,6 +96,13 @@ def test_loyal_buyers_have_no_rival_brand_in_the_category(spark):
     }
 
 
+def test_brands_of_a_household_share_one_shuffle(spark, small_panel):
+    tables = [read_table(spark, small_panel, name) for name in ("purchases", "products")]
+    found = brand_loyalty(*tables, jobs.current_trips_table(spark, small_panel))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(hh_id") == 1
+
+
 @pytest.mark.parametrize("name", ["receipt_reconciliation", "brand_loyalty_report"])
 def test_reports_are_replaced_on_a_rerun(spark, small_panel, odd_panel, name):
     out = tempfile.mkdtemp(prefix="cartwise-report-")
